@@ -29,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that must materialise tables (sinks, streams, lineage cuts) write
     below it. There is deliberately no fallback to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
