@@ -268,3 +268,42 @@ def cascade_delete(spark: SparkSession, location: str, before: str = DELETE_FLIG
     segments += store.write("delete_outcomes", result.outcomes)
     store.commit(segments)
     return store.read("delete_outcomes")
+
+
+# ---- booking and cancel requests ------------------------------------------------------------
+
+def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFrame:
+    from skyledger.operators import settlement as ST
+
+    src = _sources(spark, location)
+    result = ST.settle(src, TB.read_requests(spark, location), **mode)
+    store = _store(spark, job)
+    segments = (
+        store.write("bookings", result.bookings)
+        + store.write("booking_items", src.booking_items.unionByName(result.new_items))
+        + store.write("seats", result.seats)
+        + store.write("request_outcomes", result.outcomes)
+    )
+    store.commit(segments)
+    return store.read("request_outcomes")
+
+
+def book_single_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Settles one-seat booking requests in order; writes bookings, items, seats and outcomes."""
+    return _settle_job(spark, location, "book_single_seats", single_only=True, cancels=False).select(
+        "request_id", "outcome")
+
+
+def book_seat_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Settles all booking requests in order, all or nothing per request."""
+    return _settle_job(spark, location, "book_seat_groups", cancels=False).select("request_id", "outcome")
+
+
+def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Settles cancel requests: cancels confirmed bookings and frees their seats."""
+    return _settle_job(spark, location, "cancel_bookings", books=False).select("request_id", "outcome")
+
+
+def settle_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Settles the mixed request log in order, carrying seat ownership from request to request."""
+    return _settle_job(spark, location, "settle_requests")
