@@ -333,3 +333,29 @@ def quote_requests(spark: SparkSession, location: str) -> DataFrame:
     """Quotes for every booking request at the class fares of its free seats."""
     src = _sources(spark, location)
     return LK.quote_requests(src.seats, TB.read_requests(spark, location))
+
+
+# ---- load-test request log ------------------------------------------------------------------
+
+def request_log_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Requests, failures, error rate, mean response time and error band of a load test."""
+    from skyledger.plans import requestlog as RL
+
+    session.configure(spark)
+    return RL.request_log_summary(TB.read_request_log(spark, location))
+
+
+def request_stats_by_label(spark: SparkSession, location: str) -> DataFrame:
+    """Per-label samples, errors, latency statistics with exact percentiles, and throughput."""
+    from skyledger.plans import requestlog as RL
+
+    session.configure(spark)
+    return RL.request_stats_by_label(TB.read_request_log(spark, location))
+
+
+def request_latency_percentiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate latency percentiles per label and overall."""
+    from skyledger.plans import requestlog as RL
+
+    session.configure(spark)
+    return RL.request_latency_percentiles_approx(TB.read_request_log(spark, location))
