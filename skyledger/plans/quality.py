@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import columns as C
@@ -85,15 +85,15 @@ UNIQUE = {
     "booking_items": [("unique_item", ["booking_id", "seat_id"])],
 }
 
-# Value rules: (rule name, predicate that is true for a violating row).
+# Value rules: (rule name, builder of a predicate that is true for a violating row).
 VALUE_RULES = {
-    "flights": [("length_flight_number", F.length("flight_number") > 10)],
+    "flights": [("length_flight_number", lambda: F.length("flight_number") > 10)],
     "seats": [
-        ("length_seat_number", F.length("seat_number") > 5),
-        ("enum_seat_class", ~F.col("seat_class").isin("ECONOMY", "BUSINESS")),
+        ("length_seat_number", lambda: F.length("seat_number") > 5),
+        ("enum_seat_class", lambda: ~F.col("seat_class").isin("ECONOMY", "BUSINESS")),
     ],
     "customers": [],
-    "bookings": [("enum_status", ~F.col("status").isin("CONFIRMED", "CANCELLED"))],
+    "bookings": [("enum_status", lambda: ~F.col("status").isin("CONFIRMED", "CANCELLED"))],
     "booking_items": [],
 }
 
@@ -142,7 +142,7 @@ def rule_flags(src: Sources) -> dict[str, DataFrame]:
         for rule, _ in UNIQUE[table]:
             exprs[rule] = F.coalesce(F.col(f"_dup_{rule}"), F.lit(False))
         for rule, pred in VALUE_RULES[table]:
-            exprs[rule] = F.coalesce(pred, F.lit(False))
+            exprs[rule] = F.coalesce(pred(), F.lit(False))
         for rule, col, _, _ in REFERENCES[table]:
             exprs[rule] = F.col(col).isNotNull() & F.col(f"_ref_{rule}").isNull()
         out[table] = flagged.select(*df.columns, *[e.alias(f"rule_{r}") for r, e in exprs.items()])
@@ -151,7 +151,6 @@ def rule_flags(src: Sources) -> dict[str, DataFrame]:
 
 def constraint_audit(src: Sources) -> DataFrame:
     """Violations per (table, rule), zero counts included."""
-    spark: SparkSession = src.flights.sparkSession
     parts = []
     for table, df in rule_flags(src).items():
         rules = [c for c in df.columns if c.startswith("rule_")]
@@ -163,7 +162,6 @@ def constraint_audit(src: Sources) -> DataFrame:
             ])).alias("x")
         ).select(F.lit(table).alias("table_name"), "x.rule", "x.violations")
         parts.append(stacked)
-    del spark
     return reduce(DataFrame.unionByName, parts)
 
 
