@@ -176,7 +176,9 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
             .when(F.col("unknown_customer"), F.lit(INVALID_CUSTOMER))
             .otherwise(F.lit(CONFIRMED))
         )
-        book_out = decided.withColumn("outcome", outcome)
+        # Outcomes, new rows and final seats all derive from this one result:
+        # materialise it once (reliable checkpoint) instead of re-running the walk per output.
+        book_out = decided.withColumn("outcome", outcome).checkpoint()
 
     parts = []
     if book_out is not None:
