@@ -55,15 +55,26 @@ EPOCH = "1970-01-01 00:00:00"
 
 
 def stored_facts(facts: DataFrame, as_of: str) -> DataFrame:
-    """Fact rows as stored: the fact columns, load time and the booking-month partition column."""
-    return FX.fact_table(facts).select(
+    """Fact rows as stored: the fact columns, the booking status as a degenerate dimension,
+    load time and the booking-month partition column."""
+    return facts.select(
         F.col("booking_item_id").alias("booking_fact_key"),
-        "*",
+        *FX.FACT_COLUMNS,
+        F.col("status").alias("booking_status"),
         F.lit(as_of).cast("timestamp").alias("etl_loaded_at"),
         F.date_format("booked_at", "yyyy-MM").alias("booking_month"),
     )
 
 
+def customer_fact_view(stored: DataFrame) -> DataFrame:
+    """The columns customer metrics read, derived from stored fact rows."""
+    return stored.select(
+        "booking_id", "customer_id", "price",
+        (F.col("booking_status") == "CONFIRMED").alias("is_active"),
+        F.to_date("booked_at").alias("booking_date"),
+    )
+
+
 def stored_inventory(inventory: DataFrame, as_of: str) -> DataFrame:
     """Inventory rows as stored, with a stable key per (seat, snapshot day)."""
     return inventory.select(
@@ -122,8 +133,8 @@ def warehouse_fact_view(store: TableStore, segments: list[Segment] | None = None
     bookings = facts.join(seats, "seat_id").join(flights, "flight_id")
     return bookings.select(
         *FX.FACT_COLUMNS,
-        F.when(F.col("is_cancelled"), "CANCELLED").otherwise("CONFIRMED").alias("status"),
-        (~F.col("is_cancelled")).alias("is_active"),
+        F.col("booking_status").alias("status"),
+        (F.col("booking_status") == "CONFIRMED").alias("is_active"),
         F.to_date("booked_at").alias("booking_date"),
         "seat_number", "seat_class", "flight_number", "origin", "destination", "departure_time",
         F.to_date("departure_time").alias("departure_date"),
@@ -131,10 +142,13 @@ def warehouse_fact_view(store: TableStore, segments: list[Segment] | None = None
 
 
 def _count(store: TableStore, table: str, segs: list[Segment]) -> int:
-    try:
-        return store.read(table, segs).count()
-    except KeyError:
+    """Rows of ``table``: observed while writing when possible, else counted from the files."""
+    if not any(s.table_name == table for s in segs):
         return 0
+    observed = store.written_rows(segs, table)
+    if observed is not None:
+        return observed
+    return store.read(table, segs).count()
 
 
 def table_counts(store: TableStore, segments: list[Segment] | None = None) -> DataFrame:
@@ -147,8 +161,10 @@ def table_counts(store: TableStore, segments: list[Segment] | None = None) -> Da
 def build_warehouse(src: Sources, store: TableStore, as_of: str) -> LoadResult:
     """First load of the warehouse from the operational snapshot at ``as_of``."""
     spark = src.flights.sparkSession
-    facts = FX.booking_facts(src)
-    metrics = CU.customer_metrics(src.customers, facts)
+    segments: list[Segment] = store.write("fact_bookings", stored_facts(FX.booking_facts(src), as_of),
+                                          "booking_month")
+    # Metrics read the facts just written, so the star join runs once per load.
+    metrics = CU.customer_metrics(src.customers, customer_fact_view(store.read("fact_bookings", segments)))
     tables = {
         "dim_date": DM.dim_date(spark),
         "dim_route": DM.dim_route(src.flights),
@@ -156,10 +172,8 @@ def build_warehouse(src: Sources, store: TableStore, as_of: str) -> LoadResult:
         "dim_flight": DM.dim_flight(src.flights),
         "dim_seat": DM.dim_seat(src.seats),
     }
-    segments: list[Segment] = []
     for name, df in tables.items():
         segments += store.write(name, df)
-    segments += store.write("fact_bookings", stored_facts(facts, as_of), "booking_month")
     segments += store.write(
         "fact_seat_inventory", stored_inventory(INV.inventory_snapshot(src, as_of), as_of), "snapshot_date"
     )
@@ -215,13 +229,13 @@ def sync_cancellations(facts: DataFrame, bookings: DataFrame, as_of: str) -> Dat
     cancelled = bookings.filter(F.col("status") == "CANCELLED").select("booking_id").distinct()
     marked = facts.join(cancelled.withColumn("_now_cancelled", F.lit(True)), "booking_id", "left")
     flip = (~F.col("is_cancelled")) & F.coalesce(F.col("_now_cancelled"), F.lit(False))
+    flipped = {
+        "is_cancelled": F.lit(True),
+        "cancelled_at": F.lit(as_of).cast("timestamp"),
+        "booking_status": F.lit("CANCELLED"),
+    }
     return marked.select(
-        *[
-            F.when(flip, F.lit(True)).otherwise(F.col("is_cancelled")).alias(c) if c == "is_cancelled"
-            else F.when(flip, F.lit(as_of).cast("timestamp")).otherwise(F.col("cancelled_at")).alias(c)
-            if c == "cancelled_at" else F.col(c)
-            for c in facts.columns
-        ]
+        *[F.when(flip, flipped[c]).otherwise(F.col(c)).alias(c) if c in flipped else F.col(c) for c in facts.columns]
     )
 
 

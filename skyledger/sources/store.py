@@ -20,7 +20,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -51,29 +51,51 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self.rows: dict[str, int] = {}
+        self.parts: dict[str, set[str]] = {}
 
     # ---- writing -------------------------------------------------------------------------
     def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> list[Segment]:
-        """Writes ``df`` to a new folder and returns the segments it holds (none when empty)."""
+        """Writes ``df`` to a new folder and returns the segments it holds.
+
+        Row count and partition values are collected by an ``Observation`` during
+        the write itself, so no second pass over the data is needed; the set of
+        partition values is bounded by the months or days one write covers.
+        """
         base = f"{self.root}/{table}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if partition_by is not None:
+            metrics.append(F.collect_set(F.col(partition_by).cast("string")).alias("parts"))
+        writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by is None:
             writer.parquet(base)
+            self.rows[base] = obs.get["rows"]
             return [Segment(table, base)]
         writer.partitionBy(partition_by).parquet(base)
-        # The distinct partition values of one write: bounded by the number of
-        # months or days it covers, never by its row count.
-        values = [
-            r[0] for r in self.spark.read.parquet(base).select(F.col(partition_by).cast("string"))
-            .distinct().collect()
-        ] if _has_files(self.spark, base, partition_by) else []
-        if not values:
+        values = sorted(v for v in obs.get["parts"] if v is not None)
+        if obs.get["rows"] == 0 or not values:
             # An empty write still records the table's schema in an empty file.
             empty = f"{base}-empty"
             df.limit(0).write.mode("errorifexists").parquet(empty)
+            self.rows[empty] = 0
             return [Segment(table, empty)]
+        self.rows[base] = obs.get["rows"]
+        self.parts[base] = set(values)
         return [Segment(table, base, partition_by, v) for v in values]
 
+    def written_rows(self, segments: list[Segment], table: str) -> int | None:
+        """Rows this store wrote for ``table`` in ``segments`` (None when a folder predates this store)."""
+        mine = [s for s in segments if s.table_name == table]
+        bases = {s.base for s in mine}
+        if any(b not in self.rows for b in bases):
+            return None
+        for b in bases:
+            present = {s.part_value for s in mine if s.base == b and s.part_col is not None}
+            if b in self.parts and present != self.parts[b]:
+                return None
+        return sum(self.rows[b] for b in bases)
+
     def commit(self, segments: list[Segment], schemas: dict[str, T.StructType] | None = None) -> str:
         """Publishes a new commit record listing every segment of every table."""
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -132,11 +154,3 @@ def replace_table(current: list[Segment], table: str, new: list[Segment]) -> lis
     """Segments with every segment of ``table`` replaced by ``new``."""
     return [s for s in current if s.table_name != table] + new
 
-
-def _has_files(spark: SparkSession, base: str, partition_by: str) -> bool:
-    """Whether a partitioned write produced any partition folder."""
-    try:
-        spark.read.parquet(base).select(partition_by).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
