@@ -117,6 +117,29 @@ def _static_checks(book: DataFrame, seats: DataFrame, customers: DataFrame) -> D
     )
 
 
+def _can_ever_succeed(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Drops requests that fail whatever their order: fewer of their seats are ever free than they need.
+
+    A seat can be free at some moment only if it starts free or a cancel frees
+    it. Requests naming seats that are taken for good are decided
+    SEAT_UNAVAILABLE here, so the ordered walk only sees requests that can
+    still succeed; on a popular flight that is most requests for taken seats.
+    """
+    ever = seats.filter(F.col("is_available")).select("seat_id")
+    if freed is not None:
+        ever = ever.unionByName(freed.select(F.explode("seat_ids").alias("seat_id")))
+    ever = ever.distinct().withColumn("_ever", F.lit(1))
+    counts = (
+        contested.select("request_id", F.explode("seat_ids").alias("seat_id"))
+        .join(ever, "seat_id", "left")
+        .groupBy("request_id")
+        .agg(F.count("_ever").alias("_n_ever"))
+    )
+    return contested.join(counts, "request_id", "left").filter(
+        F.coalesce(F.col("_n_ever"), F.lit(0)) >= F.col("need")
+    ).drop("_n_ever")
+
+
 def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only: bool = False,
            cancels: bool = True) -> Settlement:
     """Applies the requests in order and returns outcomes and the updated tables.
@@ -129,8 +152,11 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     reqs = requests.dropDuplicates(["request_id"])
     seats = src.seats
 
-    cancel_out = settle_cancels(reqs, src.bookings) if cancels else None
+    # Cancel outcomes and the static checks each feed several outputs; they are
+    # materialised once with reliable checkpoints rather than recomputed per use.
+    cancel_out = settle_cancels(reqs, src.bookings).checkpoint() if cancels else None
     events = []
+    freed = None
     if cancel_out is not None:
         effective = cancel_out.filter(F.col("outcome") == CANCELLED)
         freed = (
@@ -146,8 +172,10 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
 
     book_out = None
     if books:
-        checked = _static_checks(_book_requests(reqs, single_only), seats, src.customers)
-        contested = checked.filter(~F.col("bad_request") & F.col("seats_exist"))
+        checked = _static_checks(_book_requests(reqs, single_only), seats, src.customers).checkpoint()
+        contested = _can_ever_succeed(
+            checked.filter(~F.col("bad_request") & F.col("seats_exist")), seats, freed
+        )
         events.append(contested.select(
             "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"),
             "seat_ids", F.lit(False).alias("available"),
