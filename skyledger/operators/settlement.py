@@ -149,7 +149,9 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     Exact duplicate requests (same ``request_id``) count once.
     """
     spark = src.seats.sparkSession
-    reqs = requests.dropDuplicates(["request_id"])
+    # Rows that share a request_id are exact copies, so a whole-row distinct
+    # (a hash aggregate with no buffers) removes them.
+    reqs = requests.dropDuplicates()
     seats = src.seats
 
     # Cancel outcomes and the static checks each feed several outputs; they are

@@ -174,8 +174,8 @@ def quote_requests(seats: DataFrame, requests: DataFrame) -> DataFrame:
     """
     book = (
         requests.filter((F.col("action") == "BOOK") & (F.size("seat_numbers") > 0))
-        .dropDuplicates(["request_id"])
         .select("request_id", "flight_id", "seat_numbers")
+        .dropDuplicates()
     )
     wanted = book.select("request_id", "flight_id", F.explode("seat_numbers").alias("seat_number")).distinct()
     free = seats.filter(F.col("is_available")).select("seat_id", "flight_id", "seat_number", "seat_class")

@@ -110,12 +110,16 @@ class TableStore:
     # ---- reading -------------------------------------------------------------------------
     def current(self) -> list[Segment]:
         """Segments of the latest commit (an empty list before the first commit)."""
+        # Only the commit folder names are listed (binaryFile reads no content unless asked),
+        # then the one latest record is read, so the cost does not grow with the history.
         try:
-            entries = self.spark.read.schema(ENTRY_SCHEMA).json(f"{self.root}/_commits")
+            listing = self.spark.read.format("binaryFile").load(f"{self.root}/_commits")
+            latest = listing.agg(F.max(F.col("commit").cast("string"))).first()[0]
         except AnalysisException:
             return []
-        latest = entries.agg(F.max("commit_id").alias("c"))
-        rows = entries.join(latest, entries.commit_id == latest.c).collect()
+        if latest is None:
+            return []
+        rows = self.spark.read.schema(ENTRY_SCHEMA).json(f"{self.root}/_commits/commit={latest}").collect()
         return [Segment(r.table_name, r.base, r.part_col, r.part_value) for r in rows]
 
     def read(self, table: str, segments: list[Segment] | None = None,
