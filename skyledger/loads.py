@@ -302,3 +302,16 @@ def cancel_bookings(spark: SparkSession, location: str) -> DataFrame:
 def settle_requests(spark: SparkSession, location: str) -> DataFrame:
     """Settles the mixed request log in order, carrying seat ownership from request to request."""
     return _settle_job(spark, location, "settle_requests")
+
+
+def load_status(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
+                failed_only: bool = False) -> DataFrame:
+    """Load records of a warehouse built and then refreshed from the tables, newest first.
+
+    ``failed_only`` keeps only loads that recorded a failure.
+    """
+    src = _sources(spark, location)
+    store = _store(spark, "load_status")
+    WH.build_warehouse(src, store, as_of)
+    WH.refresh_warehouse(src, store, as_of)
+    return QA.load_status(store.read("etl_metadata"), failed_only)
