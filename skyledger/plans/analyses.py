@@ -86,10 +86,20 @@ def repeat_customer_rate(facts: DataFrame) -> DataFrame:
     ).orderBy(order)
 
 
-def load_factor_from_bookings(flights: DataFrame, seats: DataFrame, facts: DataFrame, today: str) -> DataFrame:
-    """Load factor of every flight departing from midnight ``today``: distinct active seats over its own seats."""
+def load_factor_from_bookings(flights: DataFrame, seats: DataFrame, facts: DataFrame, today: str,
+                              capacity_of: str = "own_seats") -> DataFrame:
+    """Load factor of every flight departing from midnight ``today``: distinct active seats over its seats.
+
+    ``capacity_of="all_seats"`` uses the seat count of all flights as every
+    flight's capacity instead of the flight's own seats (one global count,
+    joined as a one-row side).
+    """
     upcoming = flights.filter(F.col("departure_time") >= F.lit(today).cast("timestamp"))
-    capacity = seats.groupBy("flight_id").agg(F.count(F.lit(1)).cast("long").alias("total_seats"))
+    if capacity_of == "all_seats":
+        total = seats.agg(F.count(F.lit(1)).cast("long").alias("total_seats"))
+        capacity = flights.select("flight_id").crossJoin(total)
+    else:
+        capacity = seats.groupBy("flight_id").agg(F.count(F.lit(1)).cast("long").alias("total_seats"))
     sold = (
         FX.active(facts)
         .select("flight_id", "seat_id")

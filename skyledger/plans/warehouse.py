@@ -183,6 +183,37 @@ def build_warehouse(src: Sources, store: TableStore, as_of: str) -> LoadResult:
     return LoadResult(segments, records)
 
 
+def create_warehouse(store: TableStore, spark) -> LoadResult:
+    """An empty warehouse: every table with its schema and no rows, and load records at the epoch."""
+    empty = spark.createDataFrame([], "customer_id bigint, full_name string, email string, phone string")
+    src_schema = {
+        "flights": "flight_id bigint, flight_number string, origin string, destination string, "
+                   "departure_time timestamp, arrival_time timestamp",
+        "seats": "seat_id bigint, flight_id bigint, seat_number string, seat_class string, price decimal(10,2), "
+                 "is_available boolean",
+        "bookings": "booking_id bigint, booking_reference string, customer_id bigint, flight_id bigint, "
+                    "total_price decimal(10,2), booked_at timestamp, status string",
+        "booking_items": "booking_item_id bigint, booking_id bigint, seat_id bigint, price decimal(10,2)",
+    }
+    src = Sources(customers=empty, **{k: spark.createDataFrame([], v) for k, v in src_schema.items()})
+    tables = {
+        "dim_date": DM.dim_date(spark).limit(0),
+        "dim_route": DM.dim_route(src.flights).limit(0),
+        "dim_customer": DM.dim_customer(src.customers, EPOCH).limit(0),
+        "dim_flight": DM.dim_flight(src.flights).limit(0),
+        "dim_seat": DM.dim_seat(src.seats).limit(0),
+        "fact_bookings": stored_facts(FX.booking_facts(src), EPOCH),
+        "fact_seat_inventory": stored_inventory(INV.inventory_snapshot(src, EPOCH), EPOCH),
+    }
+    segments: list[Segment] = []
+    for name, df in tables.items():
+        segments += store.write(name, df)
+    records = {t: 0 for t in LOADED_TABLES}
+    segments += store.write("etl_metadata", _metadata(spark, None, records, EPOCH))
+    store.commit(segments)
+    return LoadResult(segments, records)
+
+
 def _inventory_schema(spark) -> T.StructType:
     return stored_inventory(
         spark.createDataFrame([], "seat_id bigint, flight_id bigint, snapshot_date date, is_available boolean, "

@@ -52,3 +52,21 @@ def test_empty_snapshot_replaces_the_day(spark, data_dir):
     no_future = src.with_tables(flights=src.flights.filter(F.col("departure_time") <= F.lit(NOW).cast("timestamp")))
     WH.refresh_warehouse(no_future, store, NOW, lookback_days=1)
     assert store.read("fact_seat_inventory").count() == 0
+
+
+def test_create_warehouse_is_empty_with_epoch_watermarks(spark):
+    store = TableStore(spark, session.run_folder(spark, "test_create"))
+    WH.create_warehouse(store, spark)
+    counts = {r.table_name: r.row_count for r in WH.table_counts(store).collect()}
+    assert counts == {t: (6 if t == "etl_metadata" else 0) for t in WH.WAREHOUSE_TABLES}
+    marks = {str(r.last_etl_timestamp) for r in store.read("etl_metadata").collect()}
+    assert marks == {"1970-01-01 00:00:00"}
+
+
+def test_capacity_of_all_seats(spark, data_dir):
+    from skyledger.plans import analyses as AN
+
+    src = TB.read_sources(spark, str(data_dir / "sf0.001"))
+    facts = FX.booking_facts(src)
+    rows = AN.load_factor_from_bookings(src.flights, src.seats, facts, NOW[:10], capacity_of="all_seats").collect()
+    assert {r.total_seats for r in rows} == {src.seats.count()}
