@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import columns as C
 from skyledger.operators import facts as FX
 
 # Placeholder customer that the warehouse adds so that facts never need a NULL key.
@@ -75,40 +76,74 @@ def segment_initial(total_spent, total_bookings) -> F.Column:
     )
 
 
-def customer_metrics(customers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Lifetime metrics and segment for every customer plus the placeholder.
+def customer_profile(facts: DataFrame) -> DataFrame:
+    """Everything the customer reports need, per customer, from one pass over the facts.
 
-    Only active facts dated inside the calendar count. A customer without
-    such a fact gets NULL, 0 and 0.00, and the One-time segment.
+    A booking's items share its status and booking time, so bookings are
+    aggregated first; per customer the measures are then split by active
+    (CONFIRMED) bookings and by active bookings dated inside the calendar.
     """
-    totals = customer_totals(FX.in_calendar(FX.active(facts)))
-    people = with_placeholder(customers).select("customer_id")
-    joined = people.join(totals, "customer_id", "left")
-    total_bookings = F.coalesce(F.col("orders"), F.lit(0)).cast("int")
-    total_spent = F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(12,2)")
-    return joined.select(
+    per_booking = facts.groupBy("booking_id").agg(
+        F.first("customer_id").alias("customer_id"),
+        F.max(F.col("is_active").cast("int")).alias("active"),
+        F.count(F.lit(1)).alias("seats"),
+        F.sum("price").alias("spent"),
+        F.min("booking_date").alias("d"),
+    )
+    act = F.col("active") == 1
+    cal = F.col("d").between(F.lit(C.CALENDAR_START).cast("date"), F.lit(C.CALENDAR_END).cast("date"))
+
+    def when(cond, value):
+        return F.when(cond, value)
+
+    return per_booking.groupBy("customer_id").agg(
+        F.sum("seats").cast("long").alias("facts_all"),
+        F.count(when(act, F.lit(1))).cast("long").alias("orders"),
+        F.coalesce(F.sum(when(act, F.col("seats"))), F.lit(0)).cast("long").alias("seats"),
+        F.sum(when(act, F.col("spent"))).cast("decimal(20,2)").alias("spent"),
+        F.count(when(act & cal, F.lit(1))).cast("long").alias("orders_cal"),
+        F.coalesce(F.sum(when(act & cal, F.col("seats"))), F.lit(0)).cast("long").alias("seats_cal"),
+        F.sum(when(act & cal, F.col("spent"))).cast("decimal(20,2)").alias("spent_cal"),
+        F.min(when(act & cal, F.col("d"))).alias("first_cal"),
+        F.max(when(act & cal, F.col("d"))).alias("last_cal"),
+        F.min(when(cal, F.col("d"))).alias("first_any_cal"),
+    )
+
+
+def metrics_from_profile(people: DataFrame, profile: DataFrame) -> DataFrame:
+    """Lifetime metrics and live segment for every id in ``people`` (placeholder included)."""
+    j = people.select("customer_id").join(profile, "customer_id", "left")
+    total_bookings = F.coalesce(F.col("orders_cal"), F.lit(0)).cast("int")
+    total_spent = F.coalesce(F.col("spent_cal"), F.lit(0)).cast("decimal(12,2)")
+    return j.select(
         "customer_id",
-        F.col("first_date").alias("first_booking_date"),
+        F.col("first_cal").alias("first_booking_date"),
         total_bookings.alias("total_bookings"),
         total_spent.alias("total_spent"),
         segment(total_spent, total_bookings).alias("customer_segment"),
+        *[c for c in profile.columns if c != "customer_id"],
     )
 
 
+def customer_metrics(customers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Lifetime metrics and segment for every customer plus the placeholder.
+
+    Only active facts dated inside the calendar count. A customer without
+    such a fact gets NULL, 0 and 0.00, and the One-time segment.
+    """
+    m = metrics_from_profile(with_placeholder(customers), customer_profile(facts))
+    return m.select("customer_id", "first_booking_date", "total_bookings", "total_spent", "customer_segment")
+
+
 def customer_metrics_initial(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """First-load variant: the first date counts cancelled facts; segments use the strict rule."""
-    dated = FX.in_calendar(facts)
-    first = dated.groupBy("customer_id").agg(F.min("booking_date").alias("first_booking_date"))
-    totals = customer_totals(FX.active(facts))
-    people = with_placeholder(customers).select("customer_id")
-    joined = people.join(first, "customer_id", "left").join(totals, "customer_id", "left")
+    j = with_placeholder(customers).select("customer_id").join(customer_profile(facts), "customer_id", "left")
     total_bookings = F.coalesce(F.col("orders"), F.lit(0)).cast("int")
     total_spent = F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(12,2)")
-    return joined.select(
+    return j.select(
         "customer_id",
-        "first_booking_date",
+        F.col("first_any_cal").alias("first_booking_date"),
         total_bookings.alias("total_bookings"),
         total_spent.alias("total_spent"),
         segment_initial(total_spent, total_bookings).alias("customer_segment"),
     )
-

@@ -239,9 +239,8 @@ def peak_travel_days(facts: DataFrame, today: str, limit: int = 20) -> DataFrame
 
 def buyer_segments(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Segment measures over buying customers only, with an unrounded (6-place) mean seat price."""
-    segments = CU.customer_metrics(customers, facts).select("customer_id", "customer_segment")
-    buyers = CU.customer_totals(FX.active(facts)).join(segments, "customer_id", "left")
-    g = buyers.groupBy("customer_segment").agg(
+    m = CU.metrics_from_profile(CU.with_placeholder(customers), CU.customer_profile(facts))
+    g = m.filter(F.col("orders") > 0).groupBy("customer_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customer_count"),
         F.sum("orders").cast("long").alias("total_bookings"),
         F.sum("seats").cast("long").alias("seats"),
@@ -260,21 +259,19 @@ def buyer_segments(customers: DataFrame, facts: DataFrame) -> DataFrame:
 
 def top_buyers(customers: DataFrame, facts: DataFrame, limit: int = 20) -> DataFrame:
     """Buying customers with the highest active spend (calendar-dated facts), 6-place mean."""
-    act = FX.in_calendar(FX.active(facts))
-    totals = CU.customer_totals(act)
-    segments = CU.customer_metrics(customers, facts).select("customer_id", "customer_segment")
     people = CU.with_placeholder(customers)
-    j = totals.join(people, "customer_id").join(segments, "customer_id", "left")
+    m = CU.metrics_from_profile(people, CU.customer_profile(facts)).filter(F.col("orders_cal") > 0)
+    j = m.join(customers.select("customer_id", "full_name", "email"), "customer_id")
     return j.select(
         "customer_id",
         "full_name",
         "email",
         "customer_segment",
-        F.col("orders").alias("total_bookings"),
-        F.col("spent").alias("total_spent"),
-        C.exact_mean("spent", "seats", 6).alias("avg_booking_value"),
-        F.col("first_date").alias("first_booking_date"),
-        F.col("last_date").alias("last_booking_date"),
+        F.col("orders_cal").alias("total_bookings"),
+        F.col("spent_cal").alias("total_spent"),
+        C.exact_mean("spent_cal", "seats_cal", 6).alias("avg_booking_value"),
+        F.col("first_cal").alias("first_booking_date"),
+        F.col("last_cal").alias("last_booking_date"),
     ).orderBy(F.desc("total_spent"), "customer_id").limit(limit)
 
 
@@ -362,7 +359,9 @@ def bookings_by_weekday(facts: DataFrame) -> DataFrame:
 
 def segment_profile(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Customers, mean orders and mean lifetime spend per segment, from the customer metrics alone."""
-    m = CU.customer_metrics(customers, facts).filter(F.col("customer_segment").isNotNull())
+    m = CU.metrics_from_profile(CU.with_placeholder(customers), CU.customer_profile(facts)).filter(
+        F.col("customer_segment").isNotNull()
+    )
     g = m.groupBy("customer_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.sum("total_bookings").alias("sum_bookings"),

@@ -186,15 +186,9 @@ def booking_patterns(facts: DataFrame, mean_scale: int = 2) -> DataFrame:
     ).orderBy("is_weekend")
 
 
-def _customer_measures(facts: DataFrame) -> DataFrame:
-    """Per customer over active facts: orders, seats and revenue."""
-    return CU.customer_totals(FX.active(facts))
-
-
 def customer_segments(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Customers, active orders, revenue, mean seat price and revenue share per segment, zero-filled."""
-    segments = CU.customer_metrics(customers, facts).select("customer_id", "customer_segment")
-    per_customer = segments.join(_customer_measures(facts), "customer_id", "left")
+    per_customer = CU.metrics_from_profile(CU.with_placeholder(customers), CU.customer_profile(facts))
     g = per_customer.groupBy("customer_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customer_count"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_bookings"),
@@ -221,24 +215,11 @@ def top_customers(customers: DataFrame, facts: DataFrame, limit: int = 20) -> Da
     are all cancelled is left out.
     """
     people = CU.with_placeholder(customers)
-    segments = CU.customer_metrics(customers, facts).select("customer_id", "customer_segment")
-    any_fact = facts.groupBy("customer_id").agg(
-        F.max(F.col("is_active").cast("int")).alias("has_active")
-    )
-    act = FX.active(facts)
-    totals = CU.customer_totals(act)
-    dated = FX.in_calendar(act).groupBy("customer_id").agg(
-        F.min("booking_date").alias("first_booking_date"),
-        F.max("booking_date").alias("last_booking_date"),
-    )
-    joined = (
-        people.join(any_fact, "customer_id", "left")
-        .filter(F.col("has_active").isNull() | (F.col("has_active") == 1))
-        .join(totals, "customer_id", "left")
-        .join(dated, "customer_id", "left")
-        .join(segments, "customer_id", "left")
+    m = CU.metrics_from_profile(people, CU.customer_profile(facts))
+    kept = m.filter(F.col("facts_all").isNull() | (F.col("orders") > 0)).join(
+        people.select("customer_id", "full_name", "email"), "customer_id"
     )
-    out = joined.select(
+    out = kept.select(
         "customer_id",
         "full_name",
         "email",
@@ -246,8 +227,8 @@ def top_customers(customers: DataFrame, facts: DataFrame, limit: int = 20) -> Da
         F.coalesce("orders", F.lit(0).cast("long")).alias("total_bookings"),
         F.coalesce("spent", C.zero_money()).alias("total_spent"),
         F.coalesce(C.exact_mean("spent", "seats", 2), F.lit(0).cast("decimal(20,2)")).alias("avg_booking_value"),
-        "first_booking_date",
-        "last_booking_date",
+        F.col("first_cal").alias("first_booking_date"),
+        F.col("last_cal").alias("last_booking_date"),
     )
     return out.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
 
