@@ -79,3 +79,23 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     batch = {tuple(r) for r in CH.apply_changes(src.bookings, feed, "booking_id").collect()}
     assert streamed == batch
     assert store.read("bookings").count() == len(batch)
+
+
+def test_insert_ignore_equals_sequential_inserts(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        location = str(data_dir / scale)
+        customers = TB.read_sources(spark, location).customers
+        feed = TB.read_feed(spark, location, "customer_changes").filter(F.col("op") == "I")
+        got = {r.customer_id: (r.full_name, r.email, r.phone)
+               for r in CH.insert_ignore(customers, feed, "seq", "customer_id", ["email"]).collect()}
+        ids = {r.customer_id for r in customers.collect()}
+        emails = {r.email for r in customers.collect() if r.email is not None}
+        expected = {r.customer_id: (r.full_name, r.email, r.phone) for r in customers.collect()}
+        for r in sorted({r.seq: r for r in feed.collect()}.values(), key=lambda r: r.seq):
+            if r.customer_id in ids or (r.email is not None and r.email in emails):
+                continue
+            ids.add(r.customer_id)
+            if r.email is not None:
+                emails.add(r.email)
+            expected[r.customer_id] = (r.full_name, r.email, r.phone)
+        assert got == expected
