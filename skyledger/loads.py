@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.functions import columns as C
-from skyledger.jobs import SNAPSHOT_AS_OF, _facts, _sources
+from skyledger.jobs import SNAPSHOT_AS_OF, open_facts, open_sources
 from skyledger.operators import changes as CH
 from skyledger.operators import customers as CU
 from skyledger.operators import deletes as DL
@@ -38,12 +38,12 @@ def _store(spark: SparkSession, job: str) -> TableStore:
 
 def dim_route(spark: SparkSession, location: str) -> DataFrame:
     """Route dimension with the placeholder route."""
-    return DM.dim_route(_sources(spark, location).flights)
+    return DM.dim_route(open_sources(spark, location).flights)
 
 
 def dim_flight(spark: SparkSession, location: str) -> DataFrame:
     """Flight dimension with the placeholder flight."""
-    return DM.dim_flight(_sources(spark, location).flights).select(
+    return DM.dim_flight(open_sources(spark, location).flights).select(
         "flight_id", "flight_number", "origin", "destination", "departure_time", "arrival_time",
         "flight_duration_minutes", "departure_hour", "departure_day_of_week", "is_weekend_flight",
     )
@@ -51,14 +51,14 @@ def dim_flight(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_seat(spark: SparkSession, location: str) -> DataFrame:
     """Seat dimension with the placeholder seat."""
-    return DM.dim_seat(_sources(spark, location).seats).select(
+    return DM.dim_seat(open_sources(spark, location).seats).select(
         "seat_id", "seat_number", "seat_class", "is_window_seat", "is_aisle_seat", "seat_row"
     )
 
 
 def dim_customer_upsert(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Customer dimension after upserting the customers with their change feed applied."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     existing = DM.dim_customer(src.customers, as_of).filter(F.col("customer_id") != -1)
     changed = DM.customers_after_changes(src.customers, TB.read_feed(spark, location, "customer_changes"))
     upserted = DM.upsert_customers(existing, changed, as_of)
@@ -69,7 +69,7 @@ def dim_customer_upsert(spark: SparkSession, location: str, as_of: str = SNAPSHO
 
 def fact_bookings(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Booking facts written partitioned by booking month and read back."""
-    src, facts = _facts(spark, location)
+    src, facts = open_facts(spark, location)
     store = _store(spark, "fact_bookings")
     store.commit(store.write("fact_bookings", WH.stored_facts(facts, as_of), "booking_month"))
     return store.read("fact_bookings").select(*FX.FACT_COLUMNS)
@@ -77,7 +77,7 @@ def fact_bookings(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_O
 
 def customer_segmentation(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Customer metrics and segments, set on the customer dimension and read back."""
-    src, facts = _facts(spark, location)
+    src, facts = open_facts(spark, location)
     dim = DM.set_customer_metrics(DM.dim_customer(src.customers, as_of), CU.customer_metrics(src.customers, facts))
     store = _store(spark, "customer_segmentation")
     store.commit(store.write("dim_customer", dim))
@@ -88,13 +88,13 @@ def customer_segmentation(spark: SparkSession, location: str, as_of: str = SNAPS
 
 def customer_segmentation_initial(spark: SparkSession, location: str) -> DataFrame:
     """First-load variant of customer metrics and segments."""
-    src, facts = _facts(spark, location)
+    src, facts = open_facts(spark, location)
     return CU.customer_metrics_initial(src.customers, facts)
 
 
 def seat_inventory_snapshot(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Today's inventory written as the snapshot-date partition (replacing that day), read back."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store = _store(spark, "seat_inventory_snapshot")
     day = as_of[:10]
     segs = store.current()
@@ -116,7 +116,7 @@ def availability_trend(spark: SparkSession, location: str, today: str = SNAPSHOT
     Each day's snapshot is written as its own partition, then the totals are
     read from the stored partitions.
     """
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     first = str(spark.sql(f"SELECT date_sub(DATE'{today}', {int(days)})").first()[0])
     snaps = INV.historical_snapshots(src, first, today)
     store = _store(spark, "availability_trend")
@@ -127,7 +127,7 @@ def availability_trend(spark: SparkSession, location: str, today: str = SNAPSHOT
 
 def build_warehouse(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """First load of the warehouse; returns rows per table."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store = _store(spark, "warehouse")
     WH.build_warehouse(src, store, as_of)
     return WH.table_counts(store)
@@ -135,7 +135,7 @@ def build_warehouse(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS
 
 def monthly_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
     """Active revenue per route code, year and month, stored as a table and read back."""
-    facts = _facts(spark, location)[1]
+    facts = open_facts(spark, location)[1]
     summary = FX.active(facts).groupBy(
         C.route_code("origin", "destination").alias("route_code"),
         F.year("booked_at").cast("int").alias("year"),
@@ -149,7 +149,7 @@ def monthly_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def backfill_booking_total(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Adds the booking's total price to every fact (0.00 when none) and rewrites the fact table."""
-    src, facts = _facts(spark, location)
+    src, facts = open_facts(spark, location)
     store = _store(spark, "backfill_booking_total")
     store.commit(store.write("fact_bookings", WH.stored_facts(facts, as_of), "booking_month"))
     stored = store.read("fact_bookings")
@@ -173,7 +173,7 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
     Decimals are written as strings so that they round-trip exactly; a rerun
     publishes a new export folder, which replaces the previous one.
     """
-    report = RP.revenue_by_route(_facts(spark, location)[1])
+    report = RP.revenue_by_route(open_facts(spark, location)[1])
     store = _store(spark, "export_report_json")
     folder = f"{store.root}/revenue_by_route"
     as_text = report.select(*[F.col(c).cast("string").alias(c) if "decimal" in t else F.col(c)
@@ -187,7 +187,7 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Facts whose customer is missing from the upserted customer dimension."""
-    src, facts = _facts(spark, location)
+    src, facts = open_facts(spark, location)
     changed = DM.customers_after_changes(src.customers, TB.read_feed(spark, location, "customer_changes"))
     existing = DM.dim_customer(src.customers, as_of)
     dim = DM.upsert_customers(existing, changed, as_of)
@@ -196,27 +196,27 @@ def orphan_facts(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF
 
 def missing_date_keys(spark: SparkSession, location: str) -> DataFrame:
     """Facts booked outside the calendar."""
-    return QA.missing_date_keys(_facts(spark, location)[1])
+    return QA.missing_date_keys(open_facts(spark, location)[1])
 
 
 def negative_lead_times(spark: SparkSession, location: str) -> DataFrame:
     """Facts booked a whole day or more after departure."""
-    return QA.negative_lead_times(_facts(spark, location)[1])
+    return QA.negative_lead_times(open_facts(spark, location)[1])
 
 
 def orphan_items(spark: SparkSession, location: str) -> DataFrame:
     """Source items that cannot become facts."""
-    return QA.orphan_items(_sources(spark, location))
+    return QA.orphan_items(open_sources(spark, location))
 
 
 def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     """Violations per table and declared rule."""
-    return QA.constraint_audit(_sources(spark, location))
+    return QA.constraint_audit(open_sources(spark, location))
 
 
 def load_sources(spark: SparkSession, location: str) -> DataFrame:
     """Validating load: valid rows written as tables, rejected rows quarantined with their rules."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store = _store(spark, "load_sources")
     segments = []
     rows = []
@@ -233,14 +233,14 @@ def load_sources(spark: SparkSession, location: str) -> DataFrame:
 
 def reconcile_bookings_copy(spark: SparkSession, location: str) -> DataFrame:
     """Bookings compared with their replicated copy (the snapshot with the change feed applied)."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     copy = CH.apply_changes(src.bookings, TB.read_feed(spark, location, "booking_changes"), "booking_id")
     return QA.reconcile(src.bookings, copy, "booking_id", "bookings")
 
 
 def insert_ignore_customers(spark: SparkSession, location: str) -> DataFrame:
     """Inserts the feed's new customers, skipping rows colliding on id or email; rewrites customers."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     feed = TB.read_feed(spark, location, "customer_changes").filter(F.col("op") == "I")
     merged = CH.insert_ignore(src.customers, feed, "seq", "customer_id", ["email"])
     store = _store(spark, "insert_ignore_customers")
@@ -253,7 +253,7 @@ DELETE_FLIGHTS_BEFORE = "2025-01-08 00:00:00"
 
 def cascade_delete(spark: SparkSession, location: str, before: str = DELETE_FLIGHTS_BEFORE) -> DataFrame:
     """Deletes the bookings the feed deletes and the flights departing before ``before``."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     feed = TB.read_feed(spark, location, "booking_changes").filter(F.col("op") == "D")
     flights = src.flights.filter(F.col("departure_time") < F.lit(before).cast("timestamp"))
     result = DL.cascade_delete(src, feed.select("booking_id"), flights.select("flight_id"))
@@ -270,7 +270,7 @@ def cascade_delete(spark: SparkSession, location: str, before: str = DELETE_FLIG
 # ---- booking and cancel requests ------------------------------------------------------------
 
 def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFrame:
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     result = ST.settle(src, TB.read_requests(spark, location), **mode)
     store = _store(spark, job)
     segments = (
@@ -310,7 +310,7 @@ def load_status(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
 
     ``failed_only`` keeps only loads that recorded a failure.
     """
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store = _store(spark, "load_status")
     WH.build_warehouse(src, store, as_of)
     WH.refresh_warehouse(src, store, as_of)

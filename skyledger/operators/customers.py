@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import columns as C
-from skyledger.operators import facts as FX
 
 # Placeholder customer that the warehouse adds so that facts never need a NULL key.
 UNKNOWN_CUSTOMER = {

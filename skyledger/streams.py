@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.jobs import _sources
+from skyledger.jobs import open_sources
 from skyledger.operators import facts as FX
 from skyledger.sources import schemas
 from skyledger.sources import tables as TB
@@ -42,7 +42,7 @@ def apply_changes_stream(spark: SparkSession, snapshots: dict[str, DataFrame], f
 
 
 def _apply_one(spark: SparkSession, location: str, table: str) -> DataFrame:
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, f"apply_{table}_changes")
     apply_changes_stream(spark, {table: getattr(src, table)}, _feed_paths(location, [table]), store, ckpt, (table,))
     return store.read(table)
@@ -77,7 +77,7 @@ def seat_availability(seats: DataFrame, bookings: DataFrame, items: DataFrame) -
 
 def live_seat_availability(spark: SparkSession, location: str) -> DataFrame:
     """Seat availability kept current as booking and item changes stream in."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "live_seat_availability")
 
     def derive(current, _segs):
@@ -97,7 +97,7 @@ def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
     an item that arrives before its booking or customer loads once both are
     there, and a cancellation flags facts of any month.
     """
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_refresh")
 
     def derive(current, _segs):
@@ -120,7 +120,7 @@ def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_new_facts(spark: SparkSession, location: str, delay: str = "7 days") -> DataFrame:
     """Each newly inserted booking item loaded once as a fact, despite replays and late rows."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_new_facts")
     booking_feed = TB.read_feed(spark, location, "booking_changes")
     customer_inserts = TB.read_feed(spark, location, "customer_changes").filter(F.col("op") == "I")
@@ -134,7 +134,7 @@ def stream_new_facts(spark: SparkSession, location: str, delay: str = "7 days")
 
 def stream_settle(spark: SparkSession, location: str, lateness_hours: int = 6) -> DataFrame:
     """Booking and cancel requests settled as a stream in event-time order with bounded lateness."""
-    src = _sources(spark, location)
+    src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_settle")
     requests = SC.read_stream(spark, schemas.BOOKING_REQUESTS, TB.table_path(location, "booking_requests"))
     settler = SS.StreamSettler(store, src, schemas.BOOKING_REQUESTS, lateness_hours)
