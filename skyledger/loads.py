@@ -27,7 +27,7 @@ from skyledger.plans import reports as RP
 from skyledger.plans import warehouse as WH
 from skyledger.sources import schemas
 from skyledger.sources import tables as TB
-from skyledger.sources.store import TableStore, replace_partitions, replace_table
+from skyledger.sources.store import Segment, TableStore, replace_partitions, replace_table
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
@@ -273,9 +273,12 @@ def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFra
     src = open_sources(spark, location)
     result = ST.settle(src, TB.read_requests(spark, location), **mode)
     store = _store(spark, job)
+    # Items are append-only: the existing items stay where they are and only the
+    # new ones are written, so the table is never copied.
     segments = (
         store.write("bookings", result.bookings)
-        + store.write("booking_items", src.booking_items.unionByName(result.new_items))
+        + [Segment("booking_items", TB.table_path(location, "booking_items"))]
+        + store.write("booking_items", result.new_items)
         + store.write("seats", result.seats)
         + store.write("request_outcomes", result.outcomes)
     )
