@@ -282,12 +282,16 @@ def refresh_warehouse(src: Sources, store: TableStore, as_of: str, lookback_days
     records: dict[str, int] = {}
     warnings: dict[str, int] = {}
 
-    dim_route = DM.add_new_routes(store.read("dim_route", segs), src.flights)
+    # Routes and seats are insert-only dimensions: only unseen rows are written,
+    # as a new segment next to the existing ones.
+    new_routes = DM.dim_route(src.flights).join(
+        store.read("dim_route", segs).select("origin", "destination"), ["origin", "destination"], "left_anti"
+    )
+    new_seats = DM.dim_seat(src.seats).join(store.read("dim_seat", segs).select("seat_id"), "seat_id", "left_anti")
     old_flights = store.read("dim_flight", segs)
     fresh_flights = DM.dim_flight(src.flights)
     dim_flight = fresh_flights.unionByName(old_flights.join(fresh_flights.select("flight_id"), "flight_id",
                                                             "left_anti"))
-    dim_seat = DM.add_new_seats(store.read("dim_seat", segs), src.seats)
     dim_customer = DM.upsert_customers(store.read("dim_customer", segs).filter(F.col("customer_id") != -1),
                                        src.customers, as_of)
     dim_customer = dim_customer.unionByName(
@@ -298,25 +302,26 @@ def refresh_warehouse(src: Sources, store: TableStore, as_of: str, lookback_days
     existing = store.read("fact_bookings", segs)
     appended = stored_facts(new_facts(src, existing, watermark, lookback_days), as_of)
 
-    out: list[Segment] = [s for s in segs if s.table_name in ("dim_date", "fact_bookings", "fact_seat_inventory")]
-    new_segments = {}
-    for name, df in (("dim_route", dim_route), ("dim_flight", dim_flight), ("dim_seat", dim_seat)):
-        new_segments[name] = store.write(name, df)
+    kept = ("dim_date", "dim_route", "dim_seat", "fact_bookings", "fact_seat_inventory")
+    out: list[Segment] = [s for s in segs if s.table_name in kept]
+    out += store.write("dim_route", new_routes) + store.write("dim_seat", new_seats)
+    new_segments = {"dim_flight": store.write("dim_flight", dim_flight)}
     fact_new = store.write("fact_bookings", appended, "booking_month")
     out += fact_new
     records["fact_bookings"] = _count(store, "fact_bookings", fact_new)
 
     if sync and not light:
+        # Find the booking months holding active facts of now-cancelled bookings (a
+        # scan of three columns and a semi join), then rewrite only those months.
         current = store.read("fact_bookings", out)
-        flagged = sync_cancellations(current, src.bookings, as_of)
-        changed = flagged.join(
-            current.filter(~F.col("is_cancelled")).select("booking_item_id"), "booking_item_id", "left_semi"
-        ).filter(F.col("is_cancelled"))
-        months = [r[0] for r in changed.select("booking_month").distinct().collect()]
+        cancelled = src.bookings.filter(F.col("status") == "CANCELLED").select("booking_id")
+        months = [
+            r[0] for r in current.filter(~F.col("is_cancelled")).select("booking_id", "booking_month")
+            .join(cancelled, "booking_id", "left_semi").select("booking_month").distinct().collect()
+        ]
         if months:
-            rewritten = store.write(
-                "fact_bookings", flagged.filter(F.col("booking_month").isin(months)), "booking_month"
-            )
+            touched = current.filter(F.col("booking_month").isin(months))
+            rewritten = store.write("fact_bookings", sync_cancellations(touched, src.bookings, as_of), "booking_month")
             out = replace_partitions(out, "fact_bookings", rewritten, months)
 
     if not light:
