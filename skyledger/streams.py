@@ -80,7 +80,7 @@ def live_seat_availability(spark: SparkSession, location: str) -> DataFrame:
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "live_seat_availability")
 
-    def derive(current, _segs):
+    def derive(current, _segs, _batch):
         return {"seat_availability": seat_availability(src.seats, current("bookings"), current("booking_items"))}
 
     apply_changes_stream(
@@ -93,29 +93,64 @@ def live_seat_availability(spark: SparkSession, location: str) -> DataFrame:
 def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Warehouse booking facts kept current as bookings, items, cancellations and customers stream in.
 
-    Facts are rebuilt from the merged current tables in each micro-batch, so
-    an item that arrives before its booking or customer loads once both are
+    An item that arrives before its booking or customer loads once both are
     there, and a cancellation flags facts of any month.
     """
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_refresh")
+    refresh_facts_stream(spark, src, _feed_paths(location, ["customers", "bookings", "booking_items"]), store, ckpt)
+    return store.read("fact_bookings")
+
 
-    def derive(current, _segs):
+def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[str, str], store: TableStore,
+                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Streams the three feeds, publishing current facts and a load record after every micro-batch."""
+
+    def derive(current, segs, batch):
         now = src.with_tables(customers=current("customers"), bookings=current("bookings"),
                               booking_items=current("booking_items"))
-        facts = FX.booking_facts(now).select(
-            "booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled"
-        )
+        facts = refreshed_facts(now, store, segs, batch)
         meta = spark.createDataFrame([("fact_bookings",)], "table_name string").select(
             "table_name", F.current_timestamp().alias("last_etl_timestamp"), F.lit("SUCCESS").alias("status")
         )
-        return {"dim_customer_source": now.customers, "fact_bookings": facts, "etl_metadata": meta}
+        return {"fact_bookings": facts, "etl_metadata": meta}
 
-    apply_changes_stream(
-        spark, {"customers": src.customers, "bookings": src.bookings, "booking_items": src.booking_items},
-        _feed_paths(location, ["customers", "bookings", "booking_items"]), store, ckpt, (), derive,
+    snapshots = {"customers": src.customers, "bookings": src.bookings, "booking_items": src.booking_items}
+    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
+
+
+STREAM_FACT_COLUMNS = ["booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled"]
+
+
+def refreshed_facts(now: TB.Sources, store: TableStore, segs, batch: DataFrame) -> DataFrame:
+    """Facts after a micro-batch, recomputing only the bookings the batch can affect.
+
+    A booking is affected when it changed, when one of its items changed (on
+    either side of an item moving between bookings), or when its customer
+    changed. Facts of other bookings are carried over unchanged; the first
+    micro-batch computes every fact.
+    """
+    if not any(s.table_name == "fact_bookings" for s in segs):
+        return FX.booking_facts(now).select(*STREAM_FACT_COLUMNS)
+    previous = store.read("fact_bookings", segs)
+    changed_items = batch.filter(F.col("table_name") == "booking_items").select("booking_item_id", "booking_id")
+    changed_customers = batch.filter(F.col("table_name") == "customers").select("customer_id").distinct()
+    affected = (
+        batch.filter(F.col("table_name") == "bookings").select("booking_id")
+        .unionByName(changed_items.select("booking_id"))
+        .unionByName(previous.join(changed_items.select("booking_item_id"), "booking_item_id", "left_semi")
+                     .select("booking_id"))
+        .unionByName(now.bookings.join(changed_customers, "customer_id", "left_semi").select("booking_id"))
+        .filter(F.col("booking_id").isNotNull())
+        .distinct()
     )
-    return store.read("fact_bookings")
+    scoped = now.with_tables(
+        bookings=now.bookings.join(affected, "booking_id", "left_semi"),
+        booking_items=now.booking_items.join(affected, "booking_id", "left_semi"),
+    )
+    fresh = FX.booking_facts(scoped).select(*STREAM_FACT_COLUMNS)
+    kept = previous.join(affected, "booking_id", "left_anti")
+    return kept.unionByName(fresh).select(*STREAM_FACT_COLUMNS)
 
 
 def stream_new_facts(spark: SparkSession, location: str, delay: str = "7 days") -> DataFrame:

@@ -99,3 +99,28 @@ def test_insert_ignore_equals_sequential_inserts(spark, data_dir):
                 emails.add(r.email)
             expected[r.customer_id] = (r.full_name, r.email, r.phone)
         assert got == expected
+
+
+def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
+    from skyledger import streams
+    from skyledger.operators import facts as FX
+
+    location = str(data_dir / "odd")
+    src = TB.read_sources(spark, location)
+    paths = {}
+    # Each feed arrives as three files, so facts are refreshed incrementally over several micro-batches.
+    for table, (feed_name, _) in SC.FEEDS.items():
+        feed = TB.read_feed(spark, location, feed_name).withColumn("_part", F.abs(F.hash("seq")) % 3)
+        for i in range(3):
+            feed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
+                str(tmp_path / feed_name / f"batch={i}"))
+        paths[table] = str(tmp_path / feed_name / "batch=*")
+    store = TableStore(spark, session.run_folder(spark, "test_stream_refresh"))
+    streams.refresh_facts_stream(spark, src, paths, store, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    current = src.with_tables(**{
+        t: CH.apply_changes(getattr(src, t), TB.read_feed(spark, location, f), k) for t, (f, k) in SC.FEEDS.items()
+    })
+    expected = {tuple(r) for r in FX.booking_facts(current).select(*streams.STREAM_FACT_COLUMNS).collect()}
+    got = [tuple(r) for r in store.read("fact_bookings").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
