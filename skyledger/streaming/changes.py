@@ -75,14 +75,14 @@ class ChangeApplier:
 
     ``snapshots`` maps each table to its snapshot DataFrame. ``derive`` is
     called after the overlays are merged, with a function giving the current
-    version of a table, the segments published so far and the micro-batch's
-    change rows, and returns extra tables to publish.
+    version of a table, the segments published so far, the micro-batch's
+    change rows and a function giving a table as it was before the batch,
+    and returns extra tables to publish.
     """
 
     def __init__(self, store: TableStore, snapshots: dict[str, DataFrame],
                  publish_current: tuple[str, ...] = (),
-                 derive: Callable[[Callable[[str], DataFrame], list[Segment], DataFrame],
-                                  dict[str, DataFrame]] | None = None):
+                 derive: Callable[..., dict[str, DataFrame]] | None = None):
         self.store = store
         self.snapshots = snapshots
         self.publish_current = publish_current
@@ -118,7 +118,8 @@ class ChangeApplier:
         for table in self.publish_current:
             out = replace_table(out, table, self.store.write(table, self.current(table, out)))
         if self.derive is not None:
-            for name, df in self.derive(lambda t: self.current(t, out), out, batch).items():
+            derived = self.derive(lambda t: self.current(t, out), out, batch, lambda t: self.current(t, segs))
+            for name, df in derived.items():
                 out = replace_table(out, name, self.store.write(name, df))
         out.append(Segment(PROGRESS, "", "batch", str(batch_id)))
         self.store.commit(out)

@@ -79,15 +79,43 @@ def live_seat_availability(spark: SparkSession, location: str) -> DataFrame:
     """Seat availability kept current as booking and item changes stream in."""
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "live_seat_availability")
+    availability_stream(spark, src, _feed_paths(location, ["bookings", "booking_items"]), store, ckpt)
+    return store.read("seat_availability")
 
-    def derive(current, _segs, _batch):
-        return {"seat_availability": seat_availability(src.seats, current("bookings"), current("booking_items"))}
 
-    apply_changes_stream(
-        spark, {"bookings": src.bookings, "booking_items": src.booking_items},
-        _feed_paths(location, ["bookings", "booking_items"]), store, ckpt, (), derive,
-    )
-    return store.read("seat_availability")
+def availability_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[str, str], store: TableStore,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Streams booking and item changes, publishing seat availability after every micro-batch.
+
+    After the first micro-batch only the seats a batch can affect are
+    recomputed: seats of changed items (before and after the change) and
+    seats of items of changed bookings.
+    """
+
+    def derive(current, segs, batch, before_batch):
+        bookings, items = current("bookings"), current("booking_items")
+        if not any(s.table_name == "seat_availability" for s in segs):
+            return {"seat_availability": seat_availability(src.seats, bookings, items)}
+        previous = store.read("seat_availability", segs)
+        changed_items = batch.filter(F.col("table_name") == "booking_items").select("booking_item_id", "seat_id")
+        changed_bookings = batch.filter(F.col("table_name") == "bookings").select("booking_id").distinct()
+        before = before_batch("booking_items").join(changed_items.select("booking_item_id"), "booking_item_id",
+                                                    "left_semi")
+        affected = (
+            changed_items.select("seat_id")
+            .unionByName(before.select("seat_id"))
+            .unionByName(items.join(changed_bookings, "booking_id", "left_semi").select("seat_id"))
+            .filter(F.col("seat_id").isNotNull())
+            .distinct()
+        )
+        seats = src.seats.join(affected, "seat_id", "left_semi")
+        holders = items.join(affected, "seat_id", "left_semi")
+        fresh = seat_availability(seats, bookings, holders)
+        kept = previous.join(affected, "seat_id", "left_anti")
+        return {"seat_availability": kept.unionByName(fresh).select("seat_id", "flight_id", "is_available")}
+
+    snapshots = {"bookings": src.bookings, "booking_items": src.booking_items}
+    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
 
 
 def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -106,7 +134,7 @@ def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[
                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Streams the three feeds, publishing current facts and a load record after every micro-batch."""
 
-    def derive(current, segs, batch):
+    def derive(current, segs, batch, _before):
         now = src.with_tables(customers=current("customers"), bookings=current("bookings"),
                               booking_items=current("booking_items"))
         facts = refreshed_facts(now, store, segs, batch)

@@ -124,3 +124,27 @@ def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
     got = [tuple(r) for r in store.read("fact_bookings").collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+def test_streamed_availability_equals_batch(spark, data_dir, tmp_path):
+    from skyledger import streams
+
+    location = str(data_dir / "odd")
+    src = TB.read_sources(spark, location)
+    paths = {}
+    # Each feed arrives as three files, so availability is maintained over several micro-batches.
+    for table in ("bookings", "booking_items"):
+        feed_name = SC.FEEDS[table][0]
+        feed = TB.read_feed(spark, location, feed_name).withColumn("_part", F.abs(F.hash("seq")) % 3)
+        for i in range(3):
+            feed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
+                str(tmp_path / feed_name / f"batch={i}"))
+        paths[table] = str(tmp_path / feed_name / "batch=*")
+    store = TableStore(spark, session.run_folder(spark, "test_stream_availability"))
+    streams.availability_stream(spark, src, paths, store, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    bookings = CH.apply_changes(src.bookings, TB.read_feed(spark, location, "booking_changes"), "booking_id")
+    items = CH.apply_changes(src.booking_items, TB.read_feed(spark, location, "item_changes"), "booking_item_id")
+    expected = {tuple(r) for r in streams.seat_availability(src.seats, bookings, items).collect()}
+    got = [tuple(r) for r in store.read("seat_availability").collect()]
+    assert len(got) == len(set(got)) == src.seats.count()
+    assert set(got) == expected
