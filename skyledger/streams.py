@@ -199,8 +199,14 @@ def stream_settle(spark: SparkSession, location: str, lateness_hours: int = 6) -
     """Booking and cancel requests settled as a stream in event-time order with bounded lateness."""
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_settle")
-    requests = SC.read_stream(spark, schemas.BOOKING_REQUESTS, TB.table_path(location, "booking_requests"))
+    settle_stream(spark, src, TB.table_path(location, "booking_requests"), store, ckpt, lateness_hours)
+    return store.read("request_outcomes")
+
+
+def settle_stream(spark: SparkSession, src: TB.Sources, requests_path: str, store: TableStore, checkpoint: str,
+                  lateness_hours: int = 6, max_files_per_trigger: int | None = None) -> None:
+    """Streams the request log and settles requests once the watermark passes them; flushes at the end."""
+    requests = SC.read_stream(spark, schemas.BOOKING_REQUESTS, requests_path, max_files_per_trigger)
     settler = SS.StreamSettler(store, src, schemas.BOOKING_REQUESTS, lateness_hours)
-    SC.run_to_end(requests, settler, ckpt)
+    SC.run_to_end(requests, settler, checkpoint)
     settler.finish()
-    return store.read("request_outcomes")

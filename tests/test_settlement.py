@@ -83,3 +83,27 @@ def test_settlement_matches_sequential_model(spark, data_dir, mode, scale):
     if mode.get("books"):
         held = result.new_items.groupBy("seat_id").count().filter("count > 1").count()
         assert held == 0
+
+
+def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from skyledger import session, streams
+    from skyledger.sources.store import TableStore
+
+    location = str(data_dir / "sf0.001")
+    src = TB.read_sources(spark, location)
+    requests = TB.read_requests(spark, location)
+    # The log arrives as four files in time order, so no request is late.
+    bounds = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
+    span = (bounds[1] - bounds[0]) / 4
+    for i in range(4):
+        lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
+        part = requests.filter((F.col("requested_at") >= lo) & ((F.col("requested_at") < hi) if i < 3 else F.lit(True)))
+        part.coalesce(1).write.parquet(str(tmp_path / "requests" / f"part={i}"))
+    store = TableStore(spark, session.run_folder(spark, "test_stream_settle"))
+    streams.settle_stream(spark, src, str(tmp_path / "requests" / "part=*"), store, str(tmp_path / "checkpoint"),
+                          max_files_per_trigger=1)
+    got = {r.request_id: (r.action, r.outcome) for r in store.read("request_outcomes").collect()}
+    want = {r.request_id: (r.action, r.outcome) for r in ST.settle(src, requests).outcomes.collect()}
+    assert got == want
