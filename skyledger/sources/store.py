@@ -67,12 +67,15 @@ class TableStore:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if partition_by is not None:
             metrics.append(F.collect_set(F.col(partition_by).cast("string")).alias("parts"))
-        writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by is None:
-            writer.parquet(base)
+            df.observe(obs, *metrics).write.mode("errorifexists").parquet(base)
             self.rows[base] = obs.get["rows"]
             return [Segment(table, base)]
-        writer.partitionBy(partition_by).parquet(base)
+        # A rebalance by the partition column lets adaptive execution size the
+        # write tasks (splitting a large partition value, merging small ones),
+        # so each partition folder gets a few well-sized files.
+        balanced = df.hint("rebalance", partition_by).observe(obs, *metrics)
+        balanced.write.mode("errorifexists").partitionBy(partition_by).parquet(base)
         values = sorted(v for v in obs.get["parts"] if v is not None)
         if obs.get["rows"] == 0 or not values:
             # An empty write still records the table's schema in an empty file.
