@@ -31,7 +31,7 @@ from skyledger.sources.store import Segment, TableStore, replace_partitions, rep
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, session.run_folder(spark, job))
+    return TableStore(spark, session.run_folder(spark, job), fresh=True)
 
 
 # ---- dimensions and facts -------------------------------------------------------------------

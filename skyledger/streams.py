@@ -26,7 +26,7 @@ from skyledger.streaming import settle as SS
 
 def _run_folder(spark: SparkSession, job: str) -> tuple[TableStore, str]:
     root = session.run_folder(spark, job)
-    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    return TableStore(spark, f"{root}/tables", fresh=True), f"{root}/checkpoint"
 
 
 def _feed_paths(location: str, tables: list[str]) -> dict[str, str]:

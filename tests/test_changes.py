@@ -57,7 +57,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     inbox = tmp_path / "inbox"
     parts = feed.withColumn("_part", F.abs(F.hash("seq")) % 4)
     src = TB.read_sources(spark, location)
-    store = TableStore(spark, session.run_folder(spark, "test_stream_restart"))
+    store = TableStore(spark, session.run_folder(spark, "test_stream_restart"), fresh=True)
     ckpt = str(tmp_path / "checkpoint")
     paths = {"bookings": str(inbox / "batch=*")}
 
@@ -115,7 +115,7 @@ def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
             feed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
                 str(tmp_path / feed_name / f"batch={i}"))
         paths[table] = str(tmp_path / feed_name / "batch=*")
-    store = TableStore(spark, session.run_folder(spark, "test_stream_refresh"))
+    store = TableStore(spark, session.run_folder(spark, "test_stream_refresh"), fresh=True)
     streams.refresh_facts_stream(spark, src, paths, store, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
     current = src.with_tables(**{
         t: CH.apply_changes(getattr(src, t), TB.read_feed(spark, location, f), k) for t, (f, k) in SC.FEEDS.items()
@@ -140,7 +140,7 @@ def test_streamed_availability_equals_batch(spark, data_dir, tmp_path):
             feed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
                 str(tmp_path / feed_name / f"batch={i}"))
         paths[table] = str(tmp_path / feed_name / "batch=*")
-    store = TableStore(spark, session.run_folder(spark, "test_stream_availability"))
+    store = TableStore(spark, session.run_folder(spark, "test_stream_availability"), fresh=True)
     streams.availability_stream(spark, src, paths, store, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
     bookings = CH.apply_changes(src.bookings, TB.read_feed(spark, location, "booking_changes"), "booking_id")
     items = CH.apply_changes(src.booking_items, TB.read_feed(spark, location, "item_changes"), "booking_item_id")

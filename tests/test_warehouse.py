@@ -28,7 +28,7 @@ def _facts(store):
 
 def test_refresh_converges_and_is_idempotent(spark, data_dir):
     src = TB.read_sources(spark, str(data_dir / "sf0.001"))
-    store = TableStore(spark, session.run_folder(spark, "test_refresh"))
+    store = TableStore(spark, session.run_folder(spark, "test_refresh"), fresh=True)
     WH.build_warehouse(_earlier(src, FIRST), store, FIRST)
     WH.refresh_warehouse(src, store, NOW, lookback_days=1)
     after_first = _facts(store)
@@ -45,7 +45,7 @@ def test_refresh_converges_and_is_idempotent(spark, data_dir):
 
 def test_empty_snapshot_replaces_the_day(spark, data_dir):
     src = TB.read_sources(spark, str(data_dir / "sf0.001"))
-    store = TableStore(spark, session.run_folder(spark, "test_empty_snapshot"))
+    store = TableStore(spark, session.run_folder(spark, "test_empty_snapshot"), fresh=True)
     WH.build_warehouse(src, store, NOW)
     assert store.read("fact_seat_inventory").count() > 0
     # Same day again after every flight has left: the day's snapshot must become empty.
@@ -55,7 +55,7 @@ def test_empty_snapshot_replaces_the_day(spark, data_dir):
 
 
 def test_create_warehouse_is_empty_with_epoch_watermarks(spark):
-    store = TableStore(spark, session.run_folder(spark, "test_create"))
+    store = TableStore(spark, session.run_folder(spark, "test_create"), fresh=True)
     WH.create_warehouse(store, spark)
     counts = {r.table_name: r.row_count for r in WH.table_counts(store).collect()}
     assert counts == {t: (6 if t == "etl_metadata" else 0) for t in WH.WAREHOUSE_TABLES}
