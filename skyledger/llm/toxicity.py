@@ -21,6 +21,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.labelled import without_copies
+from skyledger.llm.tables import stored
+
 #: Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
 LOOK_ALIKES = str.maketrans("авеіјкмнорѕтухԁһοαεικνρτυχ", "abeijkmhopstyxdhoaeikvptux")
 #: Digits and signs written for letters.
@@ -87,14 +90,14 @@ class Lexicon:
                 yield self.weights[entry], (before[-1] if before else "", entry), (entry, after[0] if after else "")
 
     def density(self, text: str, automaton) -> float:
-        """Log of the weight of all hits per typical document length; short texts count as a fifth of that."""
+        """Log of the weight of all hits over the root of the length in typical documents."""
         folded = fold(text)
         total = sum(
             weight for weight, before, after in self.hits(folded, automaton)
             if before not in self.exceptions and after not in self.exceptions
         )
         words = folded.count(" ") + 1
-        return math.log1p(10 * total / (0.2 + 0.8 * words / self.typical_words))
+        return math.log1p(10 * total / math.sqrt(0.2 + 0.8 * words / self.typical_words))
 
 
 def densities(texts: DataFrame, lexicon: Lexicon, column: str = "text"):
@@ -112,11 +115,12 @@ def densities(texts: DataFrame, lexicon: Lexicon, column: str = "text"):
 def fit_lexicon(sample: DataFrame, exceptions: Iterable[tuple[str, str]] = ()) -> Lexicon:
     """Learns a lexicon from rows of ``text`` and ``label`` (1: toxic).
 
-    An entry must be associated with toxic documents beyond what chance brings about among so many candidates.
+    Near-copies are thinned out first. An entry must be associated with toxic documents beyond what chance brings about among so many candidates.
     Of entries that contain each other the best one stays, the longest if they are equal. Phrases around an entry
     that occur in clean documents at least as often as documents are clean become exceptions. Without any toxic
     or clean documents the lexicon is empty and all scores are low.
     """
+    sample = stored(without_copies(sample), "labelled")
     sizes = {r["label"]: (r["n"], r["words"]) for r in sample.groupBy("label").agg(
         F.count("*").alias("n"), F.avg(F.length("text") / 6).alias("words")).collect()}
     clean, toxic = sizes.get(0, (0, 0))[0], sizes.get(1, (0, 0))[0]
