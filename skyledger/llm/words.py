@@ -12,10 +12,9 @@ import os
 import re
 import string
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 
-import numpy as np
-
 CUT = "\x1e"
 TWO_BLANKS = re.compile(r"\s\s")
 MARKS = string.punctuation
@@ -35,11 +34,11 @@ def split_words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts through a table of words already seen.
 
-    ``encode`` gets a list of new words and returns their ids; ``prepare`` changes a text first. The table is emptied when it would hold more
+    ``encode`` gets a list of new words and returns their ids, or these as bytes; ``prepare`` changes a text first. The table is emptied when it would hold more
     than ``most`` words, which bounds its memory; frequent words are back at once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]],
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int] | bytes]],
                  prepare: Callable[[str], str] | None = None, most: int = 500_000):
         self.encode_new = encode
         self.prepare = prepare or str
@@ -57,7 +56,7 @@ class WordEncoder:
         if new:
             words = list(new)
             for word, ids in zip(words, self.encode_new(words), strict=True):
-                self.known[word] = np.asarray(ids, dtype="<u4").tobytes()
+                self.known[word] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
         look_up = self.known.__getitem__
         return [b"".join(map(look_up, words)) for words in split]
 
@@ -88,28 +87,30 @@ def library_encoder(path: str) -> WordEncoder:
     tokenizer.encode_special_tokens = True
     lowers = tokenizer.normalizer is not None
     tokenize = tokenizer.model.tokenize
-    tails: dict[str, list[int]] = {"": []}
+    tails: dict[str, list] = {"": []}
 
-    def ids(part: str) -> list[int]:
-        return [token.id for token in tokenize(part.encode().decode("latin-1").translate(BYTE_SYMBOLS))]
+    def tokens(part: str) -> list:
+        """The tokens of one match of the split pattern."""
+        printable = part.isascii() and part[0] != " "
+        return tokenize(part if printable else part.encode().decode("latin-1").translate(BYTE_SYMBOLS))
 
-    def encode(words: list[str]) -> Iterable[Sequence[int]]:
+    def encode(words: list[str]) -> Iterable[Sequence[int] | bytes]:
         for word in words:
-            blank = word[:1] == " "
-            stem = word[blank:].rstrip(MARKS)
+            bare = word.rstrip(MARKS)
+            stem = bare[1:] if bare[:1] == " " else bare
             if not stem.isalpha():
                 yield tokenizer.encode(word, add_special_tokens=False).ids
                 continue
-            tail = word[blank + len(stem):]
+            tail = word[len(bare):]
             if tail not in tails:
                 if len(tails) > 10_000:
                     tails.clear()
-                tails[tail] = ids(tail) if tail else []
-            yield ids(" " + stem if blank and not lowers else stem) + tails[tail]
+                tails[tail] = tokens(tail) if tail else []
+            yield [token.id for token in tokens(stem if lowers else bare) + tails[tail]]
 
     return WordEncoder(encode, lower if lowers else None)
 
 
 def lower(text: str) -> str:
-    """Composed and lower-cased letter by letter; a final sigma gets no form of its own."""
-    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+    """Composed, on one line and lower-cased letter by letter; a final sigma gets no form of its own."""
+    return unicodedata.normalize("NFC", text.replace("\n", " ")).replace("\u03a3", "\u03c3").lower()
