@@ -31,6 +31,9 @@ SLACK = 0.12
 #: Texts and shingles that one block holds, about.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1_000_000
 
+#: Rows of 40 bytes that are broadcast at most.
+MOST_LISTED = 1_000_000
+
 _random = np.random.default_rng(20_240_601)
 FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 BAND_FACTORS = _random.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -164,7 +167,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
     for one is dealt into blocks, of which every two meet in a task.
     """
     blocks = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    shared = max(1, groups.agg(blocks()).first()[0] or 1)
+    total = groups.agg(blocks().alias("blocks"), F.count("*").alias("texts")).first()
+    shared = max(1, total["blocks"] or 1)
     sizes = groups.groupBy("component_id").agg(blocks().alias("blocks"))
     placed = groups.join(sizes, "component_id").select(
         F.col("doc_id").alias("id"), "blocks",
@@ -172,7 +176,9 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
         F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    members = texts.join(placed, F.col("doc_id") == F.col("id"))
+    # Most texts are in no group. While the list of those that are stays small, they needn't all be shuffled.
+    listed = F.broadcast(placed) if total["texts"] <= MOST_LISTED else placed
+    members = texts.join(listed, F.col("doc_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
