@@ -1,10 +1,10 @@
 """Byte-level BPE over a whole corpus that encodes each distinct word once.
 
-Words (a run of visible characters with the blank before it) are counted over all documents, and a table of the
-distinct ones gets their ids. Documents then look their words up. Frequent words, which make up nearly all of
-the text, come as a broadcast table of bounded size; the others are exploded with their positions, joined to
-the table by word and put back in their places. So a very frequent word never meets in one task, and the table
-of words may grow as large as it likes.
+Frequent words, which make up nearly all of a text, are encoded first and reach all documents as a broadcast table
+of bounded size. All other words (a word is a run of visible characters with the blank before it) are exploded with
+their positions and shuffled by word, so that each distinct one is encoded once, for all documents. Their ids go
+back to the documents and are put in their places. A very frequent word so never meets in one task, and there may
+be any number of distinct words.
 """
 
 from __future__ import annotations
@@ -14,77 +14,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.ranks import PATTERN, encoding, token_bytes
-from skyledger.llm.tables import stored
-from skyledger.llm.words import slices, split_words
+from skyledger.llm.words import split_words
 
 #: Longer words are never broadcast, which bounds the size of that table.
 LONGEST_COMMON = 40
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Every distinct word of the texts with its number of occurrences: ``word string, n long``."""
+def frequent_words(docs: DataFrame, ranks_path: str, pattern: str, rows: int, most: int) -> dict[str, bytes]:
+    """The most frequent words, ``most`` at the most, of ``rows`` random documents, with their ids.
+
+    Which words are among them decides only how they reach the documents, not their ids.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch[0]:
-                found.update(split_words(text.as_py() or ""))
-                if len(found) > 200_000:
-                    yield words_of(found)
-                    found.clear()
-        yield words_of(found)
-
-    def words_of(found: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
+                found.update(word for word in split_words(text.as_py()) if len(word) <= LONGEST_COMMON)
+        yield pa.RecordBatch.from_arrays(
             [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"]
         )
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def encode_words(words: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """Adds to each row of ``word, n`` its ``ids``, as little-endian unsigned 32-bit integers."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks_path, pattern)
-        for batch in batches:
-            ids = [encoder.encode_to_numpy(word).astype("<u4", copy=False).tobytes() for word in batch[0].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
-
-    return words.select("word", "n").mapInArrow(encode, "word string, n long, ids binary")
-
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows).withColumnRenamed("doc_id", "id")
+    some = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi").select("text")
+    counts = some.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"].to_pylist()
+    encoder = encoding(ranks_path, pattern)
+    return {word: encoder.encode_to_numpy(word).astype("<u4", copy=False).tobytes() for word in words}
 
-def common_words(table: DataFrame, most: int) -> dict[str, bytes]:
-    """The most frequent words with their ids, ``most`` at the most, cut where the counts step down."""
-    short = table.filter(F.length("word") <= LONGEST_COMMON)
-    level = F.floor(F.log("n") * 8).alias("level")
-    total, lowest = 0, None
-    for row in sorted(short.groupBy(level).count().collect(), reverse=True):  # a few hundred levels
-        total += row["count"]
-        if total > most:
-            break
-        lowest = row["level"]
-    if lowest is None:
-        return {}
-    rows = short.filter(F.floor(F.log("n") * 8) >= lowest).select("word", "ids").toArrow()
-    return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True))
 
-
-def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, common: int = 500_000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, sampled: int = 20_000,
+                     common: int = 300_000) -> DataFrame:
     """Token ids of every text: ``doc_id long, ids binary`` (little-endian unsigned 32-bit integers).
 
     The ids equal those of encoding each text at once without special tokens. A null text is empty and has no
     ids. Each row gives one row, also if rows or ids repeat or ``doc_id`` is null; other columns are left out.
     """
-    table = stored(encode_words(count_words(docs), ranks_path, pattern), "words")
-    known = docs.sparkSession.sparkContext.broadcast(common_words(table, common))
     # Rows are told apart by id and text: rows that are equal in both have equal ids.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = rows.select("doc_id", F.hash("text").alias("check"), "text")
+    known = docs.sparkSession.sparkContext.broadcast(frequent_words(rows, ranks_path, pattern, sampled, common))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = known.value
@@ -99,41 +73,48 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, c
             keys = batch.select([0, 1]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*keys.columns, pa.array(places, pa.int32()), pa.array(words, pa.string())],
-                names=["row", "doc_id", "place", "word"],
+                names=["doc_id", "check", "place", "word"],
             )
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, last, ids = encoding(ranks_path, pattern), None, b""
+        for batch in batches:
+            out = []
+            for word in batch[3].to_pylist():
+                if word != last:  # equal words follow each other
+                    last, ids = word, encoder.encode_to_numpy(word).astype("<u4", copy=False).tobytes()
+                out.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], names=["id", "sum", "place", "ids"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
+        codec = pa.Codec("zstd", 6)
         for batch in batches:
             packed = [codec.compress(text.as_buffer(), asbytes=True) for text in batch[2]]
-            sizes = pa.compute.binary_length(batch[2]).cast(pa.int64())
+            sizes = pc.binary_length(batch[2]).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch[0], batch[1], sizes, pa.array(packed, pa.binary())], names=["row", "doc_id", "size", "packed"]
+                [batch[0], batch[1], sizes, pa.array(packed, pa.binary())], names=["doc_id", "check", "size", "packed"]
             )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, codec = known.value, pa.Codec("zstd")
         for batch in batches:
-            doc_ids, sizes, packed, rest = (batch[k].to_pylist() for k in range(4))
-            for start, end in slices(packed, 1_000_000):
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 out = []
-                for k in range(start, end):
-                    words = split_words(codec.decompress(packed[k], sizes[k], asbytes=True).decode())
-                    ids = list(map(table.get, words))
-                    for found in rest[k] or ():
+                for size, packed, rest in zip(*(part[k].to_pylist() for k in (1, 2, 3)), strict=True):
+                    ids = list(map(table.get, split_words(codec.decompress(packed, size, asbytes=True).decode())))
+                    for found in rest or ():
                         ids[found["place"]] = found["ids"]
                     out.append(b"".join(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids[start:end], pa.int64()), pa.array(out, pa.binary())], names=["doc_id", "ids"]
-                )
-
-    others = rows.select("row", "doc_id", "text").mapInArrow(explode, "row long, doc_id long, place int, word string")
-    found = others.join(table.select("word", "ids"), "word").groupBy("row", "doc_id").agg(
-        F.collect_list(F.struct("place", "ids")).alias("rest")
-    ).withColumnRenamed("doc_id", "id")
+                yield pa.RecordBatch.from_arrays([part[0], pa.array(out, pa.binary())], names=["doc_id", "ids"])
+
+    others = rows.mapInArrow(explode, "doc_id long, check int, place int, word string")
+    # All occurrences of a word meet, however many texts they come from, and get the ids of one encoding.
+    met = others.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "id long, sum int, place int, ids binary")
+    found = met.groupBy("id", "sum").agg(F.collect_list(F.struct("place", "ids")).alias("rest"))
     # Texts cross the network once, compressed.
-    texts = rows.select("row", "doc_id", "text").mapInArrow(pack, "row long, doc_id long, size long, packed binary")
-    same = (texts["row"] == found["row"]) & texts["doc_id"].eqNullSafe(found["id"])
+    texts = rows.mapInArrow(pack, "doc_id long, check int, size long, packed binary")
+    same = (F.col("check") == F.col("sum")) & F.col("doc_id").eqNullSafe(F.col("id"))
     joined = texts.join(found, same, "left").select("doc_id", "size", "packed", "rest")
     return joined.mapInArrow(assemble, "doc_id long, ids binary")
 
