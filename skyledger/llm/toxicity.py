@@ -126,7 +126,7 @@ def fit_lexicon(sample: DataFrame, exceptions: Iterable[tuple[str, str]] = ()) -
     clean, toxic = sizes.get(0, (0, 0))[0], sizes.get(1, (0, 0))[0]
     if not clean or not toxic:
         return Lexicon({})
-    counts = document_counts(sample, lambda text: candidates(set(WORD.findall(fold(text)))))
+    counts = stored(document_counts(sample, lambda text: candidates(set(WORD.findall(fold(text))))), "terms")
     total = counts.count()
     best = counts.withColumns({"g": association(toxic, clean)}).filter(F.col("g") > 2 * math.log(total + 1) + 4)
     rows = best.orderBy(F.desc("g"), F.desc(F.length("term")), "term").limit(MOST_ENTRIES).collect()
