@@ -1,13 +1,16 @@
 """Runnable warehouse, quality and maintenance jobs.
 
 Like ``skyledger.jobs``, every job takes ``(spark, location)``. Jobs that
-write tables put them in a fresh run folder below the cluster's shared
-folder (``spark.checkpoint.dir``) through ``sources.store.TableStore`` and
-return what they wrote, read back from storage.
+write tables do so through ``sources.store.TableStore`` and return what they
+wrote, read back from storage. Jobs whose result lasts take the ``folder`` to
+keep it in: a rerun there replaces the earlier result. Without one they write
+to a new folder below the cluster's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,8 @@ from skyledger.sources import tables as TB
 from skyledger.sources.store import Segment, TableStore, replace_partitions, replace_table
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, session.run_folder(spark, job), fresh=True)
+def _store(spark: SparkSession, job: str, folder: str | None = None) -> TableStore:
+    return TableStore(spark, folder or session.run_folder(spark, job))
 
 
 # ---- dimensions and facts -------------------------------------------------------------------
@@ -81,21 +84,27 @@ def customer_segmentation(spark: SparkSession, location: str, as_of: str = SNAPS
     dim = DM.set_customer_metrics(DM.dim_customer(src.customers, as_of), CU.customer_metrics(src.customers, facts))
     store = _store(spark, "customer_segmentation")
     store.commit(store.write("dim_customer", dim))
-    return store.read("dim_customer").select(
+    return _declared_spend(store.read("dim_customer").select(
         "customer_id", "first_booking_date", "total_bookings", "total_spent", "customer_segment"
-    )
+    ))
+
+
+def _declared_spend(metrics: DataFrame) -> DataFrame:
+    """Customer metrics with the spend in the narrower type that the segment tables declare."""
+    return metrics.withColumn("total_spent", F.col("total_spent").cast("decimal(12,2)"))
 
 
 def customer_segmentation_initial(spark: SparkSession, location: str) -> DataFrame:
     """First-load variant of customer metrics and segments."""
     src, facts = open_facts(spark, location)
-    return CU.customer_metrics_initial(src.customers, facts)
+    return _declared_spend(CU.customer_metrics_initial(src.customers, facts))
 
 
-def seat_inventory_snapshot(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def seat_inventory_snapshot(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
+                            folder: str | None = None) -> DataFrame:
     """Today's inventory written as the snapshot-date partition (replacing that day), read back."""
     src = open_sources(spark, location)
-    store = _store(spark, "seat_inventory_snapshot")
+    store = _store(spark, "seat_inventory_snapshot", folder)
     day = as_of[:10]
     segs = store.current()
     new = store.write("fact_seat_inventory", WH.stored_inventory(INV.inventory_snapshot(src, as_of), as_of),
@@ -125,23 +134,45 @@ def availability_trend(spark: SparkSession, location: str, today: str = SNAPSHOT
     return AN.availability_trend(stored, today, days)
 
 
-def build_warehouse(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    """First load of the warehouse; returns rows per table."""
+def build_warehouse(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
+                    folder: str | None = None) -> DataFrame:
+    """First load of the warehouse, kept in ``folder``; returns rows per table."""
     src = open_sources(spark, location)
-    store = _store(spark, "warehouse")
+    store = _store(spark, "warehouse", folder)
     WH.build_warehouse(src, store, as_of)
     return WH.table_counts(store)
 
 
-def monthly_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Active revenue per route code, year and month, stored as a table and read back."""
+def refresh_warehouse(spark: SparkSession, location: str, folder: str, as_of: str) -> DataFrame:
+    """Brings the warehouse in ``folder`` up to date with the sources; returns rows per table."""
+    return _refreshed(spark, location, folder, as_of)
+
+
+def refresh_bookings(spark: SparkSession, location: str, folder: str, as_of: str) -> DataFrame:
+    """Only upserts the dimensions of the warehouse in ``folder`` and appends new booking facts."""
+    return _refreshed(spark, location, folder, as_of, light=True)
+
+
+def reload_since(spark: SparkSession, location: str, folder: str, as_of: str, since: str) -> DataFrame:
+    """Refreshes the warehouse in ``folder`` and loads the facts since ``since`` that it misses."""
+    return _refreshed(spark, location, folder, as_of, since=since)
+
+
+def _refreshed(spark: SparkSession, location: str, folder: str, as_of: str, **how) -> DataFrame:
+    store = TableStore(spark, folder)
+    WH.refresh_warehouse(open_sources(spark, location), store, as_of, **how)
+    return WH.table_counts(store)
+
+
+def monthly_revenue_summary(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Active revenue per route code, year and month, stored as a table and read back; a rerun replaces it."""
     facts = open_facts(spark, location)[1]
     summary = FX.active(facts).groupBy(
         C.route_code("origin", "destination").alias("route_code"),
         F.year("booked_at").cast("int").alias("year"),
         F.month("booked_at").cast("int").alias("month"),
     ).agg(C.money_sum("price").alias("revenue"))
-    store = _store(spark, "monthly_revenue_summary")
+    store = _store(spark, "monthly_revenue_summary", folder)
     store.commit(replace_table(store.current(), "monthly_revenue_summary",
                                store.write("monthly_revenue_summary", summary)))
     return store.read("monthly_revenue_summary")
@@ -167,19 +198,20 @@ REPORT_JSON_SCHEMA = (
 )
 
 
-def export_report_json(spark: SparkSession, location: str) -> DataFrame:
+def export_report_json(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Writes the revenue-by-route report as JSON lines and reads it back typed.
 
-    Decimals are written as strings so that they round-trip exactly; a rerun
-    publishes a new export folder, which replaces the previous one.
+    Decimals are written as strings so that they round-trip exactly. A rerun in
+    the same ``folder`` publishes new files in place of those before.
     """
     report = RP.revenue_by_route(open_facts(spark, location)[1])
-    store = _store(spark, "export_report_json")
-    folder = f"{store.root}/revenue_by_route"
+    store = _store(spark, "export_report_json", folder)
+    written = f"{store.root}/revenue_by_route/v-{time.time_ns()}"
     as_text = report.select(*[F.col(c).cast("string").alias(c) if "decimal" in t else F.col(c)
                               for c, t in report.dtypes])
-    as_text.write.mode("errorifexists").json(folder)
-    back = spark.read.schema(REPORT_JSON_SCHEMA.replace("decimal(20,2)", "string")).json(folder)
+    as_text.write.mode("errorifexists").json(written)
+    store.commit(replace_table(store.current(), "revenue_by_route", [Segment("revenue_by_route", written)]))
+    back = spark.read.schema(REPORT_JSON_SCHEMA.replace("decimal(20,2)", "string")).json(written)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in spark.createDataFrame([], REPORT_JSON_SCHEMA).schema])
 
 

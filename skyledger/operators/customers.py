@@ -113,7 +113,7 @@ def metrics_from_profile(people: DataFrame, profile: DataFrame) -> DataFrame:
     """Lifetime metrics and live segment for every id in ``people`` (placeholder included)."""
     j = people.select("customer_id").join(profile, "customer_id", "left")
     total_bookings = F.coalesce(F.col("orders_cal"), F.lit(0)).cast("int")
-    total_spent = F.coalesce(F.col("spent_cal"), F.lit(0)).cast("decimal(12,2)")
+    total_spent = F.coalesce(F.col("spent_cal"), F.lit(0)).cast("decimal(20,2)")
     return j.select(
         "customer_id",
         F.col("first_cal").alias("first_booking_date"),
@@ -138,7 +138,7 @@ def customer_metrics_initial(customers: DataFrame, facts: DataFrame) -> DataFram
     """First-load variant: the first date counts cancelled facts; segments use the strict rule."""
     j = with_placeholder(customers).select("customer_id").join(customer_profile(facts), "customer_id", "left")
     total_bookings = F.coalesce(F.col("orders"), F.lit(0)).cast("int")
-    total_spent = F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(12,2)")
+    total_spent = F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(20,2)")
     return j.select(
         "customer_id",
         F.col("first_any_cal").alias("first_booking_date"),

@@ -170,7 +170,7 @@ def dim_customer(customers: DataFrame, as_of: str) -> DataFrame:
         "customer_id", "full_name", "email", "phone",
         F.lit(None).cast("date").alias("first_booking_date"),
         F.lit(0).alias("total_bookings"),
-        F.lit("0.00").cast("decimal(12,2)").alias("total_spent"),
+        F.lit("0.00").cast("decimal(20,2)").alias("total_spent"),
         F.when(F.col("customer_id") == -1, F.lit("Unknown")).alias("customer_segment"),
         ts.alias("created_at"),
         ts.alias("updated_at"),
@@ -208,7 +208,7 @@ def upsert_customers(existing: DataFrame, source: DataFrame, as_of: str) -> Data
         pick("phone"),
         "first_booking_date",
         F.coalesce("total_bookings", F.lit(0)).alias("total_bookings"),
-        F.coalesce("total_spent", F.lit("0.00").cast("decimal(12,2)")).alias("total_spent"),
+        F.coalesce("total_spent", F.lit("0.00").cast("decimal(20,2)")).alias("total_spent"),
         "customer_segment",
         F.when(known, F.col("created_at")).otherwise(ts).alias("created_at"),
         F.when(present, ts).otherwise(F.col("updated_at")).alias("updated_at"),
@@ -229,7 +229,7 @@ def set_customer_metrics(dim: DataFrame, metrics: DataFrame) -> DataFrame:
         "customer_key", "customer_id", "full_name", "email", "phone",
         F.col("m_first").alias("first_booking_date"),
         F.coalesce("m_bookings", F.lit(0)).cast("int").alias("total_bookings"),
-        F.coalesce("m_spent", F.lit("0.00").cast("decimal(12,2)")).cast("decimal(12,2)").alias("total_spent"),
+        F.coalesce("m_spent", F.lit("0.00").cast("decimal(20,2)")).cast("decimal(20,2)").alias("total_spent"),
         F.coalesce("m_segment", F.lit("One-time")).alias("customer_segment"),
         "created_at", "updated_at",
     )

@@ -227,7 +227,7 @@ def preflight(src: Sources, store: TableStore) -> list[Segment]:
         getattr(src, name).schema  # resolving the scan fails fast when a source is missing
     segs = store.current()
     present = {s.table_name for s in segs}
-    missing = {"dim_customer", "dim_route", "dim_flight", "dim_seat", "etl_metadata"} - present
+    missing = {"dim_customer", "dim_route", "dim_flight", "dim_seat", "fact_bookings", "etl_metadata"} - present
     if missing:
         raise RuntimeError(f"warehouse is not built: missing {sorted(missing)}")
     return segs
@@ -275,10 +275,29 @@ def refresh_warehouse(src: Sources, store: TableStore, as_of: str, lookback_days
     """Incremental refresh at ``as_of``; ``light`` only upserts dimensions and appends facts.
 
     ``since`` rewinds the fact watermark (a reload of items an earlier load
-    missed); facts are still never loaded twice.
+    missed); facts are still never loaded twice. If the load fails, the tables
+    and the watermark stay as they were, and the record of the fact load says
+    FAILED with the message.
     """
-    spark = src.flights.sparkSession
     segs = preflight(src, store)
+    try:
+        return _refresh(src, store, segs, as_of, lookback_days, sync, light, since)
+    except Exception as error:
+        record_failure(store, segs, as_of, str(error))
+        raise
+
+
+def record_failure(store: TableStore, segs: list[Segment], as_of: str, message: str) -> None:
+    """Marks the fact load as failed in the load records, next to the unchanged tables of ``segs``."""
+    meta = store.read("etl_metadata", segs)
+    failed = _metadata(store.spark, meta, {"fact_bookings": 0}, as_of, "FAILED", message[:1000],
+                       {"fact_bookings": fact_watermark(store, segs)})
+    store.commit(replace_table(segs, "etl_metadata", store.write("etl_metadata", failed)))
+
+
+def _refresh(src: Sources, store: TableStore, segs: list[Segment], as_of: str, lookback_days: int, sync: bool,
+             light: bool, since: str | None) -> LoadResult:
+    spark = src.flights.sparkSession
     records: dict[str, int] = {}
     warnings: dict[str, int] = {}
 
@@ -334,7 +353,7 @@ def refresh_warehouse(src: Sources, store: TableStore, as_of: str, lookback_days
     for name, s in new_segments.items():
         out = replace_table(out, name, s)
     if not light:
-        view = warehouse_fact_view(store, out)
+        view = customer_fact_view(store.read("fact_bookings", out))
         people = dim_customer.filter(F.col("customer_id") != -1).select("customer_id", "full_name", "email", "phone")
         metrics = CU.customer_metrics(people, view)
         dim_customer = DM.set_customer_metrics(dim_customer, metrics)

@@ -47,11 +47,10 @@ class Segment:
 class TableStore:
     """Versioned tables under ``root`` with commit records in ``root/_commits``."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """Opens the tables under ``root``; ``fresh`` marks a new folder with nothing committed yet."""
+    def __init__(self, spark: SparkSession, root: str):
+        """Opens the tables under ``root``, a new folder or one that earlier runs have written."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fresh = fresh
         self._schemas: dict[str, T.StructType] = {}
         self.rows: dict[str, int] = {}
         self.parts: dict[str, set[str]] = {}
@@ -110,14 +109,11 @@ class TableStore:
         )
         if schemas:
             self._schemas.update(schemas)
-        self._fresh = False
         return commit_id
 
     # ---- reading -------------------------------------------------------------------------
     def current(self) -> list[Segment]:
         """Segments of the latest commit (an empty list before the first commit)."""
-        if self._fresh:
-            return []
         # Only the commit folder names are listed (binaryFile reads no content unless asked),
         # then the one latest record is read, so the cost does not grow with the history.
         try:

@@ -6,8 +6,9 @@ allowed lateness, and every pending request below the watermark is settled
 in request order against the state left by all earlier settled requests
 (seat availability per flight, bookings and items), using the bulk
 settlement of ``operators.settlement``. A request that arrives already
-below the watermark is marked ``LATE`` and changes nothing. When the stream
-ends, whatever is still pending is settled.
+below the watermark is marked ``LATE`` and changes nothing. When the caller says
+that no more requests will come, whatever is still pending is settled; a stream
+that is merely stopped keeps it for the next start.
 
 State lives in versioned tables published once per micro-batch together
 with the batch id, so a restart resumes from the checkpoint and a replayed
@@ -62,7 +63,7 @@ class StreamSettler:
             s.table_name == "request_clock" for s in segs) else None
         prev_max = seen_before.first()["max_seen"] if seen_before is not None else None
 
-        fresh = (
+        arrived = fresh = (
             batch.dropDuplicates(["request_id"])
             .join(pending.select("request_id"), "request_id", "left_anti")
             .join(outcomes.select("request_id"), "request_id", "left_anti")
@@ -79,7 +80,7 @@ class StreamSettler:
         out = replace_table(out, "request_clock", self.store.write("request_clock", clock))
         out.append(Segment(PROGRESS, "", "batch", str(batch_id)))
         self.store.commit(out)
-        fresh.unpersist()
+        arrived.unpersist()
 
     def _settle(self, segs, pending: DataFrame, outcomes: DataFrame, max_seen, final: bool) -> list[Segment]:
         out = [s for s in segs if s.table_name != PROGRESS]

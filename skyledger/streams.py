@@ -3,9 +3,9 @@
 Each job reads its feed(s) with Structured Streaming from ``location``,
 processes everything available (``availableNow``), and returns the
 published result read back from storage. State, checkpoints and outputs
-live in a fresh run folder below the cluster's shared folder, so a job can
-be stopped and restarted from its checkpoint without losing or repeating
-work.
+live in ``folder``; a job started again in the same folder goes on where it
+stopped, without losing or repeating work. Without a folder a job starts anew
+below the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from skyledger.streaming import facts as SF
 from skyledger.streaming import settle as SS
 
 
-def _run_folder(spark: SparkSession, job: str) -> tuple[TableStore, str]:
-    root = session.run_folder(spark, job)
-    return TableStore(spark, f"{root}/tables", fresh=True), f"{root}/checkpoint"
+def _run_folder(spark: SparkSession, job: str, folder: str | None = None) -> tuple[TableStore, str]:
+    root = folder or session.run_folder(spark, job)
+    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
 
 
 def _feed_paths(location: str, tables: list[str]) -> dict[str, str]:
@@ -41,26 +41,26 @@ def apply_changes_stream(spark: SparkSession, snapshots: dict[str, DataFrame], f
     SC.run_to_end(stream, SC.ChangeApplier(store, snapshots, publish, derive), checkpoint)
 
 
-def _apply_one(spark: SparkSession, location: str, table: str) -> DataFrame:
+def _apply_one(spark: SparkSession, location: str, table: str, folder: str | None) -> DataFrame:
     src = open_sources(spark, location)
-    store, ckpt = _run_folder(spark, f"apply_{table}_changes")
+    store, ckpt = _run_folder(spark, f"apply_{table}_changes", folder)
     apply_changes_stream(spark, {table: getattr(src, table)}, _feed_paths(location, [table]), store, ckpt, (table,))
     return store.read(table)
 
 
-def apply_booking_changes(spark: SparkSession, location: str) -> DataFrame:
+def apply_booking_changes(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Bookings kept current from their change feed."""
-    return _apply_one(spark, location, "bookings")
+    return _apply_one(spark, location, "bookings", folder)
 
 
-def apply_customer_changes(spark: SparkSession, location: str) -> DataFrame:
+def apply_customer_changes(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Customers kept current from their change feed."""
-    return _apply_one(spark, location, "customers")
+    return _apply_one(spark, location, "customers", folder)
 
 
-def apply_item_changes(spark: SparkSession, location: str) -> DataFrame:
+def apply_item_changes(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Booking items kept current from their change feed."""
-    return _apply_one(spark, location, "booking_items")
+    return _apply_one(spark, location, "booking_items", folder)
 
 
 def seat_availability(seats: DataFrame, bookings: DataFrame, items: DataFrame) -> DataFrame:
@@ -118,14 +118,14 @@ def availability_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[s
     apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
 
 
-def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
+def stream_refresh(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Warehouse booking facts kept current as bookings, items, cancellations and customers stream in.
 
     An item that arrives before its booking or customer loads once both are
     there, and a cancellation flags facts of any month.
     """
     src = open_sources(spark, location)
-    store, ckpt = _run_folder(spark, "stream_refresh")
+    store, ckpt = _run_folder(spark, "stream_refresh", folder)
     refresh_facts_stream(spark, src, _feed_paths(location, ["customers", "bookings", "booking_items"]), store, ckpt)
     return store.read("fact_bookings")
 
@@ -181,32 +181,41 @@ def refreshed_facts(now: TB.Sources, store: TableStore, segs, batch: DataFrame)
     return kept.unionByName(fresh).select(*STREAM_FACT_COLUMNS)
 
 
-def stream_new_facts(spark: SparkSession, location: str, delay: str = "7 days") -> DataFrame:
+def stream_new_facts(spark: SparkSession, location: str, delay_days: int = 7, folder: str | None = None) -> DataFrame:
     """Each newly inserted booking item loaded once as a fact, despite replays and late rows."""
     src = open_sources(spark, location)
-    store, ckpt = _run_folder(spark, "stream_new_facts")
-    booking_feed = TB.read_feed(spark, location, "booking_changes")
-    customer_inserts = TB.read_feed(spark, location, "customer_changes").filter(F.col("op") == "I")
-    customers = src.customers.select("customer_id").unionByName(customer_inserts.select("customer_id"))
+    store, ckpt = _run_folder(spark, "stream_new_facts", folder)
+
+    def parents() -> tuple[DataFrame, DataFrame]:
+        """Bookings and customers that have arrived by now."""
+        inserted = TB.read_feed(spark, location, "customer_changes").filter(F.col("op") == "I")
+        customers = src.customers.select("customer_id").unionByName(inserted.select("customer_id"))
+        return SF.booking_inserts(TB.read_feed(spark, location, "booking_changes")), customers
+
     items = SC.read_stream(spark, schemas.ITEM_CHANGES, TB.table_path(location, "item_changes"))
-    stream = SF.new_item_stream(items, SF.booking_inserts(booking_feed), delay)
-    sink = SF.FactAppender(store, customers, SF.seats_with_flights(src.seats, src.flights))
-    SC.run_to_end(stream, sink, ckpt)
+    sink = SF.FactAppender(store, parents, SF.seats_with_flights(src.seats, src.flights), delay_days)
+    SC.run_to_end(SF.new_items(items), sink, ckpt)
     return store.read("fact_bookings")
 
 
-def stream_settle(spark: SparkSession, location: str, lateness_hours: int = 6) -> DataFrame:
-    """Booking and cancel requests settled as a stream in event-time order with bounded lateness."""
+def stream_settle(spark: SparkSession, location: str, lateness_hours: int = 6, folder: str | None = None,
+                  ended: bool = True) -> DataFrame:
+    """Booking and cancel requests settled as a stream in event-time order with bounded lateness.
+
+    With ``ended`` the log is complete and requests still pending are settled at the end; without, they wait
+    for the next start in the same ``folder``.
+    """
     src = open_sources(spark, location)
-    store, ckpt = _run_folder(spark, "stream_settle")
-    settle_stream(spark, src, TB.table_path(location, "booking_requests"), store, ckpt, lateness_hours)
+    store, ckpt = _run_folder(spark, "stream_settle", folder)
+    settle_stream(spark, src, TB.table_path(location, "booking_requests"), store, ckpt, lateness_hours, ended=ended)
     return store.read("request_outcomes")
 
 
 def settle_stream(spark: SparkSession, src: TB.Sources, requests_path: str, store: TableStore, checkpoint: str,
-                  lateness_hours: int = 6, max_files_per_trigger: int | None = None) -> None:
-    """Streams the request log and settles requests once the watermark passes them; flushes at the end."""
+                  lateness_hours: int = 6, max_files_per_trigger: int | None = None, ended: bool = False) -> None:
+    """Streams the request log and settles requests once the watermark passes them, and all if it has ``ended``."""
     requests = SC.read_stream(spark, schemas.BOOKING_REQUESTS, requests_path, max_files_per_trigger)
     settler = SS.StreamSettler(store, src, schemas.BOOKING_REQUESTS, lateness_hours)
     SC.run_to_end(requests, settler, checkpoint)
-    settler.finish()
+    if ended:
+        settler.finish()

@@ -101,9 +101,10 @@ def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data
         lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
         part = requests.filter((F.col("requested_at") >= lo) & ((F.col("requested_at") < hi) if i < 3 else F.lit(True)))
         part.coalesce(1).write.parquet(str(tmp_path / "requests" / f"part={i}"))
-    store = TableStore(spark, session.run_folder(spark, "test_stream_settle"), fresh=True)
-    streams.settle_stream(spark, src, str(tmp_path / "requests" / "part=*"), store, str(tmp_path / "checkpoint"),
-                          max_files_per_trigger=1)
+        if i in (1, 3):  # stopped after two files and started again for the others
+            store = TableStore(spark, str(tmp_path / "tables"))
+            streams.settle_stream(spark, src, str(tmp_path / "requests" / "part=*"), store, str(tmp_path / "checkpoint"),
+                                  max_files_per_trigger=1, ended=i == 3)
     got = {r.request_id: (r.action, r.outcome) for r in store.read("request_outcomes").collect()}
     want = {r.request_id: (r.action, r.outcome) for r in ST.settle(src, requests).outcomes.collect()}
     assert got == want
