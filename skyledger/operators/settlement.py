@@ -10,13 +10,17 @@ aggregation, and their effect on seats becomes a stream of "seat freed"
 events.
 
 The only order-dependent question is whether all seats of a booking
-request are free at its moment. Flights are independent, so requests and
-seat-freed events are hash-partitioned by flight and sorted by time within
-each partition, and ``mapInPandas`` walks each flight's events in order,
-keeping only the availability of the seats that flight's events mention.
-Memory per task is bounded by those seats, not by the number of requests,
-and the input streams through in Arrow batches, so even a very popular
-flight is settled without being collected in one place.
+request are free at its moment. Where every request names one seat and no
+cancel frees any, the first valid request for a seat takes it, which one
+aggregation decides however popular a flight or a seat is.
+
+Requests for several seats tie the seats of a flight together. Flights are
+independent, so these requests and seat-freed events are hash-partitioned
+by flight and sorted by time within each partition, and ``mapInPandas``
+walks each flight's events in order, keeping only the availability of the
+seats that flight's events mention. All events of one flight pass through
+one task, in Arrow batches: its memory is bounded by the flight's seats, but
+its time grows with the requests for that flight.
 """
 
 from __future__ import annotations
@@ -140,6 +144,52 @@ def _can_ever_succeed(contested: DataFrame, seats: DataFrame, freed: DataFrame |
     ).drop("_n_ever")
 
 
+def first_takers(contested: DataFrame, seats: DataFrame) -> DataFrame:
+    """Which one-seat requests find their seat free when nothing frees seats: request_id, seats_free, taken.
+
+    The first request that can take a seat does so; those before it and itself
+    find the seat free, later ones do not. Requests for the same seat number of
+    a flight match the same seats, so they share ``seat_ids``.
+    """
+    free = (
+        contested.select("seat_ids").distinct()
+        .withColumn("seat_id", F.explode("seat_ids"))
+        .join(seats.filter(F.col("is_available")).select("seat_id"), "seat_id")
+        .groupBy("seat_ids")
+        .agg(F.collect_list("seat_id").alias("free"))
+    )
+    first = contested.groupBy("seat_ids").agg(F.min(F.when(F.col("can_take"), _ordered())).alias("first"))
+    j = contested.join(free.join(first, "seat_ids"), "seat_ids", "left")
+    seats_free = F.col("free").isNotNull() & (F.col("first").isNull() | (_ordered() <= F.col("first")))
+    taken = F.when(seats_free & (F.col("first.request_id") == F.col("request_id")), F.col("free"))
+    return j.select(
+        "request_id", seats_free.alias("seats_free"), F.coalesce(taken, F.array().cast("array<bigint>")).alias("taken")
+    )
+
+
+def _walk(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Which requests find their seats free, by walking each flight's events in order."""
+    wanted = contested.select("flight_id", F.explode("seat_ids").alias("seat_id")).distinct()
+    stream = contested.select(
+        "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"),
+        "seat_ids", F.lit(False).alias("available"), "can_take", "need",
+    ).unionByName(wanted.join(seats.select("seat_id", "is_available"), "seat_id").select(
+        "flight_id", F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
+        F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"),
+        F.col("is_available").alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
+    ))
+    if freed is not None:
+        stream = stream.unionByName(freed.select(
+            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), "seat_ids",
+            F.lit(True).alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
+        ))
+    return (
+        stream.repartition("flight_id")
+        .sortWithinPartitions("flight_id", F.asc_nulls_first("requested_at"), F.asc_nulls_first("request_id"), "kind")
+        .mapInPandas(walk_flights, EVENT_SCHEMA)
+    )
+
+
 def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only: bool = False,
            cancels: bool = True) -> Settlement:
     """Applies the requests in order and returns outcomes and the updated tables.
@@ -157,7 +207,6 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     # Cancel outcomes and the static checks each feed several outputs; they are
     # materialised once with reliable checkpoints rather than recomputed per use.
     cancel_out = settle_cancels(reqs, src.bookings).checkpoint() if cancels else None
-    events = []
     freed = None
     if cancel_out is not None:
         effective = cancel_out.filter(F.col("outcome") == CANCELLED)
@@ -167,38 +216,16 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
             .groupBy("request_id", "requested_at", "flight_id")
             .agg(F.collect_list("seat_id").alias("seat_ids"))
         )
-        events.append(freed.select(
-            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), "seat_ids",
-            F.lit(True).alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
-        ))
 
     book_out = None
     if books:
         checked = _static_checks(_book_requests(reqs, single_only), seats, src.customers).checkpoint()
         contested = _can_ever_succeed(
             checked.filter(~F.col("bad_request") & F.col("seats_exist")), seats, freed
-        )
-        events.append(contested.select(
-            "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"),
-            "seat_ids", F.lit(False).alias("available"),
-            (~F.col("no_price") & ~F.col("unknown_customer")).alias("can_take"), "need",
-        ))
-        wanted = contested.select("flight_id", F.explode("seat_ids").alias("seat_id")).distinct()
-        initial = wanted.join(seats.select("seat_id", "is_available"), "seat_id").select(
-            "flight_id", F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias(
-                "request_id"), F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"),
-            F.col("is_available").alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
-        )
-        events.append(initial)
-        stream = events[0]
-        for e in events[1:]:
-            stream = stream.unionByName(e)
-        walked = (
-            stream.repartition("flight_id")
-            .sortWithinPartitions("flight_id", F.asc_nulls_first("requested_at"), F.asc_nulls_first("request_id"), "kind")
-            .mapInPandas(walk_flights, EVENT_SCHEMA)
-        )
-        decided = checked.join(walked, "request_id", "left")
+        ).withColumn("can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
+        one_taker = single_only and freed is None
+        found = first_takers(contested, seats) if one_taker else _walk(contested, seats, freed)
+        decided = checked.join(found, "request_id", "left")
         outcome = (
             F.when(F.col("bad_request"), F.lit(INVALID_REQUEST))
             .when(~F.col("seats_exist") | ~F.coalesce(F.col("seats_free"), F.lit(False)), F.lit(SEAT_UNAVAILABLE))

@@ -85,6 +85,24 @@ def test_settlement_matches_sequential_model(spark, data_dir, mode, scale):
         assert held == 0
 
 
+def test_first_request_takes_a_seat_without_python_or_a_task_per_flight(spark):
+    # All requests are for one flight: seat 1 is wanted by most, seat 2 is taken, 3 and 4 share a number.
+    seats = spark.createDataFrame([(1, True), (2, False), (3, True), (4, True)], "seat_id long, is_available boolean")
+    rows = [(k, k // 2, [1], k != 0) for k in range(200)] + [(300, 0, [2], True), (301, 5, [3, 4], True), (302, 4, [3, 4], False)]
+    contested = spark.createDataFrame(rows, "request_id long, second long, seat_ids array<long>, can_take boolean").selectExpr(
+        "request_id", "timestamp_seconds(second) AS requested_at", "seat_ids", "can_take")
+    found = ST.first_takers(contested, seats)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InPandas" not in plan and "flight_id" not in plan
+    got = {r.request_id: (r.seats_free, sorted(r.taken)) for r in found.collect()}
+    assert got.pop(300) == (False, [])
+    assert got.pop(301) == (True, [3, 4])
+    assert got.pop(302) == (True, [])
+    assert got.pop(0) == (True, [])  # it can't take the seat, so the next one does
+    assert got.pop(1) == (True, [1])
+    assert len(got) == 198 and set(map(str, got.values())) == {"(False, [])"}
+
+
 def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data_dir, tmp_path):
     from pyspark.sql import functions as F
 
