@@ -26,7 +26,7 @@ from skyledger.llm.words import slices, split_words
 #: Longer words are never broadcast, which bounds the size of that table.
 LONGEST_COMMON = 40
 #: Characters of a chunk, about; a longer text is a chunk of its own.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Stands between texts or words, in none of which the byte occurs, and four times between the ids of words.
 BETWEEN = b"\xff"
 
@@ -77,10 +77,12 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, s
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.Array, list[str], bytes]]:
         """Key, document ids, texts and joined texts of each chunk. The key depends on the texts alone."""
         for batch in batches:
-            texts = batch[1].to_pylist()
-            for start, end in slices(texts, CHUNK):
-                joined = BETWEEN.join(text.encode() for text in texts[start:end])
-                yield blake2b(joined, digest_size=16).digest(), batch[0][start:end], texts[start:end], joined
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = part[1].to_pylist()
+                for start, end in slices(texts, CHUNK):
+                    joined = BETWEEN.join(text.encode() for text in texts[start:end])
+                    yield blake2b(joined, digest_size=16).digest(), part[0][start:end], texts[start:end], joined
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, _, texts, _ in chunks(batches):
@@ -91,7 +93,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, s
             ], names=["chunk", "group", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = lru_cache(500_000)(word_ids(ranks_path, pattern))
+        ids = lru_cache(100_000)(word_ids(ranks_path, pattern))
         for batch in batches:
             found = [(4 * BETWEEN).join(ids(word.decode()) for word in words.split(BETWEEN)) for words in batch[2].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary())], names=["asked", "group", "ids"])

@@ -68,7 +68,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     holds ``license_id`` and ``digest``.
     """
     whole = docs.select("doc_id", F.lit(True).alias("whole"), F.col("text").alias("unit"))
-    # No digest is needed for lines that are too long or too short to be one of the known texts on a line.
     lines = docs.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("unit"))
     units = whole.unionAll(lines).filter(F.length("unit") > 0)
     hits = units.select("doc_id", "whole", digest(F.col("unit")).alias("digest")).join(known, "digest")
