@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, sha256
 from zlib import crc32
 
 import numpy as np
@@ -151,13 +151,14 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def decimal_ids(column: str):
-    """Ids as decimal numbers joined by single blanks, the form in which digests of ids are compared."""
+def decimal_digest(column: str):
+    """SHA-256 of ids written as decimal numbers and joined by single blanks, without keeping that long form."""
 
     @F.arrow_udf("string")
-    def written(ids: pa.Array) -> pa.Array:
+    def digest(ids: pa.Array) -> pa.Array:
         return pa.array([
-            None if x.as_py() is None else " ".join(map(str, np.frombuffer(x.as_buffer(), "<u4").tolist())) for x in ids
+            None if x.as_py() is None else sha256(" ".join(map(str, np.frombuffer(x.as_buffer(), "<u4").tolist())).encode()).hexdigest()
+            for x in ids
         ], pa.string())
 
-    return written(column)
+    return digest(column)

@@ -68,7 +68,7 @@ def byte_bpe_round_trip(spark: SparkSession, location: str, tokenizers: str | No
     decoded = byte_bpe.decode_documents(encoded, ranks)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.decimal_ids("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        byte_bpe.decimal_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
