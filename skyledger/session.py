@@ -13,11 +13,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows go to Python in batches bounded by bytes, not only by number, since single texts can be long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Applies the runtime SQL settings every job expects (UTC, adaptive execution)."""
+    """Applies the runtime SQL settings every job expects (UTC, adaptive execution, small Arrow batches)."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
