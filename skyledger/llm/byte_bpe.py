@@ -132,9 +132,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, s
 
 
 def word_ids(ranks_path: str, pattern: str) -> Callable[[str], bytes]:
-    """A function that encodes one word."""
-    encoder = encoding(ranks_path, pattern)
-    return lambda word: encoder.encode_to_numpy(word).astype("<u4", copy=False).tobytes()
+    """A function that encodes one word; the rank file is read when the first word comes."""
+    return lambda word: encoding(ranks_path, pattern).encode_to_numpy(word).astype("<u4", copy=False).tobytes()
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
