@@ -166,18 +166,14 @@ DEFAULT_DISTANCE_KM = 500
 
 def rasm_by_route(facts: DataFrame, distance_km: int = DEFAULT_DISTANCE_KM) -> DataFrame:
     """Active revenue per seat-kilometre: revenue over (distance x distinct seats sold), 4 places."""
-    act = FX.active(facts)
-    orders = act.groupBy(*ROUTE, "booking_id").agg(F.sum("price").alias("revenue")).groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).cast("long").alias("bookings"),
-        C.money_sum("revenue").alias("total_revenue"),
-    )
-    seats = act.select(*ROUTE, "seat_id").distinct().groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).cast("long").alias("total_seats")
+    routes = FX.active(facts).groupBy(*ROUTE).agg(
+        F.countDistinct("booking_id").cast("long").alias("bookings"),
+        C.money_sum("price").alias("total_revenue"),
+        F.countDistinct("seat_id").cast("long").alias("total_seats"),
     )
-    j = orders.join(seats, ROUTE)
     denom = (F.lit(distance_km) * F.col("total_seats")).cast("decimal(20,0)")
     rasm = F.round(F.try_divide(F.col("total_revenue").cast("decimal(20,2)"), denom), 4).cast("decimal(20,4)")
-    return j.select(
+    return routes.select(
         C.route_code("origin", "destination").alias("route_code"),
         "origin",
         "destination",
@@ -194,12 +190,13 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
 
     The cohort is the month of a customer's earliest active booking; every
     month in which the customer has any fact (cancelled or not) is counted.
-    Per-customer aggregates are joined instead of self-joining the facts.
+    The window runs over one row per customer and calendar month.
     """
     dated = FX.in_calendar(facts).withColumn("booking_month", F.trunc("booking_date", "month"))
-    cohorts = FX.active(dated).groupBy("customer_id").agg(F.min("booking_month").alias("cohort_month"))
-    months = dated.select("customer_id", "booking_month").distinct()
-    g = months.join(cohorts, "customer_id").groupBy("cohort_month", "booking_month").agg(
+    months = dated.groupBy("customer_id", "booking_month").agg(F.max("is_active").alias("bought"))
+    first = F.min(F.when(F.col("bought"), F.col("booking_month"))).over(Window.partitionBy("customer_id"))
+    cohorts = months.withColumn("cohort_month", first).filter(F.col("cohort_month").isNotNull())
+    g = cohorts.groupBy("cohort_month", "booking_month").agg(
         F.count(F.lit(1)).cast("long").alias("active_customers")
     )
     elapsed = (
@@ -296,16 +293,13 @@ def load_factor_fixed_capacity(flights: DataFrame, facts: DataFrame, capacity: i
     all_flights = flights.select("flight_id", "flight_number").filter(F.col("flight_id") != -1).unionByName(
         placeholder
     )
-    per_flight = facts.groupBy("flight_id").agg(
-        F.count(F.lit(1)).alias("n_facts"),
-        F.sum(F.col("is_cancelled").cast("long")).alias("n_cancelled"),
-    )
-    seats = FX.active(facts).select("flight_id", "seat_id").distinct()
-    kept = all_flights.join(per_flight, "flight_id", "left").filter(
-        F.col("n_facts").isNull() | (F.col("n_facts") > F.col("n_cancelled"))
+    seats = facts.groupBy("flight_id", "seat_id").agg(
+        F.max("is_active").alias("is_sold"), F.min("is_cancelled").alias("all_cancelled")
     )
-    pairs = kept.join(seats, "flight_id", "left")
-    g = pairs.groupBy("flight_number").agg(F.countDistinct("seat_id").alias("sold"))
+    g = all_flights.join(seats, "flight_id", "left").groupBy("flight_number").agg(
+        F.countDistinct(F.when(F.col("is_sold"), F.col("seat_id"))).alias("sold"),
+        F.min(F.coalesce("all_cancelled", F.lit(False))).alias("all_cancelled"),
+    ).filter(~F.col("all_cancelled"))
     pct = (F.col("sold").cast("decimal(20,2)") * 100 / F.lit(capacity)).cast("decimal(20,2)")
     return g.select("flight_number", pct.alias("load_factor_pct"))
 

@@ -315,24 +315,24 @@ def dashboard_summary(customers: DataFrame, facts: DataFrame, inventory: DataFra
 
     Three one-row aggregates are combined; a one-row side is the only cross join used.
     """
-    act = FX.active(facts)
-    money = act.groupBy("booking_id").agg(
-        F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("seats")
+    sales = facts.groupBy("booking_id").agg(
+        F.sum(F.when(F.col("is_active"), F.col("price"))).alias("revenue"),
+        F.count_if("is_active").alias("seats"),
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if("is_cancelled").alias("cancelled"),
     ).agg(
         F.coalesce(C.money_sum("revenue"), C.zero_money()).alias("total_revenue"),
-        F.count(F.lit(1)).cast("long").alias("total_bookings"),
+        F.count_if(F.col("seats") > 0).cast("long").alias("total_bookings"),
         F.sum("seats").cast("long").alias("active_seats"),
+        F.sum("facts").alias("all_facts"),
+        F.sum("cancelled").alias("cancelled_facts"),
     )
     people = customers.agg((F.count(F.lit(1)) + 1).cast("long").alias("total_customers"))
     inv = inventory.agg(
         F.count(F.lit(1)).alias("inv_total"),
         F.sum(F.col("is_booked").cast("long")).alias("inv_booked"),
     )
-    cancels = facts.agg(
-        F.count(F.lit(1)).alias("all_facts"),
-        F.sum(F.col("is_cancelled").cast("long")).alias("cancelled_facts"),
-    )
-    one = money.crossJoin(people).crossJoin(inv).crossJoin(cancels)
+    one = sales.crossJoin(people).crossJoin(inv)
     return one.select(
         "total_revenue",
         "total_bookings",

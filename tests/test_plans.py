@@ -29,3 +29,10 @@ def test_inventory_filter_reaches_the_flight_scan(spark, data_dir):
 def test_reports_read_only_the_columns_they_use(spark, data_dir):
     plan = _plan(jobs.revenue_by_class(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<booking_id:bigint,seat_id:bigint,price:decimal(10,2)>" in plan
+
+
+@pytest.mark.parametrize("name", ["dashboard_summary", "rasm_by_route", "cohort_retention", "load_factor_fixed_capacity"])
+def test_report_joins_the_facts_once(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [booking_item_id") == 1
