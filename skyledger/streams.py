@@ -10,11 +10,14 @@ below the cluster's shared folder.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.jobs import open_sources
+from skyledger.operators import dimensions as DM
 from skyledger.operators import facts as FX
 from skyledger.sources import schemas
 from skyledger.sources import tables as TB
@@ -119,7 +122,7 @@ def availability_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[s
 
 
 def stream_refresh(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Warehouse booking facts kept current as bookings, items, cancellations and customers stream in.
+    """Warehouse facts and dimensions kept current as bookings, items, cancellations and customers stream in.
 
     An item that arrives before its booking or customer loads once both are
     there, and a cancellation flags facts of any month.
@@ -132,7 +135,7 @@ def stream_refresh(spark: SparkSession, location: str, folder: str | None = None
 
 def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[str, str], store: TableStore,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Streams the three feeds, publishing current facts and a load record after every micro-batch."""
+    """Streams the three feeds, publishing current facts, dimensions and a load record after every micro-batch."""
 
     def derive(current, segs, batch, _before):
         now = src.with_tables(customers=current("customers"), bookings=current("bookings"),
@@ -141,12 +144,27 @@ def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[
         meta = spark.createDataFrame([("fact_bookings",)], "table_name string").select(
             "table_name", F.current_timestamp().alias("last_etl_timestamp"), F.lit("SUCCESS").alias("status")
         )
-        return {"fact_bookings": facts, "etl_metadata": meta}
+        return {"fact_bookings": facts, "etl_metadata": meta, **refreshed_dimensions(now, store, segs, batch)}
 
     snapshots = {"customers": src.customers, "bookings": src.bookings, "booking_items": src.booking_items}
     apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
 
 
+def refreshed_dimensions(now: TB.Sources, store: TableStore, segs, batch: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions that a micro-batch changes.
+
+    The first one loads all. Later ones upsert the customers they name; routes, flights and seats have no feed.
+    A deleted customer keeps the row that old facts refer to, and booking totals are left to a full refresh.
+    """
+    as_of = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+    if not any(s.table_name == "dim_customer" for s in segs):
+        return {"dim_route": DM.dim_route(now.flights), "dim_flight": DM.dim_flight(now.flights),
+                "dim_seat": DM.dim_seat(now.seats), "dim_customer": DM.dim_customer(now.customers, as_of)}
+    named = batch.filter(F.col("table_name") == "customers").select("customer_id").distinct()
+    changed = now.customers.join(named, "customer_id", "left_semi")
+    return {"dim_customer": DM.upsert_customers(store.read("dim_customer", segs), changed, as_of)}
+
+
 STREAM_FACT_COLUMNS = ["booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled"]
 
 

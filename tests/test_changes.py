@@ -103,6 +103,7 @@ def test_insert_ignore_equals_sequential_inserts(spark, data_dir):
 
 def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
     from skyledger import streams
+    from skyledger.operators import dimensions as DM
     from skyledger.operators import facts as FX
 
     location = str(data_dir / "odd")
@@ -125,6 +126,18 @@ def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
     assert len(got) == len(set(got))
     assert set(got) == expected
 
+    def people(df):
+        rows = df.filter("customer_id IS NOT NULL AND customer_id != -1")
+        return {tuple(r) for r in rows.select("customer_id", "full_name", "email", "phone").collect()}
+
+    stored, present = people(store.read("dim_customer")), people(current.customers)
+    assert present <= stored
+    assert not {r[0] for r in stored - present} & {r[0] for r in present}  # only deleted customers are left over
+    assert store.read("dim_customer").filter("customer_id = -1").count() == 1
+    for table, batch in {"dim_route": DM.dim_route(src.flights), "dim_flight": DM.dim_flight(src.flights),
+                         "dim_seat": DM.dim_seat(src.seats)}.items():
+        assert store.read(table).exceptAll(batch).isEmpty() and batch.exceptAll(store.read(table)).isEmpty()
+
 
 def test_streamed_availability_equals_batch(spark, data_dir, tmp_path):
     from skyledger import streams
