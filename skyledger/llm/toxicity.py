@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -24,8 +25,18 @@ from pyspark.sql import functions as F
 from skyledger.llm.labelled import without_copies
 from skyledger.llm.tables import stored
 
-#: Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
-LOOK_ALIKES = str.maketrans("авеіјкмнорѕтухԁһοαεικνρτυχ", "abeijkmhopstyxdhoaeikvptux")
+#: Letters that look like a Latin one in either case, after the Unicode confusables, and lower-case forms of capitals
+#: that do.
+LETTERS_LIKE = {
+    "a": "ɑΑαАаᎪ", "b": "ƄΒВЬᏏᏴꞴв", "c": "СсᏟᴄⲤⲥꮯ", "d": "ԁᎠᏧ", "e": "ΕЕеҽᎬꬲε", "f": "ϜքẝꞘꞙꬵ", "g": "ƍɡԌցᏀᏳᶃ",
+    "h": "ΗНһհᎻᏂⲎн", "i": "ıɩɪιіӏᎥꙇꭵ", "j": "ͿϳЈјᎫꞲ", "k": "ΚКᏦⲔкκ", "l": "ƖǀΙІӀᏞⲒⳐ", "m": "ΜϺМᎷⲘм", "n": "ΝոռⲚ",
+    "o": "ΟοσОоՕօᴏᴑⲞⲟꬽ", "p": "ΡρРрᏢⲢⲣ", "q": "ԛգզ", "r": "ƦгᎡᏒᴦⲅꭇꭈꮁ", "s": "ƽЅѕՏᏕᏚꜱꮪ", "t": "ΤТᎢⲦтτ",
+    "u": "ʋυՍսᴜꞟꭎꭒ", "v": "νѴѵᏙᴠꮩ", "w": "ɯѡԜԝաᎳᏔᴡꮃ", "x": "ΧХхⲬꞳχ", "y": "ɣʏΥγУуҮүᎩᎽᶌỿⲨꭚ", "z": "ΖᏃᴢꮓ",
+}
+#: The same for translation, with full-width and mathematical forms.
+LOOK_ALIKES = str.maketrans({char: letter for letter, chars in LETTERS_LIKE.items() for char in chars} | {
+    char: unicodedata.normalize("NFKC", char) for char in map(chr, (*range(0xFF21, 0xFF5B), *range(0x1D400, 0x1D6A4)))
+})
 #: Digits and signs written for letters.
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 INSIDE_WORD = re.compile(r"[013457@$](?=[013457@$]*[^\W\d_])")
@@ -38,10 +49,9 @@ MOST_ENTRIES = 5_000
 
 def fold(text: str) -> str:
     """Lower case, with look-alike letters and substitutes replaced."""
-    text = text.lower()
     if not text.isascii():
         text = text.translate(LOOK_ALIKES)
-    return INSIDE_WORD.sub(lambda m: m[0].translate(SUBSTITUTES), text)
+    return INSIDE_WORD.sub(lambda m: m[0].translate(SUBSTITUTES), text.lower())
 
 
 def candidates(words: Iterable[str]) -> Iterator[str]:
