@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon that is learnt from labelled documents.
 
 The lexicon holds words and word beginnings that are much more frequent in toxic documents, each weighted by its
-log odds. Texts are folded first: look-alike letters of other scripts and digits or signs inside words become the
+log odds. Texts are folded first: look-alike letters of other scripts and digits or signs in words become the
 letters they stand for. All entries are found in one pass by an Aho-Corasick automaton. A hit inside an exception
 phrase, a neighbourhood in which the entry is harmless, doesn't count. The sum of the weights is normalised by
 the length of the text and turned into a probability.
@@ -39,7 +39,7 @@ LOOK_ALIKES = str.maketrans({char: letter for letter, chars in LETTERS_LIKE.item
 })
 #: Digits and signs written for letters.
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
-INSIDE_WORD = re.compile(r"[013457@$](?=[013457@$]*[^\W\d_])")
+SUBSTITUTED = re.compile(r"[013457@$]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Shortest and longest word beginning that may become an entry.
 SHORTEST, LONGEST = 4, 8
@@ -47,11 +47,20 @@ SHORTEST, LONGEST = 4, 8
 MOST_ENTRIES = 5_000
 
 
+def letters_meant(run: re.Match[str]) -> str:
+    """The letters that a run of digits and signs stands for if it touches a letter, else the run itself."""
+    text, start, end = run.string, run.start(), run.end()
+    return run[0].translate(SUBSTITUTES) if text[end:end + 1].isalpha() or text[max(0, start - 1):start].isalpha() else run[0]
+
+
 def fold(text: str) -> str:
-    """Lower case, with look-alike letters and substitutes replaced."""
+    """Lower case, with look-alike letters and substitutes replaced.
+
+    A 1 is written for i and for l, so both letters become i.
+    """
     if not text.isascii():
         text = text.translate(LOOK_ALIKES)
-    return INSIDE_WORD.sub(lambda m: m[0].translate(SUBSTITUTES), text.lower())
+    return SUBSTITUTED.sub(letters_meant, text.lower()).replace("l", "i")
 
 
 def candidates(words: Iterable[str]) -> Iterator[str]:
@@ -73,6 +82,11 @@ class Lexicon:
     slope: float = 1.0
     intercept: float = -3.0
 
+    def __post_init__(self) -> None:
+        """Entries and phrases are compared with folded texts; of entries that become equal the heaviest counts."""
+        self.weights = {fold(entry): weight for entry, weight in sorted(self.weights.items(), key=lambda item: item[1])}
+        self.exceptions = {(fold(first), fold(second)) for first, second in self.exceptions}
+
     def automaton(self):
         import ahocorasick
 
