@@ -1,8 +1,9 @@
 """Finding licence texts and notices in documents by canonical digests.
 
 A text is brought into a canonical form in which copies of a licence are equal: lower case, without punctuation,
-copyright lines and differences of spelling. Its digest is then joined to those of known licences. Every document
-is looked up as a whole, and so is each of its lines, since notices mostly stand on a line of their own.
+copyright statements and differences of spelling. Its digest is then joined to those of known
+licences. Every document is looked up as a whole, and so is each of its lines, since notices mostly stand on a line of
+their own.
 """
 
 from __future__ import annotations
@@ -38,13 +39,34 @@ SPELLINGS = (
     ("judgement", "judgment"), ("merchantibility", "merchantability"), ("acknowledgement", "acknowledgment"),
     ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("https", "http"), ("per cent", "percent"),
 )
-COPYRIGHT_LINE = r"(?im)^[\W_]*(copyright\b|\(c\)|©)[^\n]*$"
+#: How the wording of licences begins, where nothing but a blank parts it from the holder's name.
+OPENING = r"\b(?:" + "|".join((
+    "permission (?:is|to)", "redistribution and use", "licensed under", "released under", "everyone is permitted", "all rights reserved", "you may",
+    "this (?:software|work|program|library|file|licen[sc]e)", "the (?:above|software|mit|isc|bsd|apache)", r"\S+ comes with absolutely no warranty",
+)).replace(" ", r"\s+") + r")\b"
+#: The word copyright with a sign, a year or a place for one.
+SIGN = r"(?:\bcopyright:?\s*(?:\(c\)|©|(?=[\[{<]?(?:\d{4}|yyyy|year)\b))|(?:\(c\)|©)\s*(?:copyright\b|(?=\d{4}\b)))\s*"
+#: A full stop that ends a sentence.
+STOP = r"(?<!\b(?:inc|ltd|corp|co|llc|jr|dr|st|al|\p{L}))\.(?=\s)"
+#: A holder's name up to licence wording, over several lines if need be but within a sentence and paragraph.
+NAME = rf"(?!{OPENING})(?:(?!{STOP})\S)++(?:(?:[ \t\r]++\n?|\n)[ \t\r]*+(?!{OPENING})(?:(?!{STOP})\S)++){{0,30}}+\.?(?=\s*{OPENING})"
+#: A copyright statement. In quotes it ends with them, else before licence wording, or with its sentence or line.
+#: Without a sign or year it must stand before licence wording or be a paragraph of one line.
+STATEMENT = (
+    rf"(?i)(?:(?<=[\"“])copyright\s*(?:\(c\)|©|\d{{4}})[^\"”]{{0,300}}(?=[\"”])"
+    rf"|{SIGN}(?:{NAME}|(?:(?!{OPENING}|{STOP})[^\n])*+\.?)"
+    rf"|\b(?-i:Copyright)\s+{NAME}"
+    r"|(?<=\A|\n[ \t\r]{0,9}\n)[ \t]*(?-i:Copyright)[ \t][^\n]{1,120}(?=\n\s*?\n))"
+    r"(?:\s*all\s+rights\s+reserved\b\.?)?"
+)
 
 
 def canonical(text: Column) -> Column:
     """Texts that are the same licence have equal canonical forms; texts without words have an empty one."""
-    kept = F.regexp_replace(text, COPYRIGHT_LINE, " ")
-    out = F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "))
+    low = F.lower(text)
+    signed = F.contains(low, F.lit("copyright")) | F.contains(low, F.lit("(c)")) | F.contains(low, F.lit("©"))
+    kept = F.when(signed, F.lower(F.regexp_replace(text, STATEMENT, " "))).otherwise(low)
+    out = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
     for variant, spelling in SPELLINGS:
         out = F.replace(out, F.lit(variant), F.lit(spelling))
     return out
