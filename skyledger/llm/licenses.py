@@ -1,17 +1,21 @@
 """Finding licence texts and notices in documents by canonical digests.
 
 A text is brought into a canonical form in which copies of a licence are equal: lower case, without punctuation,
-copyright statements and differences of spelling. Its digest is then joined to those of known
+copyright statements, names of parties and differences of spelling. Its digest is then joined to those of known
 licences. Every document is looked up as a whole, and so is each of its lines, since notices mostly stand on a line of
 their own.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known notices and short licences, by SPDX identifier; add others through ``known``.
+#: Known notices and short licences, by SPDX identifier; full texts are in ``license_texts.jsonl``.
 LICENSES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -59,26 +63,51 @@ STATEMENT = (
     r"|(?<=\A|\n[ \t\r]{0,9}\n)[ \t]*(?-i:Copyright)[ \t][^\n]{1,120}(?=\n\s*?\n))"
     r"(?:\s*all\s+rights\s+reserved\b\.?)?"
 )
+#: The parties that a licence names in its conditions and disclaimer, in canonical form; they differ between copies.
+PARTIES = (
+    r"(?<=neither the names? of ).{1,200}?(?= nor the names? of )|(?<=provided by ).{1,100}?(?= as is )"
+    r"|(?<= as is and ).{1,100}? disclaims?(?= all warranties )|(?<=in no event shall ).{1,100}?(?= be liable )"
+)
+
+
+def once(value: Column, rule: Callable[[Column], Column]) -> Column:
+    """``rule(value)``, with the value computed once however often the rule names it."""
+    return F.transform(F.array(value), rule)[0]
 
 
 def canonical(text: Column) -> Column:
     """Texts that are the same licence have equal canonical forms; texts without words have an empty one."""
-    low = F.lower(text)
-    signed = F.contains(low, F.lit("copyright")) | F.contains(low, F.lit("(c)")) | F.contains(low, F.lit("©"))
-    kept = F.when(signed, F.lower(F.regexp_replace(text, STATEMENT, " "))).otherwise(low)
+    signed = lambda low: F.contains(low, F.lit("copyright")) | F.contains(low, F.lit("(c)")) | F.contains(low, F.lit("©"))
+    kept = once(F.lower(text), lambda low: F.when(signed(low), F.lower(F.regexp_replace(text, STATEMENT, " "))).otherwise(low))
     out = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
     for variant, spelling in SPELLINGS:
         out = F.replace(out, F.lit(variant), F.lit(spelling))
-    return out
+    return once(out, lambda words: F.when(
+        F.contains(words, F.lit("in no event shall ")), F.regexp_replace(words, PARTIES, "the holder")
+    ).otherwise(words))
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
-def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = LICENSES) -> DataFrame:
-    """The lookup table ``license_id, digest`` of (identifier, text) pairs."""
-    table = spark.createDataFrame(list(known), "license_id string, text string")
+def known_texts() -> list[tuple[str, str]]:
+    """(Identifier, text) pairs of all notices and full licences that ship with the library.
+
+    A licence is listed with and without its titles, and with and without what follows its terms.
+    """
+    pairs = list(LICENSES)
+    lines = (resources.files("skyledger.llm") / "license_texts.jsonl").read_text(encoding="utf-8").strip().split("\n")
+    for entry in map(json.loads, lines):
+        terms, end, _ = entry["text"].partition("END OF TERMS AND CONDITIONS")
+        for text in sorted({entry["text"], terms, terms + end}):
+            pairs += ((entry["license_id"], f"{title}\n\n{text}") for title in ("", *entry["titles"]))
+    return pairs
+
+
+def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """The lookup table ``license_id, digest`` of (identifier, text) pairs, by default ``known_texts()``."""
+    table = spark.createDataFrame(list(known_texts() if known is None else known), "license_id string, text string")
     return table.select("license_id", digest(F.col("text")).alias("digest")).distinct()
 
 

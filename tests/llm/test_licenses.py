@@ -43,3 +43,10 @@ def test_one_licence_in_any_wrapping(spark):
     texts = [*wrapped, " ".join(paragraphs), textwrap.fill(MIT, 40), MIT.replace("(c) 2021 Ada Madeup", "2019-2021 Madeup Works, Inc. All rights reserved.")]
     assert found(spark, texts, [("MIT", MIT)]) == ["MIT"] * len(texts)
     assert found(spark, [" ".join(untitled.split()), untitled], [("MIT", untitled)]) == ["MIT"] * 2
+
+
+def test_full_texts_are_known(spark):
+    full = {name: text for name, text in licenses.known_texts() if len(text) > 700}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "ISC", "MIT", "MPL-2.0"} <= full.keys()
+    other = MIT.replace("Permission is hereby granted", "Permission is hereby denied")
+    assert found(spark, [MIT, MIT.partition("\n")[2], other, *full.values()]) == ["MIT", "MIT", None, *full]
