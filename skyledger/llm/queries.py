@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    byte_bpe, labelled, licenses, near_duplicates, packing, quality, sharding, token_files, toxicity, vector_duplicates, vector_search, words,
+    byte_bpe, divergence, exact_search, labelled, licenses, near_duplicates, packing, quality, sharding, subvector_clusters, token_files,
+    toxicity, vector_duplicates, vector_search, words,
 )
 from skyledger.llm.tables import stored
 from skyledger.session import run_folder
@@ -115,3 +116,19 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     )
     placed = sharding.shard_documents(stored(rows, "sizes"), shards=24)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def exact_nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 embeddings with the largest integer inner product for every twentieth vector, without exception."""
+    table = read(spark, location, "embeddings")
+    return exact_search.exact_top_k(table, table.filter("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def source_divergence(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.source_divergence(read(spark, location, "documents"), min_docs=10, top_terms=10)
+
+
+def embedding_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """All embeddings of 64 components in eight clusters, with their inertia and a digest of each centroid."""
+    return subvector_clusters.subvector_clusters(read(spark, location, "embeddings"), k=8, rounds=10, dimensions=64, scale=1_024)
