@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from skyledger.llm.tables import stored
 
 #: Shares are counted in parts of this, and every term gets so many occurrences on top of its own.
 WHOLE, ADDED = 1_000_000_000, 2
-#: Term ids of one array.
-SEGMENT = 65_536
+#: Term ids of one array, and sources on either side of a comparison.
+SEGMENT, TILE = 65_536, 16
 #: Bytes of a text split at once, and distinct terms counted before they are handed on.
 PIECE, HELD = 4_000_000, 300_000
 
@@ -74,7 +75,7 @@ def counted(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[
 
 def shares(counts: np.ndarray, total: int) -> np.ndarray:
     """``1 + floor(WHOLE * (count + ADDED) / total)`` by long division, so that nothing outgrows 64 bits."""
-    rest, share = counts + ADDED, np.zeros_like(counts)
+    rest, share, total = counts + ADDED, np.zeros_like(counts), max(1, total)  # without common terms it is 0
     for _ in range(3):
         rest = rest * 1_000
         share = share * 1_000 + rest // total
@@ -88,29 +89,41 @@ def share(count: Column, total: Column) -> Column:
     return 1 + F.call_function("div", product, total.cast("decimal(19,0)"))
 
 
-def difference(p: Column | np.ndarray, q: Column | np.ndarray) -> Column | np.ndarray:
-    """``(p - q)² / (p + q)``, not yet rounded for columns."""
+def difference(p: np.ndarray | int, q: np.ndarray | int) -> np.ndarray | int:
+    """``(p - q)² / (p + q)``, rounded down."""
     return (p - q) * (p - q) // (p + q)
 
 
-def merge(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], totals: tuple[int, int], kept: int) -> int:
-    """The difference of two sources over ``kept`` terms, of which either lists those it has with their counts."""
-    if len(left[0]) > len(right[0]):
-        left, right, totals = right, left, totals[::-1]
-    (ids, counts), (others, other_counts) = left, right
-    at = np.searchsorted(others, ids)
-    both = np.zeros(len(ids), bool)
-    inside = at < len(others)
-    both[inside] = others[at[inside]] == ids[inside]
-    alone = np.ones(len(others), bool)
+@dataclass(frozen=True)
+class Side:
+    """The terms of a source, by ascending id, with their shares, and the share of terms it lacks."""
+
+    ids: np.ndarray
+    shares: np.ndarray
+    none: int
+
+    @classmethod
+    def of(cls, counts: pa.ListArray, total: int) -> Side:
+        """From one row of term ids and counts; a source may have none."""
+        pairs = counts.flatten()
+        return cls(pairs.field("id").to_numpy(), shares(pairs.field("n").to_numpy(), total), int(shares(np.zeros(1, np.int64), total)[0]))
+
+
+def merge(a: Side, b: Side, kept: int) -> int:
+    """The difference of two sources over ``kept`` terms, those that neither lists among them."""
+    if len(a.ids) > len(b.ids):
+        a, b = b, a
+    at = np.searchsorted(b.ids, a.ids)
+    inside = at < len(b.ids)
+    both = np.zeros(len(a.ids), bool)
+    both[inside] = b.ids[at[inside]] == a.ids[inside]
+    alone = np.ones(len(b.ids), bool)
     alone[at[both]] = False
-    none = [shares(np.zeros(1, np.int64), total) for total in totals]
-    p, q = shares(counts, totals[0]), shares(other_counts, totals[1])
-    absent = kept - len(ids) - int(alone.sum())
+    absent = kept - len(a.ids) - int(alone.sum())
     return int(
-        difference(p[both], q[at[both]]).sum() + difference(p[~both], none[1]).sum() + difference(none[0], q[alone]).sum()
-        + absent * difference(none[0], none[1])[0]
-    )
+        difference(a.shares[both], b.shares[at[both]]).sum() + difference(a.shares[~both], b.none).sum()
+        + difference(b.shares[alone], a.none).sum()
+    ) + absent * difference(a.none, b.none)
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> DataFrame:
@@ -127,10 +140,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     read = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     groups = stored(read.select("lang", "source").distinct(), "sources")
     counts = read.mapInArrow(count_terms, COUNTED).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    counts = stored(counts, "counts")
-    common = counts.groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
-    common = stored(common.select("lang", "term", "all", F.monotonically_increasing_id().alias("id")), "terms")
-    found = stored(counts.drop("docs").join(common, ["lang", "term"]), "common")
+    # One row per term, with its count in each source; that many sources a language can have.
+    common = counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("all"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("held"),
+    ).filter(F.col("docs") >= min_docs)
+    common = stored(common.select("lang", "term", "all", "held", F.monotonically_increasing_id().alias("id")), "terms")
+    found = common.select("lang", "term", "all", "id", F.inline("held"))
 
     # Smoothed numbers of occurrences: of each language, with its number of terms, and of each source.
     langs = common.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("all").alias("lang_total"))
@@ -155,43 +170,42 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
 def pair_differences(groups: DataFrame, found: DataFrame) -> DataFrame:
     """``lang, source, item, value`` for every two sources of a language, both ways.
 
-    ``groups`` has the totals of each source, ``found`` its terms. Long arrays are split by term id, so a task holds a
-    bounded part of two sources however many terms they have; the parts of a pair add up.
+    ``groups`` has the totals of each source, ``found`` its terms. Sources meet in tiles of ``TILE`` by ``TILE``, so that
+    an array is copied once per tile and not once per partner. Long arrays are split by term id, and the values of
+    their parts add up; so a task holds a bounded part of a bounded number of sources.
     """
-    segments = groups.groupBy("lang").agg(F.ceil(F.greatest(F.max("kept"), F.lit(1)) / SEGMENT).cast("int").alias("segments"))
-    cut = F.pmod(F.xxhash64("id"), F.col("segments")).cast("int").alias("segment")
-    dealt = found.join(segments, "lang").select("lang", "source", cut, "id", "n")
-    arrays = stored(dealt.groupBy("lang", "source", "segment").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("counts")), "arrays")
-    kept = found.select("lang", "id").distinct().join(segments, "lang").groupBy("lang", cut).agg(F.count("*").alias("kept"))
-    every = groups.join(segments, "lang").select(
-        "lang", "source", "total", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)).alias("segment"))
-    sides = every.join(arrays, ["lang", "source", "segment"], "left")
-
-    pair = ["lang", "segment", "a", "b"]
-    names = groups.select("lang", "source")
-    pairs = names.withColumnRenamed("source", "a").join(names.withColumnRenamed("source", "b"), "lang").filter("a < b")
-    side = lambda name: sides.join(pairs, (sides["lang"] == pairs["lang"]) & (sides["source"] == pairs[name])).select(
-        sides["lang"], "segment", "a", "b", F.col("total").alias(f"total_{name}"), F.col("counts").alias(f"counts_{name}"))
-    met = side("a").join(side("b"), pair).join(kept, ["lang", "segment"], "left").na.fill(0, ["kept"])
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = []
-            for i in range(batch.num_rows):
-                left, right = (listed(batch[f"counts_{name}"].slice(i, 1)) for name in "ab")
-                totals = batch["total_a"][i].as_py(), batch["total_b"][i].as_py()
-                kept_here = batch["kept"][i].as_py()
-                values.append(merge(left, right, totals, kept_here) if kept_here else 0)
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["a"], batch["b"], pa.array(values, pa.int64())], ["lang", "a", "b", "value"])
-
-    parts = met.select("lang", "a", "b", "kept", "total_a", "total_b", "counts_a", "counts_b").mapInArrow(
-        price, "lang string, a string, b string, value long")
-    summed = stored(parts.groupBy("lang", "a", "b").agg(F.sum("value").alias("value")), "pairs")
-    one_way = summed.select("lang", F.col("a").alias("source"), F.col("b").alias("item"), "value")
-    return one_way.unionAll(summed.select("lang", F.col("b").alias("source"), F.col("a").alias("item"), "value"))
-
-
-def listed(counts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Term ids and counts of one row; none for a source without terms."""
-    pairs = counts.flatten()
-    return pairs.field("id").to_numpy(), pairs.field("n").to_numpy()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    segments = F.ceil(F.greatest("kept", F.lit(1)) / SEGMENT).cast("int")
+    sources = stored(groups.select("lang", "source", "total", segments.alias("segments"), F.floor(place / TILE).cast("int").alias("tile")), "totals")
+    sizes = sources.groupBy("lang").agg(F.max("segments").alias("segments"), F.max("tile").alias("last"))
+    segment = F.pmod(F.xxhash64("id"), F.col("segments")).cast("int").alias("segment")
+    dealt = found.join(sizes, "lang").select("lang", "source", segment, "id", "n")
+    arrays = dealt.groupBy("lang", "source", "segment").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("counts"))
+    kept = found.select("lang", "id").distinct().join(sizes, "lang").groupBy("lang", segment).agg(F.count("*").alias("kept"))
+    every = sources.join(sizes.select("lang", "last"), "lang").withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)))
+    sides = every.join(arrays, ["lang", "source", "segment"], "left").join(kept, ["lang", "segment"], "left").na.fill(0, ["kept"])
+    met = sides.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))).select(
+        "lang", "segment", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
+        "tile", "source", "total", "kept", "counts",
+    )
+
+    def price(table: pa.Table) -> pa.Table:
+        first, second, kept_here = (table[c][0].as_py() for c in ("first", "second", "kept"))
+        rows = zip(*(table[c].to_pylist() for c in ("source", "tile", "total")), strict=True)
+        counts = table["counts"].combine_chunks()
+        held = [(source, tile, Side.of(counts.slice(i, 1), total)) for i, (source, tile, total) in enumerate(rows)]
+        out = [
+            (a, b, merge(left, right, kept_here))
+            for a, in_tile, left in held if in_tile == first
+            for b, other_tile, right in held if other_tile == second and (first != second or a < b)
+        ]
+        names, others, values = zip(*out, strict=True) if out else ((), (), ())
+        return pa.table({
+            "lang": pa.array([table["lang"][0].as_py()] * len(out), pa.string()), "a": pa.array(names, pa.string()),
+            "b": pa.array(others, pa.string()), "value": pa.array(values, pa.int64()),
+        })
+
+    parts = met.groupBy("lang", "segment", "first", "second").applyInArrow(price, "lang string, a string, b string, value long")
+    summed = parts.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    ways = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item")))
+    return summed.select("lang", "value", F.inline(ways)).select("lang", "source", "item", "value")

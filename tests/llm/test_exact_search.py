@@ -130,6 +130,7 @@ def expected(rows: list[tuple]) -> set[tuple]:
 @pytest.mark.parametrize("segment", [65_536, 3])
 def test_source_divergence_equals_brute_force(spark, monkeypatch, segment):
     monkeypatch.setattr(divergence, "SEGMENT", segment)
+    monkeypatch.setattr(divergence, "TILE", 2)
     monkeypatch.setattr(divergence, "PIECE", 100)
     monkeypatch.setattr(divergence, "HELD", 20)
     rows = texts()
