@@ -17,39 +17,33 @@ EVENT_SCHEMA = "request_id long, seats_free boolean, taken array<long>"
 
 
 def walk_flights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walks time-ordered events of each flight, tracking the availability of the seats they name.
+    """Walks time-ordered events of each flight, tracking which of the seats they name are free.
 
-    Event kinds: 0 sets a seat's initial availability, 1 frees seats (an
-    effective cancel), 2 is a booking request naming ``need`` seat numbers
-    that match the seats ``seat_ids``. A request succeeds when at least
-    ``need`` of those seats are free at its moment; when it is otherwise
-    valid (``can_take``) it takes every free one. Emits, per request,
+    Event kinds: 0 lists a seat that is free at first, 1 frees seats (an effective cancel), 2 is a booking request
+    for the seats ``seat_ids`` with the numbers ``seat_names``. A request succeeds when exactly one seat of each
+    number is free at its moment; when it is otherwise valid (``can_take``) it takes these. Emits, per request,
     whether it succeeded and the seats it took.
     """
     flight = None
-    free: dict[int, bool] = {}
+    free: set[int] = set()
     for pdf in batches:
         out_ids, out_ok, out_taken = [], [], []
-        for fid, kind, rid, seat_ids, available, can_take, need in zip(
+        for fid, kind, rid, seat_ids, names, can_take in zip(
             pdf["flight_id"].to_numpy(), pdf["kind"].to_numpy(), pdf["request_id"].to_numpy(),
-            pdf["seat_ids"], pdf["available"].to_numpy(), pdf["can_take"].to_numpy(), pdf["need"].to_numpy(),
+            pdf["seat_ids"], pdf["seat_names"], pdf["can_take"].to_numpy(), strict=True,
         ):
             if fid != flight:
-                flight, free = fid, {}
-            if kind == 0:
-                free[int(seat_ids[0])] = bool(available)
-            elif kind == 1:
-                for s in seat_ids:
-                    free[int(s)] = True
-            else:
-                open_seats = [int(s) for s in seat_ids if free.get(int(s), False)]
-                ok = len(open_seats) >= need
-                taken = open_seats if ok and can_take else []
-                for s in taken:
-                    free[s] = False
-                out_ids.append(int(rid))
-                out_ok.append(ok)
-                out_taken.append(taken)
+                flight, free = fid, set()
+            if kind < 2:
+                free.update(map(int, seat_ids))
+                continue
+            found = [(name, int(seat)) for seat, name in zip(seat_ids, names, strict=True) if int(seat) in free]
+            ok = len(found) == len(set(names)) == len({name for name, _ in found})
+            taken = [seat for _, seat in found] if ok and can_take else []
+            free.difference_update(taken)
+            out_ids.append(int(rid))
+            out_ok.append(ok)
+            out_taken.append(taken)
         yield pd.DataFrame({
             "request_id": pd.Series(out_ids, dtype="int64"),
             "seats_free": pd.Series(out_ok, dtype="bool"),

@@ -10,17 +10,18 @@ aggregation, and their effect on seats becomes a stream of "seat freed"
 events.
 
 The only order-dependent question is whether all seats of a booking
-request are free at its moment. Where every request names one seat and no
-cancel frees any, the first valid request for a seat takes it, which one
-aggregation decides however popular a flight or a seat is.
-
-Requests for several seats tie the seats of a flight together. Flights are
-independent, so these requests and seat-freed events are hash-partitioned
-by flight and sorted by time within each partition, and ``mapInPandas``
-walks each flight's events in order, keeping only the availability of the
-seats that flight's events mention. All events of one flight pass through
-one task, in Arrow batches: its memory is bounded by the flight's seats, but
-its time grows with the requests for that flight.
+request are free at its moment. Cancels free seats at known moments, which
+cut the time of each seat into stretches, and in a stretch the seat is given
+away at most once. So every request claims one stretch of each of its seats,
+and ``first_come`` serves the claims in rounds: no task holds a flight, however
+many requests crowd onto it.
+
+A seat number should name one seat of a flight. Where two seats share a
+number, a request that names it fails unless exactly one of them is free, which
+depends on all that happened to both. Only the flights with such a number are
+walked event by event, each in one task. Where every request names one seat
+and no cancel frees any, the first requests for a number take its free seats
+one after the other, which needs no rounds at all.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skyledger.functions import columns as C
+from skyledger.operators.first_come import first_come
 from skyledger.operators.seat_walk import EVENT_SCHEMA, walk_flights
 from skyledger.sources.tables import Sources
 
@@ -41,13 +44,16 @@ INVALID_CUSTOMER = "INVALID_CUSTOMER"
 CANCELLED = "CANCELLED"
 NO_OP = "NO_OP"
 
+
 @dataclass(frozen=True)
 class Settlement:
-    """Outcome per request and the tables after applying the requests."""
+    """Outcome per request, what the requests changed, and the tables after applying them."""
 
     outcomes: DataFrame
     new_bookings: DataFrame
     new_items: DataFrame
+    cancelled: DataFrame
+    seat_changes: DataFrame
     bookings: DataFrame
     seats: DataFrame
 
@@ -94,8 +100,9 @@ def _static_checks(book: DataFrame, seats: DataFrame, customers: DataFrame) -> D
     """Per BOOK request: the seat ids it names and the rules that do not depend on order.
 
     ``seats_exist`` is true when the list is non-empty, has no NULL or
-    repeated entry, and every entry is a seat number of the flight. The
-    request's entries are exploded and equi-joined to the flight's seats, so
+    repeated entry, and every entry is a seat number of the flight.
+    ``seat_ids`` and ``seat_names`` are the seats with these numbers, more
+    than there are entries where seats share a number. The request's entries are exploded and equi-joined to the flight's seats, so
     no request ever scans a seat table.
     """
     entries = book.select(
@@ -103,17 +110,17 @@ def _static_checks(book: DataFrame, seats: DataFrame, customers: DataFrame) -> D
     ).filter(F.col("flight_id").isNotNull())
     seat_ids = seats.select("seat_id", "flight_id", "seat_number")
     matched = entries.join(seat_ids, ["flight_id", "seat_number"]).groupBy("request_id").agg(
-        F.array_sort(F.collect_set("seat_id")).alias("seat_ids")
-    )
+        F.array_sort(F.collect_set(F.struct("seat_id", "seat_number"))).alias("named")
+    ).select("request_id", F.col("named.seat_id").alias("seat_ids"), F.col("named.seat_number").alias("seat_names"))
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
     j = book.join(matched, "request_id", "left").join(known, "customer_id", "left")
     n = F.size(F.coalesce(F.col("seat_numbers"), F.array()))
     ids = F.coalesce(F.col("seat_ids"), F.array().cast("array<bigint>"))
-    exists = F.col("seat_numbers").isNotNull() & (n > 0) & (F.size(ids) >= n)
+    exists = (n > 0) & F.coalesce(F.size(F.array_distinct("seat_names")) == n, F.lit(False))
     return j.select(
         "request_id", "requested_at", "customer_id", "flight_id", "seat_numbers", "total_price",
         ids.alias("seat_ids"),
-        n.alias("need"),
+        "seat_names",
         (F.col("customer_id").isNull() | F.col("flight_id").isNull()).alias("bad_request"),
         exists.alias("seats_exist"),
         F.col("total_price").isNull().alias("no_price"),
@@ -121,67 +128,84 @@ def _static_checks(book: DataFrame, seats: DataFrame, customers: DataFrame) -> D
     )
 
 
-def _can_ever_succeed(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
-    """Drops requests that fail whatever their order: fewer of their seats are ever free than they need.
-
-    A seat can be free at some moment only if it starts free or a cancel frees
-    it. Requests naming seats that are taken for good are decided
-    SEAT_UNAVAILABLE here, so the ordered walk only sees requests that can
-    still succeed; on a popular flight that is most requests for taken seats.
-    """
-    ever = seats.filter(F.col("is_available")).select("seat_id")
-    if freed is not None:
-        ever = ever.unionByName(freed.select(F.explode("seat_ids").alias("seat_id")))
-    ever = ever.distinct().withColumn("_ever", F.lit(1))
-    counts = (
-        contested.select("request_id", F.explode("seat_ids").alias("seat_id"))
-        .join(ever, "seat_id", "left")
-        .groupBy("request_id")
-        .agg(F.count("_ever").alias("_n_ever"))
-    )
-    return contested.join(counts, "request_id", "left").filter(
-        F.coalesce(F.col("_n_ever"), F.lit(0)) >= F.col("need")
-    ).drop("_n_ever")
-
-
 def first_takers(contested: DataFrame, seats: DataFrame) -> DataFrame:
-    """Which one-seat requests find their seat free when nothing frees seats: request_id, seats_free, taken.
+    """Which one-seat requests find a seat free when nothing frees seats: request_id, seats_free, taken.
 
-    The first request that can take a seat does so; those before it and itself
-    find the seat free, later ones do not. Requests for the same seat number of
-    a flight match the same seats, so they share ``seat_ids``.
+    Requests for the same seat number of a flight match the same seats, so they share ``seat_ids``. Each that can
+    take a seat gets the next free one, until none is left.
     """
     free = (
         contested.select("seat_ids").distinct()
         .withColumn("seat_id", F.explode("seat_ids"))
         .join(seats.filter(F.col("is_available")).select("seat_id"), "seat_id")
         .groupBy("seat_ids")
-        .agg(F.collect_list("seat_id").alias("free"))
+        .agg(F.array_sort(F.collect_list("seat_id")).alias("free"))
     )
-    first = contested.groupBy("seat_ids").agg(F.min(F.when(F.col("can_take"), _ordered())).alias("first"))
-    j = contested.join(free.join(first, "seat_ids"), "seat_ids", "left")
-    seats_free = F.col("free").isNotNull() & (F.col("first").isNull() | (_ordered() <= F.col("first")))
-    taken = F.when(seats_free & (F.col("first.request_id") == F.col("request_id")), F.col("free"))
-    return j.select(
-        "request_id", seats_free.alias("seats_free"), F.coalesce(taken, F.array().cast("array<bigint>")).alias("taken")
+    # A constant limit on the rank drops later requests before they are shuffled; it is 1 unless seats share a number.
+    most = free.agg(F.max(F.size("free"))).first()[0] or 0
+    turn = F.row_number().over(Window.partitionBy("seat_ids").orderBy("requested_at", "request_id"))
+    takers = (
+        contested.filter("can_take").withColumn("turn", turn).filter(F.col("turn") <= most)
+        .join(free, "seat_ids").filter(F.col("turn") <= F.size("free"))
+        .select("seat_ids", "request_id", "turn", _ordered().alias("at"), F.element_at("free", F.col("turn")).alias("seat_id"))
     )
+    last = takers.groupBy("seat_ids").agg(F.max("turn").alias("turns"), F.max("at").alias("last"))
+    j = (
+        contested.join(free.join(last, "seat_ids", "left"), "seat_ids", "left")
+        .join(takers.select("request_id", "seat_id"), "request_id", "left")
+    )
+    sold_out = F.coalesce(F.col("turns") == F.size("free"), F.lit(False))
+    seats_free = F.col("free").isNotNull() & (~sold_out | (_ordered() <= F.col("last")))
+    return j.select("request_id", seats_free.alias("seats_free"), F.array_compact(F.array("seat_id")).alias("taken"))
+
 
+def served_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Which requests find their seats free, on flights whose seat numbers are distinct: request_id, seats_free, taken.
 
-def _walk(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
-    """Which requests find their seats free, by walking each flight's events in order."""
+    A cancel opens a new stretch of each seat it frees. A request claims the stretch that its moment lies in, as
+    ``seat:stretch``; the first stretch of a seat that starts out taken can't be had. Requests that fail no such claim
+    compete for their stretches. Those that may not take seats (no price, unknown customer) only find out whether
+    theirs were still free. Requests that fail may be missing from the result.
+    """
+    state = seats.select("seat_id", "is_available")
+    stretch = F.lit(0)
+    if freed is not None:
+        moments = freed.select(F.explode("seat_ids").alias("seat_id"), _ordered().alias("at"))
+        state = state.join(moments.groupBy("seat_id").agg(F.collect_list("at").alias("moments")), "seat_id", "left")
+        before = F.size(F.filter("moments", lambda at: at < F.col("place")))
+        stretch = F.when(F.col("moments").isNull(), 0).otherwise(before)
+    claims = (
+        contested.select("request_id", "can_take", _ordered().alias("place"), F.explode("seat_ids").alias("seat_id"))
+        .join(state, "seat_id").withColumn("stretch", stretch)
+    )
+    slot = F.concat_ws(":", "seat_id", "stretch")
+    hopeful = claims.groupBy("request_id", "can_take", "place").agg(
+        F.every(F.col("is_available") | (F.col("stretch") > 0)).alias("hopeful"), F.collect_list("seat_id").alias("taken"),
+        F.collect_list(slot).alias("slots"),
+    ).filter("hopeful").checkpoint()
+    claims = hopeful.select(F.col("request_id").alias("claimant"), "place", "can_take", F.explode("slots").alias("slot"))
+    served = first_come(claims.filter("can_take")).withColumnRenamed("claimant", "request_id").checkpoint()
+    takers = hopeful.join(served, "request_id", "left_semi")
+    given = takers.select(F.explode("slots").alias("slot"), F.col("place").alias("since"))
+    onlookers = claims.filter("NOT can_take").join(given, "slot", "left").groupBy("claimant").agg(
+        F.every(F.col("since").isNull() | (F.col("place") < F.col("since"))).alias("seats_free"))
+    return takers.select("request_id", F.lit(True).alias("seats_free"), "taken").unionAll(
+        onlookers.select("claimant", "seats_free", F.array().cast("array<bigint>")))
+
+
+def walked_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Which requests find their seats free, by walking each flight's events in order: request_id, seats_free, taken."""
     wanted = contested.select("flight_id", F.explode("seat_ids").alias("seat_id")).distinct()
+    nobody = F.array().cast("array<string>").alias("seat_names")
     stream = contested.select(
-        "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"),
-        "seat_ids", F.lit(False).alias("available"), "can_take", "need",
-    ).unionByName(wanted.join(seats.select("seat_id", "is_available"), "seat_id").select(
+        "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"), "seat_ids", "seat_names", "can_take",
+    ).unionByName(wanted.join(seats.filter("is_available").select("seat_id"), "seat_id").select(
         "flight_id", F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
-        F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"),
-        F.col("is_available").alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
+        F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"), nobody, F.lit(False).alias("can_take"),
     ))
     if freed is not None:
-        stream = stream.unionByName(freed.select(
-            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), "seat_ids",
-            F.lit(True).alias("available"), F.lit(False).alias("can_take"), F.lit(0).alias("need"),
+        stream = stream.unionByName(freed.join(wanted.select("flight_id").distinct(), "flight_id", "left_semi").select(
+            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), "seat_ids", nobody, F.lit(False).alias("can_take"),
         ))
     return (
         stream.repartition("flight_id")
@@ -190,6 +214,15 @@ def _walk(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> Da
     )
 
 
+def seats_found(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Which requests for several seats find these free: request_id, seats_free, taken."""
+    unclear = contested.filter(F.size("seat_ids") > F.size("seat_numbers")).select("flight_id").distinct()
+    if unclear.isEmpty():
+        return served_requests(contested, seats, freed)
+    return served_requests(contested.join(unclear, "flight_id", "left_anti"), seats, freed).unionByName(
+        walked_requests(contested.join(unclear, "flight_id", "left_semi"), seats, freed))
+
+
 def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only: bool = False,
            cancels: bool = True) -> Settlement:
     """Applies the requests in order and returns outcomes and the updated tables.
@@ -220,11 +253,10 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     book_out = None
     if books:
         checked = _static_checks(_book_requests(reqs, single_only), seats, src.customers).checkpoint()
-        contested = _can_ever_succeed(
-            checked.filter(~F.col("bad_request") & F.col("seats_exist")), seats, freed
-        ).withColumn("can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
-        one_taker = single_only and freed is None
-        found = first_takers(contested, seats) if one_taker else _walk(contested, seats, freed)
+        contested = checked.filter(~F.col("bad_request") & F.col("seats_exist")).withColumn(
+            "can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
+        one_by_one = single_only and freed is None
+        found = first_takers(contested, seats) if one_by_one else seats_found(contested, seats, freed)
         decided = checked.join(found, "request_id", "left")
         outcome = (
             F.when(F.col("bad_request"), F.lit(INVALID_REQUEST))
@@ -234,7 +266,7 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
             .otherwise(F.lit(CONFIRMED))
         )
         # Outcomes, new rows and final seats all derive from this one result:
-        # materialise it once (reliable checkpoint) instead of re-running the walk per output.
+        # materialise it once (reliable checkpoint) instead of settling again per output.
         book_out = decided.withColumn("outcome", outcome).checkpoint()
 
     parts = []
@@ -245,16 +277,28 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     outcomes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     new_bookings, new_items = _new_rows(spark, src, book_out)
-    bookings = src.bookings
+    cancelled = src.bookings.select("booking_id").limit(0)
     if cancel_out is not None:
-        done = cancel_out.filter(F.col("outcome") == CANCELLED).select("booking_id", F.lit(True).alias("_done"))
-        bookings = bookings.join(done, "booking_id", "left").select(
-            *[F.when(F.col("_done"), F.lit("CANCELLED")).otherwise(F.col("status")).alias("status")
-              if c == "status" else F.col(c) for c in src.bookings.columns]
-        )
-    bookings = bookings.unionByName(new_bookings)
-    new_seats = _final_seats(src, book_out, cancel_out)
-    return Settlement(outcomes, new_bookings, new_items, bookings, new_seats)
+        cancelled = cancel_out.filter(F.col("outcome") == CANCELLED).select("booking_id")
+    changes = _seat_changes(src, book_out, cancel_out)
+    return Settlement(outcomes, new_bookings, new_items, cancelled, changes,
+                      with_cancelled(src.bookings, cancelled).unionByName(new_bookings), with_changes(src.seats, changes))
+
+
+def with_cancelled(bookings: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """The bookings, those whose ``booking_id`` is in ``cancelled`` with that status."""
+    done = cancelled.select("booking_id", F.lit(True).alias("_done"))
+    return bookings.join(done, "booking_id", "left").select(
+        *[F.when(F.col("_done"), F.lit("CANCELLED")).otherwise(F.col("status")).alias("status")
+          if c == "status" else F.col(c) for c in bookings.columns]
+    )
+
+
+def with_changes(seats: DataFrame, changes: DataFrame) -> DataFrame:
+    """The seats with the availability that ``changes`` gives some of them."""
+    return seats.join(changes.select("seat_id", F.col("is_available").alias("_avail")), "seat_id", "left").select(
+        *[F.coalesce("_avail", "is_available").alias("is_available") if c == "is_available" else F.col(c) for c in seats.columns]
+    )
 
 
 def _new_rows(spark, src: Sources, book_out: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -293,24 +337,15 @@ def _new_rows(spark, src: Sources, book_out: DataFrame | None) -> tuple[DataFram
     return bookings.select(*src.bookings.columns), items.select(*src.booking_items.columns)
 
 
-def _final_seats(src: Sources, book_out: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
-    """Seat availability after all requests: the last taking or freeing event per seat wins."""
-    changes = []
+def _seat_changes(src: Sources, book_out: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
+    """Seats that the requests took or freed, with their availability afterwards: the last such event per seat wins."""
+    changes = src.seats.select("seat_id", F.lit(None).cast("timestamp").alias("requested_at"),
+                               F.lit(None).cast("long").alias("request_id"), "is_available").limit(0)
     if book_out is not None:
-        taken = book_out.filter(F.col("outcome") == CONFIRMED).select(
-            F.explode("taken").alias("seat_id"), _ordered().alias("t"), F.lit(False).alias("avail")
-        )
-        changes.append(taken)
+        changes = changes.unionAll(book_out.filter(F.col("outcome") == CONFIRMED).select(
+            F.explode("taken"), "requested_at", "request_id", F.lit(False)))
     if cancel_out is not None:
-        freed = cancel_out.filter(F.col("outcome") == CANCELLED).join(
-            src.booking_items.select("booking_id", "seat_id"), "booking_id"
-        ).select("seat_id", _ordered().alias("t"), F.lit(True).alias("avail"))
-        changes.append(freed)
-    if not changes:
-        return src.seats
-    ch = changes[0] if len(changes) == 1 else changes[0].unionByName(changes[1])
-    last = ch.groupBy("seat_id").agg(F.max_by("avail", "t").alias("_avail"))
-    return src.seats.join(last, "seat_id", "left").select(
-        *[F.coalesce("_avail", "is_available").alias("is_available") if c == "is_available" else F.col(c)
-          for c in src.seats.columns]
-    )
+        changes = changes.unionAll(cancel_out.filter(F.col("outcome") == CANCELLED).join(
+            src.booking_items.select("booking_id", "seat_id"), "booking_id").select(
+            "seat_id", "requested_at", "request_id", F.lit(True)))
+    return changes.groupBy("seat_id").agg(F.max_by("is_available", _ordered()).alias("is_available"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import numpy as np
 import pandas as pd
 import pytest
 
 from skyledger.operators import settlement as ST
+from skyledger.operators.first_come import first_come
 from skyledger.sources import tables as TB
 
 FARES = {"BUSINESS": 10000, "ECONOMY": 5000}
@@ -46,16 +50,18 @@ def sequential(seats: pd.DataFrame, customers: pd.DataFrame, bookings: pd.DataFr
         if pd.isna(r.customer_id) or pd.isna(r.flight_id):
             out[r.request_id] = "INVALID_REQUEST"
             continue
-        names = set(x for x in (wanted if wanted is not None else []) if x is not None)
-        open_seats = sorted({s for n in names for s in by_number.get((r.flight_id, n), []) if free[s]})
-        if wanted is None or len(wanted) == 0 or len(open_seats) < len(wanted):
+        names = list(wanted) if wanted is not None else []
+        open_seats = [[s for s in sorted(by_number.get((r.flight_id, n), [])) if free[s]] for n in names]
+        if single_only:  # any free seat with the number will do
+            open_seats = [found[:1] for found in open_seats]
+        if not names or len(set(names)) < len(names) or any(len(found) != 1 for found in open_seats):
             out[r.request_id] = "SEAT_UNAVAILABLE"
         elif pd.isna(r.total_price):
             out[r.request_id] = "INVALID_REQUEST"
         elif r.customer_id not in known:
             out[r.request_id] = "INVALID_CUSTOMER"
         else:
-            for s in open_seats:
+            for [s] in open_seats:
                 free[s] = False
             out[r.request_id] = "CONFIRMED"
     return out, free
@@ -88,21 +94,102 @@ def test_settlement_matches_sequential_model(spark, data_dir, mode, scale):
 def test_first_request_takes_a_seat_without_python_or_a_task_per_flight(spark):
     # All requests are for one flight: seat 1 is wanted by most, seat 2 is taken, 3 and 4 share a number.
     seats = spark.createDataFrame([(1, True), (2, False), (3, True), (4, True)], "seat_id long, is_available boolean")
-    rows = [(k, k // 2, [1], k != 0) for k in range(200)] + [(300, 0, [2], True), (301, 5, [3, 4], True), (302, 4, [3, 4], False)]
+    rows = [(k, k // 2, [1], k != 0) for k in range(200)]
+    rows += [(300, 0, [2], True), (301, 5, [3, 4], True), (302, 4, [3, 4], False), (303, 6, [3, 4], True), (304, 7, [3, 4], True)]
     contested = spark.createDataFrame(rows, "request_id long, second long, seat_ids array<long>, can_take boolean").selectExpr(
         "request_id", "timestamp_seconds(second) AS requested_at", "seat_ids", "can_take")
     found = ST.first_takers(contested, seats)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "InPandas" not in plan and "flight_id" not in plan
-    got = {r.request_id: (r.seats_free, sorted(r.taken)) for r in found.collect()}
+    got = {r.request_id: (r.seats_free, r.taken) for r in found.collect()}
     assert got.pop(300) == (False, [])
-    assert got.pop(301) == (True, [3, 4])
+    assert got.pop(301) == (True, [3])
     assert got.pop(302) == (True, [])
+    assert got.pop(303) == (True, [4])
+    assert got.pop(304) == (False, [])
     assert got.pop(0) == (True, [])  # it can't take the seat, so the next one does
     assert got.pop(1) == (True, [1])
     assert len(got) == 198 and set(map(str, got.values())) == {"(False, [])"}
 
 
+def made_up_requests(seats: pd.DataFrame, bookings: pd.DataFrame, n: int, seed: int) -> pd.DataFrame:
+    """Invented requests that crowd onto one flight: neighbouring seats, unknown ones, repeats, cancels between them."""
+    random = np.random.default_rng(seed)
+    numbers = [*dict.fromkeys(seats.seat_number), "99Z"]
+    rows = []
+    for k in range(n):
+        at = pd.Timestamp("2025-12-01") + pd.Timedelta(seconds=int(random.integers(0, n // 3)))
+        if random.random() < 0.1:
+            rows.append((k, at, "CANCEL", None, None, None, None, int(random.choice(bookings.booking_id))))
+            continue
+        start, size = random.integers(0, len(numbers)), random.integers(0, 4)
+        wanted = [str(numbers[(start + i) % len(numbers)]) for i in range(size)]
+        price = None if random.random() < 0.2 else Decimal("1.00")
+        rows.append((k, at, "BOOK", int(random.choice([1, 2, 99])), 7, wanted + wanted[:1] * int(random.random() < 0.05), price, None))
+    columns = ["request_id", "requested_at", "action", "customer_id", "flight_id", "seat_numbers", "total_price", "booking_id"]
+    return pd.DataFrame(rows, columns=columns).astype({"customer_id": "Int64", "flight_id": "Int64", "booking_id": "Int64"})
+
+
+@pytest.mark.parametrize("mode", [{}, {"cancels": False}, {"cancels": False, "single_only": True}])
+@pytest.mark.parametrize("shared", [False, True])
+def test_one_busy_flight_is_settled_in_rounds(spark, monkeypatch, mode, shared):
+    from skyledger.sources import schemas
+
+    # 60 seats; where numbers are shared, two of them are 1A and two 2B. Every fifth starts out booked.
+    numbers = [f"{row}{letter}" for row in range(1, 11) for letter in "ABCDEF"]
+    if shared:
+        numbers[30], numbers[31] = "1A", "2B"
+    seats = pd.DataFrame({
+        "seat_id": range(100, 160), "flight_id": 7, "seat_number": numbers, "seat_class": "ECONOMY", "price": Decimal("9.00"),
+        "is_available": [k % 5 != 0 for k in range(60)],
+    })
+    held = seats[~seats.is_available].seat_id.tolist()
+    bookings = pd.DataFrame({
+        "booking_id": range(1, len(held) + 1), "booking_reference": "x", "customer_id": 1, "flight_id": 7,
+        "total_price": Decimal("9.00"), "booked_at": pd.Timestamp("2025-11-01"), "status": "CONFIRMED",
+    })
+    items = pd.DataFrame({"booking_item_id": range(len(held)), "booking_id": bookings.booking_id, "seat_id": held, "price": Decimal("9.00")})
+    customers = pd.DataFrame({"customer_id": [1, 2], "full_name": "made up", "email": "", "phone": ""})
+    requests = made_up_requests(seats, bookings, 900, seed=3)
+
+    def frame(pdf, schema):
+        plain = lambda v: v if isinstance(v, list) else None if pd.isna(v) else v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+        rows = pdf[schema.names].astype(object).itertuples(index=False, name=None)
+        return spark.createDataFrame([tuple(map(plain, row)) for row in rows], schema)
+
+    tables = {"seats": seats, "bookings": bookings, "booking_items": items, "customers": customers}
+    src = TB.Sources(flights=None, **{name: frame(pdf, schemas.SOURCE_SCHEMAS[name]) for name, pdf in tables.items()})
+    log = frame(requests, schemas.BOOKING_REQUESTS)
+    most_in_one_task = []
+
+    def few_at_last(claims):
+        most_in_one_task.append(claims.count())
+        return first_come(claims, last_claims=10)
+
+    monkeypatch.setattr(ST, "first_come", few_at_last)
+    result = ST.settle(src, log, **mode)
+    expected, free = sequential(seats, customers, bookings, items, requests, **mode)
+    assert {r.request_id: r.outcome for r in result.outcomes.collect()} == expected
+    if not mode.get("single_only"):
+        assert {r.seat_id: r.is_available for r in result.seats.collect()} == {k: bool(v) for k, v in free.items()}
+        assert shared or max(most_in_one_task) > 100
+    assert len(set(expected.values())) > 3
+
+
+def test_first_come_equals_serving_one_by_one(spark):
+    random = np.random.default_rng(8)
+    wants = {k: {int(x) for x in random.integers(0, 40, random.integers(1, 4))} for k in range(300)}
+    given, want = set(), set()
+    for k, slots in wants.items():
+        if not given & slots:
+            given |= slots
+            want.add(k)
+    claims = spark.createDataFrame([(k, k, str(slot)) for k, slots in wants.items() for slot in slots], "claimant long, place long, slot string")
+    for last in (0, 50, 1_000_000):
+        assert {r.claimant for r in first_come(claims, last).collect()} == want
+    assert first_come(claims.limit(0)).count() == 0
+
+
 def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data_dir, tmp_path):
     from pyspark.sql import functions as F
 
