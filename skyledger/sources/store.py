@@ -100,6 +100,16 @@ class TableStore:
                 return None
         return sum(self.rows[b] for b in bases)
 
+    def merged(self, segments: list[Segment], table: str, most: int = 16) -> list[Segment]:
+        """The segments, with those of ``table`` written anew as one folder once they lie in more than ``most``.
+
+        Jobs that add a folder per run call this before they commit, so a table never has more folders than that.
+        """
+        mine = [s for s in segments if s.table_name == table]
+        if len({s.base for s in mine}) <= most:
+            return segments
+        return replace_table(segments, table, self.write(table, self.read(table, mine), mine[0].part_col))
+
     def commit(self, segments: list[Segment], schemas: dict[str, T.StructType] | None = None) -> str:
         """Publishes a new commit record listing every segment of every table."""
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -234,6 +234,6 @@ def settle_stream(spark: SparkSession, src: TB.Sources, requests_path: str, stor
     """Streams the request log and settles requests once the watermark passes them, and all if it has ``ended``."""
     requests = SC.read_stream(spark, schemas.BOOKING_REQUESTS, requests_path, max_files_per_trigger)
     settler = SS.StreamSettler(store, src, schemas.BOOKING_REQUESTS, lateness_hours)
-    SC.run_to_end(requests, settler, checkpoint)
+    SC.run_to_end(SS.in_log_order(requests), settler, checkpoint)
     if ended:
         settler.finish()

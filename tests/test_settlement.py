@@ -213,3 +213,47 @@ def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data
     got = {r.request_id: (r.action, r.outcome) for r in store.read("request_outcomes").collect()}
     want = {r.request_id: (r.action, r.outcome) for r in ST.settle(src, requests).outcomes.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_late_requests_are_marked_in_row_order_however_the_log_is_cut(spark, data_dir, tmp_path, monkeypatch, files):
+    import pyarrow.parquet as pq
+
+    from skyledger import streams
+    from skyledger.sources.store import TableStore
+    from skyledger.streaming import settle as SS
+
+    monkeypatch.setattr(SS, "STRETCH", 700)
+    location = str(data_dir / "odd")
+    log = pq.read_table(TB.table_path(location, "booking_requests"))
+    latest, late = None, {}
+    for row in log.select(["request_id", "requested_at"]).to_pylist():
+        at = row["requested_at"]
+        late.setdefault(row["request_id"], latest is not None and (latest - at).total_seconds() > 6 * 3600)
+        latest = at if latest is None else max(latest, at)
+    assert 0 < sum(late.values()) < len(late)
+
+    src = TB.read_sources(spark, location)
+    folder, size = tmp_path / "requests", -(-log.num_rows // files)
+    folder.mkdir()
+    for i in range(files):  # each file lands after the stream has stopped, which then goes on
+        pq.write_table(log.slice(i * size, size), folder / f"{files - i}.parquet")
+        store = TableStore(spark, str(tmp_path / "tables"))
+        streams.settle_stream(spark, src, str(folder), store, str(tmp_path / "checkpoint"), ended=i == files - 1)
+    got = {r.request_id: r.outcome for r in store.read("request_outcomes").collect()}
+    in_time = spark.createDataFrame([(k,) for k, is_late in late.items() if not is_late], "request_id long")
+    rest = ST.settle(src, TB.read_requests(spark, location).join(in_time, "request_id", "left_semi"))
+    want = {r.request_id: r.outcome for r in rest.outcomes.collect()}
+    assert got == {k: "LATE" if is_late else want[k] for k, is_late in late.items()}
+    assert store.read("new_bookings").count() == sum(outcome == "CONFIRMED" for outcome in got.values())
+
+
+def test_folders_of_a_table_are_merged(spark, tmp_path):
+    from skyledger.sources.store import TableStore
+
+    store, segments = TableStore(spark, str(tmp_path)), []
+    for k in range(5):
+        segments = store.merged(segments + store.write("t", spark.createDataFrame([(k, k % 2)], "id long, day long"), "day"), "t", most=3)
+    assert len({s.base for s in segments}) == 2
+    store.commit(segments)
+    assert sorted(r.id for r in store.read("t").collect()) == list(range(5))
