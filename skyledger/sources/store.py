@@ -34,6 +34,10 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
+#: Partition column of tables that are split by a key only to be rewritten in parts; readers don't see it.
+BUCKET = "key_bucket"
+
+
 @dataclass(frozen=True)
 class Segment:
     """A folder holding part of a table; ``part_value`` names the one partition it contributes."""
@@ -108,7 +112,7 @@ class TableStore:
         mine = [s for s in segments if s.table_name == table]
         if len({s.base for s in mine}) <= most:
             return segments
-        return replace_table(segments, table, self.write(table, self.read(table, mine), mine[0].part_col))
+        return replace_table(segments, table, self.write(table, self._rows(table, mine), mine[0].part_col))
 
     def commit(self, segments: list[Segment], schemas: dict[str, T.StructType] | None = None) -> str:
         """Publishes a new commit record listing every segment of every table."""
@@ -139,6 +143,9 @@ class TableStore:
     def read(self, table: str, segments: list[Segment] | None = None,
              schema: T.StructType | None = None) -> DataFrame:
         """The current contents of ``table``; partition filters prune whole folders."""
+        return self._rows(table, segments, schema).drop(BUCKET)
+
+    def _rows(self, table: str, segments: list[Segment] | None = None, schema: T.StructType | None = None) -> DataFrame:
         segs = [s for s in (self.current() if segments is None else segments) if s.table_name == table]
         parts: list[DataFrame] = []
         by_base: dict[str, list[Segment]] = {}
@@ -161,6 +168,37 @@ class TableStore:
         return out
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """A change of a table: rows whose ``key`` is among the ``changed`` keys give way to ``rows``."""
+
+    key: str
+    changed: DataFrame
+    rows: DataFrame
+
+
+def upsert(store: TableStore, segments: list[Segment], table: str, change: Upsert, initial: DataFrame | None = None,
+           buckets: int = 32) -> list[Segment]:
+    """The segments after ``change``, of which only the buckets that hold a changed key are read and written.
+
+    A table that isn't stored yet starts from ``initial``, or empty.
+    """
+    of_key = F.pmod(F.xxhash64(change.key), F.lit(buckets)).cast("int").alias(BUCKET)
+    if any(s.table_name == table for s in segments):
+        touched = [str(r[0]) for r in change.changed.select(of_key).distinct().collect()]
+        if not touched:
+            return segments
+        mine = [s for s in segments if s.table_name == table and s.part_value in touched]
+        before = store.read(table, mine) if mine else None
+    else:
+        touched, before = [], initial
+    rows = change.rows
+    if before is not None:
+        rows = before.join(change.changed, change.key, "left_anti").select(rows.columns).unionByName(rows)
+    written = store.write(table, rows.withColumn(BUCKET, of_key), BUCKET)
+    return store.merged(replace_partitions(segments, table, written, touched), table)
+
+
 def replace_partitions(current: list[Segment], table: str, new: list[Segment],
                        replaced_values: list[str]) -> list[Segment]:
     """Segments of ``table`` with the given partition values swapped for ``new``."""

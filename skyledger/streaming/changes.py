@@ -2,10 +2,10 @@
 
 The three feeds (bookings, booking items, customers) are read with their
 declared schemas by Structured Streaming, tagged with their table and
-unioned into one stream. Each micro-batch is merged into a per-table
-*overlay*: the latest change per key seen so far (tombstones for deletes
-included), so arrival order and duplicate deliveries never matter. The
-current table is the snapshot with its overlay applied.
+unioned into one stream. The first micro-batch copies each table; from then on
+a micro-batch reads and writes only the buckets of keys it changes. Which change
+a key has seen last is kept beside the table, for deleted keys too, so arrival
+order and duplicate deliveries never matter.
 
 Progress is checkpointed by the streaming query; every micro-batch
 publishes its results with one commit record that carries the batch id,
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import changes as CH
 from skyledger.sources import schemas
-from skyledger.sources.store import Segment, TableStore, replace_table
+from skyledger.sources.store import Segment, TableStore, Upsert, replace_table, upsert
 
 # table -> (feed name, key)
 FEEDS = {
@@ -71,56 +71,47 @@ def last_batch(segments: list[Segment]) -> int:
 
 
 class ChangeApplier:
-    """Merges micro-batches of change rows into overlays and publishes current tables.
+    """Applies micro-batches of change rows to the current tables and publishes these.
 
     ``snapshots`` maps each table to its snapshot DataFrame. ``derive`` is
-    called after the overlays are merged, with a function giving the current
+    called after the tables are updated, with a function giving the current
     version of a table, the segments published so far, the micro-batch's
-    change rows and a function giving a table as it was before the batch,
-    and returns extra tables to publish.
+    change rows and a function giving a table as it was before the batch.
+    It returns more tables to publish, whole or as an ``Upsert``.
     """
 
     def __init__(self, store: TableStore, snapshots: dict[str, DataFrame],
-                 publish_current: tuple[str, ...] = (),
-                 derive: Callable[..., dict[str, DataFrame]] | None = None):
+                 derive: Callable[..., dict[str, DataFrame | Upsert]] | None = None):
         self.store = store
         self.snapshots = snapshots
-        self.publish_current = publish_current
         self.derive = derive
 
-    def overlay(self, table: str, segs: list[Segment]) -> DataFrame | None:
-        if not any(s.table_name == f"{table}_overlay" for s in segs):
-            return None
-        return self.store.read(f"{table}_overlay", segs)
-
     def current(self, table: str, segs: list[Segment]) -> DataFrame:
-        snap = self.snapshots[table]
-        ov = self.overlay(table, segs)
-        if ov is None:
-            return snap
-        key = FEEDS[table][1]
-        untouched = snap.join(ov.select(key), key, "left_anti")
-        return untouched.unionByName(ov.filter(F.col("op").isin("I", "U")).select(*snap.columns))
+        """A table with all changes published in ``segs``."""
+        stored = any(s.table_name == table for s in segs)
+        return self.store.read(table, segs) if stored else self.snapshots[table]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         segs = self.store.current()
         if batch_id <= last_batch(segs):
             return
         out = [s for s in segs if s.table_name != PROGRESS]
-        for table in self.snapshots:
-            key = FEEDS[table][1]
-            columns = self.snapshots[table].columns
-            rows = batch.filter(F.col("table_name") == table)
-            latest = CH.latest_changes(rows, key, columns)
-            prev = self.overlay(table, segs)
-            merged = latest if prev is None else CH.latest_changes(prev.unionByName(latest), key, columns)
-            out = replace_table(out, f"{table}_overlay", self.store.write(f"{table}_overlay", merged))
-        for table in self.publish_current:
-            out = replace_table(out, table, self.store.write(table, self.current(table, out)))
+        for table, snapshot in self.snapshots.items():
+            key, seen = FEEDS[table][1], f"{table}_seen"
+            rows = CH.latest_changes(batch.filter(F.col("table_name") == table), key, snapshot.columns)
+            if any(s.table_name == seen for s in segs):
+                known = self.store.read(seen, segs).select(key, F.col("seq").alias("_seen"))
+                rows = rows.join(known, key, "left").filter(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen"))).drop("_seen")
+            rows = rows.checkpoint()
+            changed = rows.select(key)
+            out = upsert(self.store, out, seen, Upsert(key, changed, rows.select(key, "seq")))
+            present = rows.filter(F.col("op") != "D").select(snapshot.columns)
+            out = upsert(self.store, out, table, Upsert(key, changed, present), initial=snapshot)
         if self.derive is not None:
             derived = self.derive(lambda t: self.current(t, out), out, batch, lambda t: self.current(t, segs))
-            for name, df in derived.items():
-                out = replace_table(out, name, self.store.write(name, df))
+            for name, change in derived.items():
+                out = upsert(self.store, out, name, change) if isinstance(change, Upsert) else replace_table(
+                    out, name, self.store.write(name, change))
         out.append(Segment(PROGRESS, "", "batch", str(batch_id)))
         self.store.commit(out)
 

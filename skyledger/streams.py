@@ -21,8 +21,9 @@ from skyledger.operators import dimensions as DM
 from skyledger.operators import facts as FX
 from skyledger.sources import schemas
 from skyledger.sources import tables as TB
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import TableStore, Upsert
 from skyledger.streaming import changes as SC
+from skyledger.streaming import customers as CD
 from skyledger.streaming import facts as SF
 from skyledger.streaming import settle as SS
 
@@ -37,17 +38,17 @@ def _feed_paths(location: str, tables: list[str]) -> dict[str, str]:
 
 
 def apply_changes_stream(spark: SparkSession, snapshots: dict[str, DataFrame], feed_paths: dict[str, str],
-                         store: TableStore, checkpoint: str, publish: tuple[str, ...] = (), derive=None,
+                         store: TableStore, checkpoint: str, derive=None,
                          max_files_per_trigger: int | None = None) -> None:
     """Streams the feeds into the store until no more input is available."""
     stream = SC.feed_stream(spark, feed_paths, max_files_per_trigger)
-    SC.run_to_end(stream, SC.ChangeApplier(store, snapshots, publish, derive), checkpoint)
+    SC.run_to_end(stream, SC.ChangeApplier(store, snapshots, derive), checkpoint)
 
 
 def _apply_one(spark: SparkSession, location: str, table: str, folder: str | None) -> DataFrame:
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, f"apply_{table}_changes", folder)
-    apply_changes_stream(spark, {table: getattr(src, table)}, _feed_paths(location, [table]), store, ckpt, (table,))
+    apply_changes_stream(spark, {table: getattr(src, table)}, _feed_paths(location, [table]), store, ckpt)
     return store.read(table)
 
 
@@ -98,8 +99,8 @@ def availability_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[s
     def derive(current, segs, batch, before_batch):
         bookings, items = current("bookings"), current("booking_items")
         if not any(s.table_name == "seat_availability" for s in segs):
-            return {"seat_availability": seat_availability(src.seats, bookings, items)}
-        previous = store.read("seat_availability", segs)
+            every = seat_availability(src.seats, bookings, items)
+            return {"seat_availability": Upsert("seat_id", every.select("seat_id"), every)}
         changed_items = batch.filter(F.col("table_name") == "booking_items").select("booking_item_id", "seat_id")
         changed_bookings = batch.filter(F.col("table_name") == "bookings").select("booking_id").distinct()
         before = before_batch("booking_items").join(changed_items.select("booking_item_id"), "booking_item_id",
@@ -114,11 +115,10 @@ def availability_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[s
         seats = src.seats.join(affected, "seat_id", "left_semi")
         holders = items.join(affected, "seat_id", "left_semi")
         fresh = seat_availability(seats, bookings, holders)
-        kept = previous.join(affected, "seat_id", "left_anti")
-        return {"seat_availability": kept.unionByName(fresh).select("seat_id", "flight_id", "is_available")}
+        return {"seat_availability": Upsert("seat_id", affected, fresh)}
 
     snapshots = {"bookings": src.bookings, "booking_items": src.booking_items}
-    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
+    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, derive, max_files_per_trigger)
 
 
 def stream_refresh(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
@@ -127,10 +127,22 @@ def stream_refresh(spark: SparkSession, location: str, folder: str | None = None
     An item that arrives before its booking or customer loads once both are
     there, and a cancellation flags facts of any month.
     """
+    return _refreshed(spark, location, folder).read("fact_bookings").select(
+        "booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled")
+
+
+def stream_customer_dimension(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """The customer dimension kept current with the same streams: contact data, lifetime orders and spend, segment."""
+    return _refreshed(spark, location, folder).read("dim_customer").filter("customer_id != -1").select(
+        "customer_id", "full_name", "email", "phone", "first_booking_date", F.col("total_bookings").cast("long").alias("total_bookings"),
+        "total_spent", "customer_segment")
+
+
+def _refreshed(spark: SparkSession, location: str, folder: str | None) -> TableStore:
     src = open_sources(spark, location)
     store, ckpt = _run_folder(spark, "stream_refresh", folder)
     refresh_facts_stream(spark, src, _feed_paths(location, ["customers", "bookings", "booking_items"]), store, ckpt)
-    return store.read("fact_bookings")
+    return store
 
 
 def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[str, str], store: TableStore,
@@ -140,44 +152,35 @@ def refresh_facts_stream(spark: SparkSession, src: TB.Sources, feed_paths: dict[
     def derive(current, segs, batch, _before):
         now = src.with_tables(customers=current("customers"), bookings=current("bookings"),
                               booking_items=current("booking_items"))
-        facts = refreshed_facts(now, store, segs, batch)
+        first = not any(s.table_name == "fact_bookings" for s in segs)
+        changed, before, after = refreshed_facts(now, store, segs, batch)
         meta = spark.createDataFrame([("fact_bookings",)], "table_name string").select(
             "table_name", F.current_timestamp().alias("last_etl_timestamp"), F.lit("SUCCESS").alias("status")
         )
-        return {"fact_bookings": facts, "etl_metadata": meta, **refreshed_dimensions(now, store, segs, batch)}
+        as_of = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+        # Routes, flights and seats have no feed, so their dimensions are loaded once.
+        fixed = {"dim_route": DM.dim_route(src.flights), "dim_flight": DM.dim_flight(src.flights),
+                 "dim_seat": DM.dim_seat(src.seats)} if first else {}
+        customers = CD.refreshed_customers(src.customers, store, segs, batch, before, after, as_of)
+        return {"fact_bookings": Upsert("booking_id", changed, after), "etl_metadata": meta, **fixed, **customers}
 
     snapshots = {"customers": src.customers, "bookings": src.bookings, "booking_items": src.booking_items}
-    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, (), derive, max_files_per_trigger)
+    apply_changes_stream(spark, snapshots, feed_paths, store, checkpoint, derive, max_files_per_trigger)
 
 
-def refreshed_dimensions(now: TB.Sources, store: TableStore, segs, batch: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions that a micro-batch changes.
+STREAM_FACT_COLUMNS = ["booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled", "is_active", "booked_at"]
 
-    The first one loads all. Later ones upsert the customers they name; routes, flights and seats have no feed.
-    A deleted customer keeps the row that old facts refer to, and booking totals are left to a full refresh.
-    """
-    as_of = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
-    if not any(s.table_name == "dim_customer" for s in segs):
-        return {"dim_route": DM.dim_route(now.flights), "dim_flight": DM.dim_flight(now.flights),
-                "dim_seat": DM.dim_seat(now.seats), "dim_customer": DM.dim_customer(now.customers, as_of)}
-    named = batch.filter(F.col("table_name") == "customers").select("customer_id").distinct()
-    changed = now.customers.join(named, "customer_id", "left_semi")
-    return {"dim_customer": DM.upsert_customers(store.read("dim_customer", segs), changed, as_of)}
-
-
-STREAM_FACT_COLUMNS = ["booking_item_id", "booking_id", "customer_id", "seat_id", "price", "is_cancelled"]
 
-
-def refreshed_facts(now: TB.Sources, store: TableStore, segs, batch: DataFrame) -> DataFrame:
-    """Facts after a micro-batch, recomputing only the bookings the batch can affect.
+def refreshed_facts(now: TB.Sources, store: TableStore, segs, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bookings that a micro-batch can affect, with their facts before and after it.
 
     A booking is affected when it changed, when one of its items changed (on
     either side of an item moving between bookings), or when its customer
-    changed. Facts of other bookings are carried over unchanged; the first
-    micro-batch computes every fact.
+    changed. The first micro-batch computes every fact.
     """
     if not any(s.table_name == "fact_bookings" for s in segs):
-        return FX.booking_facts(now).select(*STREAM_FACT_COLUMNS)
+        facts = FX.booking_facts(now).select(*STREAM_FACT_COLUMNS).checkpoint()
+        return facts.select("booking_id").distinct(), facts.limit(0), facts
     previous = store.read("fact_bookings", segs)
     changed_items = batch.filter(F.col("table_name") == "booking_items").select("booking_item_id", "booking_id")
     changed_customers = batch.filter(F.col("table_name") == "customers").select("customer_id").distinct()
@@ -189,14 +192,13 @@ def refreshed_facts(now: TB.Sources, store: TableStore, segs, batch: DataFrame)
         .unionByName(now.bookings.join(changed_customers, "customer_id", "left_semi").select("booking_id"))
         .filter(F.col("booking_id").isNotNull())
         .distinct()
-    )
+    ).checkpoint()
     scoped = now.with_tables(
         bookings=now.bookings.join(affected, "booking_id", "left_semi"),
         booking_items=now.booking_items.join(affected, "booking_id", "left_semi"),
     )
-    fresh = FX.booking_facts(scoped).select(*STREAM_FACT_COLUMNS)
-    kept = previous.join(affected, "booking_id", "left_anti")
-    return kept.unionByName(fresh).select(*STREAM_FACT_COLUMNS)
+    after = FX.booking_facts(scoped).select(*STREAM_FACT_COLUMNS).checkpoint()
+    return affected, previous.join(affected, "booking_id", "left_semi"), after
 
 
 def stream_new_facts(spark: SparkSession, location: str, delay_days: int = 7, folder: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
 
     def run():
         stream = SC.feed_stream(spark, paths, max_files_per_trigger=1)
-        SC.run_to_end(stream, SC.ChangeApplier(store, {"bookings": src.bookings}, ("bookings",)), ckpt)
+        SC.run_to_end(stream, SC.ChangeApplier(store, {"bookings": src.bookings}), ckpt)
 
     deliver(0)
     deliver(1)
@@ -103,6 +103,7 @@ def test_insert_ignore_equals_sequential_inserts(spark, data_dir):
 
 def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
     from skyledger import streams
+    from skyledger.operators import customers as CU
     from skyledger.operators import dimensions as DM
     from skyledger.operators import facts as FX
 
@@ -130,6 +131,9 @@ def test_streamed_fact_refresh_equals_batch_facts(spark, data_dir, tmp_path):
         rows = df.filter("customer_id IS NOT NULL AND customer_id != -1")
         return {tuple(r) for r in rows.select("customer_id", "full_name", "email", "phone").collect()}
 
+    totals = store.read("dim_customer").select("customer_id", "first_booking_date", "total_bookings", "total_spent", "customer_segment")
+    metrics = CU.customer_metrics(current.customers, FX.booking_facts(current)).filter("customer_id != -1")
+    assert metrics.exceptAll(totals).isEmpty()
     stored, present = people(store.read("dim_customer")), people(current.customers)
     assert present <= stored
     assert not {r[0] for r in stored - present} & {r[0] for r in present}  # only deleted customers are left over
@@ -161,3 +165,19 @@ def test_streamed_availability_equals_batch(spark, data_dir, tmp_path):
     got = [tuple(r) for r in store.read("seat_availability").collect()]
     assert len(got) == len(set(got)) == src.seats.count()
     assert set(got) == expected
+
+
+def test_a_small_micro_batch_rewrites_few_buckets(spark, data_dir):
+    src = TB.read_sources(spark, str(data_dir / "sf0.001"))
+    store = TableStore(spark, session.run_folder(spark, "test_buckets"))
+    applier = SC.ChangeApplier(store, {"customers": src.customers})
+    # Made-up changes: the second micro-batch has one customer, the third an older change of the same one.
+    changes = [(k, "U", T0, k, f"Name {k}", None, None) for k in range(1, 9)], [(50, "D", T0, 3, None, None, None)], [(40, "U", T0, 3, "Old", None, None)]
+    written = []
+    for k, rows in enumerate(changes):
+        before = {s for s in store.current() if s.table_name == "customers"}
+        applier(spark.createDataFrame(rows, schemas.CUSTOMER_CHANGES).withColumn("table_name", F.lit("customers")), k)
+        written.append(len({s for s in store.current() if s.table_name == "customers"} - before))
+    assert written[0] > 10 and written[1:] == [1, 0]
+    people = {r.customer_id: r.full_name for r in store.read("customers").collect()}
+    assert 3 not in people and people[4] == "Name 4" and len(people) >= src.customers.count() - 1
