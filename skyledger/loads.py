@@ -22,6 +22,7 @@ from skyledger.operators import customers as CU
 from skyledger.operators import deletes as DL
 from skyledger.operators import dimensions as DM
 from skyledger.operators import facts as FX
+from skyledger.operators import history as HI
 from skyledger.operators import inventory as INV
 from skyledger.operators import settlement as ST
 from skyledger.plans import analyses as AN
@@ -215,6 +216,23 @@ def export_report_json(spark: SparkSession, location: str, folder: str | None =
     return back.select(*[F.col(f.name).cast(f.dataType) for f in spark.createDataFrame([], REPORT_JSON_SCHEMA).schema])
 
 
+def dim_date(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The calendar of a warehouse built from the tables, read back from storage."""
+    store = _store(spark, "dim_date")
+    WH.build_warehouse(open_sources(spark, location), store, as_of)
+    return store.read("dim_date")
+
+
+def customer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each customer's name, email and phone."""
+    return HI.customer_history(open_sources(spark, location).customers, TB.read_feed(spark, location, "customer_changes"))
+
+
+def segment_history(spark: SparkSession, location: str) -> DataFrame:
+    """When each customer came into which segment, and with how many orders and how much spend."""
+    return HI.segment_history(open_facts(spark, location)[1])
+
+
 # ---- data quality ---------------------------------------------------------------------------
 
 def orphan_facts(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -246,6 +264,18 @@ def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     return QA.constraint_audit(open_sources(spark, location))
 
 
+def seat_sale_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Seats sold twice, or with a flag that disagrees with the bookings."""
+    src = open_sources(spark, location)
+    return QA.seat_sale_audit(src.seats, src.bookings, src.booking_items)
+
+
+def booking_total_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Bookings whose total isn't the sum of their items."""
+    src = open_sources(spark, location)
+    return QA.booking_total_audit(src.bookings, src.booking_items)
+
+
 def load_sources(spark: SparkSession, location: str) -> DataFrame:
     """Validating load: valid rows written as tables, rejected rows quarantined with their rules."""
     src = open_sources(spark, location)
@@ -301,7 +331,8 @@ def cascade_delete(spark: SparkSession, location: str, before: str = DELETE_FLIG
 
 # ---- booking and cancel requests ------------------------------------------------------------
 
-def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFrame:
+def _settled(spark: SparkSession, location: str, job: str, **mode) -> TableStore:
+    """Settles the request log and writes what came of it."""
     src = open_sources(spark, location)
     result = ST.settle(src, TB.read_requests(spark, location), **mode)
     store = _store(spark, job)
@@ -315,7 +346,11 @@ def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFra
         + store.write("request_outcomes", result.outcomes)
     )
     store.commit(segments)
-    return store.read("request_outcomes")
+    return store
+
+
+def _settle_job(spark: SparkSession, location: str, job: str, **mode) -> DataFrame:
+    return _settled(spark, location, job, **mode).read("request_outcomes")
 
 
 def book_single_seats(spark: SparkSession, location: str) -> DataFrame:
@@ -339,6 +374,18 @@ def settle_requests(spark: SparkSession, location: str) -> DataFrame:
     return _settle_job(spark, location, "settle_requests")
 
 
+def book_to_report(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The whole flow from booking to report: settles the request log, loads a warehouse from the outcome and reports on it."""
+    src = open_sources(spark, location)
+    settled = _settled(spark, location, "book_to_report")
+    bookings = settled.read("bookings")
+    warehouse = _store(spark, "book_to_report")
+    WH.build_warehouse(src.with_tables(bookings=bookings, booking_items=settled.read("booking_items"), seats=settled.read("seats")),
+                       warehouse, as_of)
+    new = bookings.select("booking_id").join(src.bookings.select("booking_id"), "booking_id", "left_anti")
+    return RP.revenue_after_settlement(WH.warehouse_fact_view(warehouse), new)
+
+
 def load_status(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
                 failed_only: bool = False) -> DataFrame:
     """Load records of a warehouse built and then refreshed from the tables, newest first.

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.first_come import first_come
+
 
 def latest_changes(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per key: the ``seq``, ``op`` and columns of its highest-``seq`` change."""
@@ -39,44 +41,17 @@ def insert_ignore(table: DataFrame, candidates: DataFrame, order_col: str, key:
     Candidates are taken in ``order_col`` order, and a candidate also
     collides with an earlier *accepted* candidate (a skipped one blocks
     nothing). Candidates colliding with the table are removed by anti joins;
-    collisions among candidates are settled by ``first_in_order``.
+    among the rest each claims its values, and ``first_come`` serves the claims.
     """
     cols = [key, *unique_cols]
     cand = candidates.dropDuplicates([order_col])
     for c in cols:
         existing = table.select(c).filter(F.col(c).isNotNull()).distinct()
         cand = cand.join(existing, c, "left_anti")
-    accepted = first_in_order(cand, order_col, cols)
+    cand = cand.checkpoint()
+    # A candidate also claims its own place, so that one without values is served too.
+    values = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in (order_col, *cols)]
+    place = F.col(order_col).cast("long")
+    claims = cand.select(place.alias("claimant"), place.alias("place"), F.explode(F.array_compact(F.array(*values))).alias("slot"))
+    accepted = cand.join(first_come(claims).withColumnRenamed("claimant", order_col), order_col, "left_semi")
     return table.unionByName(accepted.select(*table.columns))
-
-
-def first_in_order(cand: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
-    """The candidates a sequential insert would accept, computed in rounds of set operations.
-
-    In each round a candidate is accepted when it is the earliest remaining
-    candidate for every one of its non-NULL values; candidates sharing a
-    value with an accepted one are then rejected. The earliest remaining
-    candidate always qualifies, so every round makes progress, and in
-    practice collisions are rare and one or two rounds finish. Lineage is
-    cut with ``checkpoint()`` between rounds.
-    """
-    remaining = cand
-    accepted = None
-    while True:
-        marked = remaining
-        for c in cols:
-            first = remaining.filter(F.col(c).isNotNull()).groupBy(c).agg(F.min(order_col).alias(f"_first_{c}"))
-            marked = marked.join(first, c, "left")
-        winner = F.lit(True)
-        for c in cols:
-            winner = winner & (F.col(f"_first_{c}").isNull() | (F.col(f"_first_{c}") == F.col(order_col)))
-        helper = [f"_first_{c}" for c in cols]
-        marked = marked.withColumn("_win", winner)
-        won = marked.filter("_win").drop("_win", *helper).checkpoint()
-        accepted = won if accepted is None else accepted.unionByName(won)
-        rest = marked.filter(~F.col("_win")).drop("_win", *helper)
-        for c in cols:
-            rest = rest.join(won.select(c).filter(F.col(c).isNotNull()), c, "left_anti")
-        remaining = rest.checkpoint()
-        if remaining.isEmpty():
-            return accepted

@@ -201,6 +201,28 @@ def reconcile(source: DataFrame, copy: DataFrame, key: str, table_name: str) ->
     )
 
 
+def seat_sale_audit(seats: DataFrame, bookings: DataFrame, items: DataFrame) -> DataFrame:
+    """Seats sold to more than one confirmed booking, and seats whose stored flag disagrees with the bookings."""
+    confirmed = bookings.filter(F.col("status") == "CONFIRMED").select("booking_id")
+    sold = items.join(confirmed, "booking_id", "left_semi").select("seat_id", "booking_id").distinct()
+    held = seats.join(sold.groupBy("seat_id").agg(F.count("*").alias("n")), "seat_id", "left")
+    n = F.coalesce("n", F.lit(0))
+    return held.select(
+        "seat_id", "flight_id", "seat_number", "is_available", n.alias("confirmed_bookings"), (n > 1).alias("double_sold"),
+        (F.col("is_available") == (n > 0)).alias("wrong_flag"),
+    ).filter("double_sold OR wrong_flag")
+
+
+def booking_total_audit(bookings: DataFrame, items: DataFrame) -> DataFrame:
+    """Bookings whose total, stored as the caller sent it, differs from the sum of their item prices."""
+    sums = items.groupBy("booking_id").agg(F.sum("price").alias("sum"))
+    total = F.coalesce("sum", F.lit(0)).cast("decimal(20,2)")
+    return bookings.join(sums, "booking_id", "left").select(
+        "booking_id", "customer_id", "status", "total_price", total.alias("items_total"),
+        (F.col("total_price") - total).cast("decimal(20,2)").alias("difference"),
+    ).filter("difference != 0")
+
+
 def load_status(metadata: DataFrame, failed_only: bool = False) -> DataFrame:
     """Load records, newest first, or only the failed ones."""
     m = metadata.filter(F.col("status") == "FAILED") if failed_only else metadata

@@ -65,6 +65,17 @@ def revenue_by_route(facts: DataFrame, limit: int = 10, mean_scale: int = 2) ->
     return out.orderBy(F.desc("total_revenue"), "origin", "destination").limit(limit)
 
 
+def revenue_after_settlement(facts: DataFrame, new_bookings: DataFrame) -> DataFrame:
+    """Orders and revenue of every route, with how many of the orders are among ``new_bookings``."""
+    created = facts.join(new_bookings, "booking_id", "left_semi").select(*ROUTE, "booking_id").distinct().groupBy(*ROUTE).agg(
+        F.count("*").alias("new_bookings"))
+    return _route_rollup(facts, {}).join(created, ROUTE, "left").select(
+        C.route_code("origin", "destination").alias("route_code"), *ROUTE, F.col("orders").alias("total_bookings"),
+        F.coalesce("new_bookings", F.lit(0)).alias("new_bookings"), F.col("revenue").alias("total_revenue"),
+        F.coalesce("active_revenue", C.zero_money()).alias("revenue_after_cancellations"),
+    )
+
+
 def revenue_by_class(facts: DataFrame, mean_scale: int = 2) -> DataFrame:
     """Active booked seats and revenue per seat class with mean, min and max price."""
     g = FX.active(facts).groupBy("seat_class").agg(

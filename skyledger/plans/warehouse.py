@@ -158,6 +158,21 @@ def table_counts(store: TableStore, segments: list[Segment] | None = None) -> Da
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def loaded_counts(store: TableStore, day: str) -> DataFrame:
+    """Rows per loaded table as a refresh reports them: of the seat inventory only the snapshot of ``day``."""
+    counts = table_counts(store).filter(F.col("table_name").isin([t for t in LOADED_TABLES if t != "fact_seat_inventory"]))
+    today = store.read("fact_seat_inventory").filter(F.col("snapshot_date") == F.lit(day).cast("date"))
+    return counts.unionAll(today.agg(F.count("*")).select(F.lit("fact_seat_inventory"), "*"))
+
+
+def fact_load(store: TableStore) -> DataFrame:
+    """One row on the stored facts: how many, how many of them cancelled, and the record of their last load."""
+    facts = store.read("fact_bookings").agg(
+        F.count("*").alias("fact_rows"), F.count_if("is_cancelled").alias("cancelled_rows"))
+    record = store.read("etl_metadata").filter(F.col("table_name") == "fact_bookings")
+    return facts.crossJoin(record.select("status", F.col("last_etl_timestamp").alias("watermark"), "error_message"))
+
+
 def build_warehouse(src: Sources, store: TableStore, as_of: str) -> LoadResult:
     """First load of the warehouse from the operational snapshot at ``as_of``."""
     spark = src.flights.sparkSession

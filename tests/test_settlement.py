@@ -257,3 +257,23 @@ def test_folders_of_a_table_are_merged(spark, tmp_path):
     assert len({s.base for s in segments}) == 2
     store.commit(segments)
     assert sorted(r.id for r in store.read("t").collect()) == list(range(5))
+
+
+def test_report_after_settlement_adds_up(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from skyledger import loads
+
+    location = str(data_dir / "odd")
+    report = loads.book_to_report(spark, location).toPandas()
+    src = TB.read_sources(spark, location)
+    result = ST.settle(src, TB.read_requests(spark, location))
+    given = loads.fact_bookings(spark, location)
+    on_flights = src.seats.join(src.flights, "flight_id", "left_semi")
+    booked = result.new_items.join(on_flights.select("seat_id"), "seat_id", "left_semi")
+    total = lambda df: df.agg(F.sum("price")).first()[0] or 0
+    assert report.total_revenue.sum() == total(given) + total(booked)
+    assert report.new_bookings.sum() == booked.select("booking_id").distinct().count() > 0
+    confirmed = result.bookings.filter("status = 'CONFIRMED'").select("booking_id")
+    kept = given.select("booking_id", "price").join(confirmed, "booking_id", "left_semi")
+    assert report.revenue_after_cancellations.sum() == total(kept) + total(booked)
