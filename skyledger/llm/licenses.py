@@ -37,6 +37,8 @@ LICENSES = (
      "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
      "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
 )
+#: Known digests, at most, that are sent to all executors; with more, lines are shuffled to meet them.
+MOST_BROADCAST = 100_000
 #: Spellings that licence comparison treats as equal.
 SPELLINGS = (
     ("licence", "license"), ("organisation", "organization"), ("favour", "favor"), ("honour", "honor"),
@@ -121,6 +123,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole = docs.select("doc_id", F.lit(True).alias("whole"), F.col("text").alias("unit"))
     lines = docs.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("unit"))
     units = whole.unionAll(lines).filter(F.length("unit") > 0)
+    if known.count() <= MOST_BROADCAST:  # then frequent lines needn't share a task
+        known = F.broadcast(known)
     hits = units.select("doc_id", "whole", digest(F.col("unit")).alias("digest")).join(known, "digest")
     found = hits.groupBy(F.col("doc_id").alias("id")).agg(
         F.min(F.when(F.col("whole"), F.col("license_id"))).alias("license_id"),

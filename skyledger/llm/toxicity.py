@@ -63,6 +63,16 @@ def fold(text: str) -> str:
     return SUBSTITUTED.sub(letters_meant, text.lower()).replace("l", "i")
 
 
+def word_before(text: str, start: int) -> str:
+    """The last word that ends before ``start``, however long it is or far away; empty if there is none."""
+    while start and not text[start - 1].isalpha():
+        start -= 1
+    end = start
+    while start and text[start - 1].isalpha():
+        start -= 1
+    return text[start:end]
+
+
 def candidates(words: Iterable[str]) -> Iterator[str]:
     """The entries that match any of the distinct ``words``; one that ends in a blank matches whole words only."""
     starts = set()
@@ -109,9 +119,8 @@ class Lexicon:
             whole = end == len(text) or not text[end].isalpha()
             entry = max((e for e in entries if whole or e[-1] != " "), key=self.weights.__getitem__, default=None)
             if entry is not None:
-                before = WORD.findall(text, max(0, start - 40), start)
-                after = WORD.search(text, end, end + 80) if whole else WORD.search(text, end + 1, end + 80)
-                yield self.weights[entry], (before[-1] if before else "", entry), (entry, after[0] if after else "")
+                after = WORD.search(text, end if whole else end + 1)
+                yield self.weights[entry], (word_before(text, start), entry), (entry, after[0] if after else "")
 
     def density(self, text: str, automaton) -> float:
         """Log of the weight of all hits over the root of the length in typical documents."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
 from skyledger.llm.tables import stored
-from skyledger.llm.vectors import k_means, matrix, sample, usable
+from skyledger.llm.vectors import k_means, matrix, samples, usable
 
 #: Rows that the index is fitted on, at most.
 SAMPLE_ROWS = 20_000
@@ -46,6 +46,11 @@ class ProductQuantiser:
         columns = [c for c in np.array_split(np.arange(units.shape[1]), PARTS) if len(c)]
         return cls(centres, columns, [k_means(rest[:, c], CODES) for c in columns])
 
+    @classmethod
+    def unfitted(cls, length: int) -> ProductQuantiser:
+        """One list and one code for all vectors of a length so rare that none was sampled: all are compared exactly."""
+        return cls(np.zeros((1, length)), [np.arange(length)], [np.zeros((1, length))])
+
     @staticmethod
     def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
@@ -79,6 +84,12 @@ class ProductQuantiser:
         return np.sqrt(total)
 
 
+def units_of(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, first by their largest component so that squares neither overflow nor vanish."""
+    scaled = vectors / np.abs(vectors).max(axis=1)[:, None]
+    return scaled / np.linalg.norm(scaled, axis=1)[:, None]
+
+
 def compare(index: ProductQuantiser, of_list: int, queries: pd.DataFrame, targets: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Per vector of a block the copies it is linked with, and the smallest id it reaches within the block."""
     distance = math.sqrt(2 - 2 * cosine)
@@ -110,9 +121,9 @@ def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     Vectors are linked if their labels are equal and their cosine is ``cosine`` or more, in double precision.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id reached over links,
-    ``kept`` says whether that is the row's own. Null labels, and vectors that are null, zero, of odd length or hold
-    null or non-finite components, link with nothing. Equal vectors are compared once. A null ``vec_id`` takes no
-    part and is kept.
+    ``kept`` says whether that is the row's own. Null labels, and vectors that are null, zero or hold null or
+    non-finite components, link with nothing. Equal vectors are compared once. A null ``vec_id`` takes no
+    part and is kept. Vectors of different lengths aren't linked.
     """
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
     valid = usable(rows.filter("vec_id IS NOT NULL AND label IS NOT NULL"))
@@ -120,35 +131,36 @@ def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
     number = first.count()
     if not number:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    points = sample(first, SAMPLE_ROWS, key="id")
-    index = ProductQuantiser.fit(points / np.linalg.norm(points, axis=1)[:, None], max(1, round(math.sqrt(number) / 4)))
+    lists = max(1, round(math.sqrt(number) / 4))
+    fitted = {points.shape[1]: ProductQuantiser.fit(units_of(points), lists) for points in samples(first, SAMPLE_ROWS, key="id")}
+    index = lambda length: fitted.get(length) or ProductQuantiser.unfitted(length)
     distance = math.sqrt(2 - 2 * cosine)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
-            for at in range(0, len(whole), 1_000):
-                batch = whole.iloc[at:at + 1_000]
-                units = matrix(batch["embedding"])
-                units /= np.abs(units).max(axis=1)[:, None]  # so that squares neither overflow nor vanish
-                units /= np.linalg.norm(units, axis=1)[:, None]
-                lists, codes, error = index.encode(units)
-                yield pd.DataFrame({
-                    "label": batch["label"].to_numpy(), "id": batch["id"].to_numpy(), "copies": batch["copies"].to_numpy(), "list": lists,
-                    "probes": index.probes(units, lists, distance), "codes": [c.tobytes() for c in codes], "error": error,
-                    "unit": [u.tobytes() for u in units],
-                })
+            for length, same in whole.groupby(whole["embedding"].map(len)):
+                for at in range(0, len(same), 1_000):
+                    batch = same.iloc[at:at + 1_000]
+                    units = units_of(matrix(batch["embedding"]))
+                    lists, codes, error = index(length).encode(units)
+                    yield pd.DataFrame({
+                        "label": batch["label"].to_numpy(), "length": length, "id": batch["id"].to_numpy(), "copies": batch["copies"].to_numpy(),
+                        "list": lists, "probes": index(length).probes(units, lists, distance), "codes": [c.tobytes() for c in codes],
+                        "error": error, "unit": [u.tobytes() for u in units],
+                    })
 
     kind = first.schema["label"].dataType.simpleString()
     coded = stored(first.mapInPandas(encode, (
-        f"label {kind}, id long, copies long, list int, probes array<int>, codes binary, error double, unit binary"
+        f"label {kind}, length int, id long, copies long, list int, probes array<int>, codes binary, error double, unit binary"
     )), "codes")
     asked = coded.withColumn("list", F.explode("probes"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
-    held = coded.groupBy("label", "list").agg(blocks.alias("targets"))
-    sizes = held.join(asked.groupBy("label", "list").agg(blocks.alias("queries")), ["label", "list"])
+    of = ["label", "length", "list"]
+    held = coded.groupBy(of).agg(blocks.alias("targets"))
+    sizes = held.join(asked.groupBy(of).agg(blocks.alias("queries")), of)
     fields = ["id", "copies", "codes", "error", "unit"]
-    spread = lambda side, own, other, flag: side.join(sizes, ["label", "list"]).select(
-        "label", "list", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[0]),
+    spread = lambda side, own, other, flag: side.join(sizes, of).select(
+        *of, F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[0]),
         F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0]), F.lit(flag).alias("asks"), *fields,
     )
     met = spread(asked, "queries", "targets", True).unionByName(spread(coded, "targets", "queries", False))
@@ -157,9 +169,9 @@ def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
         queries, targets = group[group["asks"]], group[~group["asks"]]
         if not len(queries) or not len(targets):
             return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
-        return compare(index, int(group["list"].iloc[0]), queries, targets, cosine)
+        return compare(index(int(group["length"].iloc[0])), int(group["list"].iloc[0]), queries, targets, cosine)
 
-    found = stored(met.groupBy("label", "list", "q", "t").applyInPandas(block, "id long, links long, root long"), "links")
+    found = stored(met.groupBy(*of, "q", "t").applyInPandas(block, "id long, links long, root long"), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root"), "id", "root")
     classes = first.join(counts, "id", "left").join(components, "id", "left").select(

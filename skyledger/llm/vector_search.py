@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skyledger.llm.tables import stored
 from skyledger.llm.vectors import matrix, usable
 
 #: Lines to project on; half the width of a window for radius 1; by which factor windows widen.
@@ -102,30 +103,30 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFr
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id long, rank int, vec_id long, score double``, ranks
     from 1, equal scores by the smaller id. A query's own id is no candidate; with fewer than ``k`` candidates all
-    are returned. Null ids, and vectors that are null, zero, of odd length or hold null or non-finite components,
-    take no part. Scores are inner products of the original vectors in double precision.
+    are returned. Null ids, and vectors that are null, zero or hold null or non-finite components, take no part;
+    candidates have the length of the query. Scores are inner products of the original vectors in double precision.
     """
     select = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").filter("vec_id IS NOT NULL")
-    vectors = usable(select(table))
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    stats = vectors.agg(F.count("*").alias("n"), F.max(F.sqrt(squares)).alias("longest"), F.max(F.size("embedding")).alias("length")).first()
-    asked = usable(select(queries)).filter(F.size("embedding") == (stats["length"] or 0))
-    blocks, asked_blocks = max(1, -(-stats["n"] // BLOCK_VECTORS)), max(1, -(-asked.count() // BLOCK_QUERIES))
-    longest = stats["longest"]
-
-    def deal(df: DataFrame, own: str, n: int, other: str, m: int, asks: bool) -> DataFrame:
-        return df.select(
-            F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))).alias(other),
-            F.lit(asks).alias("asks"), "vec_id", "embedding",
+    sized = lambda df: usable(select(df)).withColumn("length", F.size("embedding"))
+    vectors, asked = sized(table), sized(queries)
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    blocks = lambda size: F.ceil(F.count("*") / size).cast("int")
+    sizes = stored(vectors.groupBy("length").agg(blocks(BLOCK_VECTORS).alias("t"), F.max(norm).alias("longest")).join(
+        asked.groupBy("length").agg(blocks(BLOCK_QUERIES).alias("q")), "length"), "sizes")
+
+    def deal(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        return df.join(sizes, "length").select(
+            "length", "longest", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), F.lit(asks).alias("asks"), "vec_id", "embedding",
         )
 
-    met = deal(vectors, "t", blocks, "q", asked_blocks, False).unionByName(deal(asked, "q", asked_blocks, "t", blocks, True))
+    met = deal(vectors, "t", "q", False).unionByName(deal(asked, "q", "t", True))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         ask, held = group[group["asks"]], group[~group["asks"]]
         if not len(ask) or not len(held):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        index = CollisionIndex(held["vec_id"].to_numpy(np.int64), matrix(held["embedding"]), longest)
+        index = CollisionIndex(held["vec_id"].to_numpy(np.int64), matrix(held["embedding"]), float(held["longest"].iloc[0]))
         own = ask["vec_id"].to_numpy(np.int64)
         found = index.search(matrix(ask["embedding"]), own, k)
         return pd.DataFrame({
@@ -133,6 +134,6 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFr
             "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([s for _, s in found]),
         })
 
-    found = met.groupBy("t", "q").applyInPandas(search, "query_id long, vec_id long, score double")
+    found = met.groupBy("length", "t", "q").applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

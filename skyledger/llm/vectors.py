@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 def usable(table: DataFrame, column: str = "embedding") -> DataFrame:
     """The rows whose vector can be compared, with the column cast to ``array<double>``.
 
-    Left out are vectors that are null, empty or zero, hold null or non-finite components, or have another length
-    than most others.
+    Left out are vectors that are null, empty or zero, or hold null or non-finite components. Vectors may differ in
+    length; only those of one length can be compared with each other.
     """
     rows = table.withColumn(column, F.col(column).cast("array<double>"))
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.filter(finite & F.exists(column, lambda x: x != 0))
-    lengths = rows.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.filter(F.size(column) == (lengths["length"] if lengths else 0))
+    return rows.filter(finite & F.exists(column, lambda x: x != 0))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
@@ -26,10 +24,10 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
 
 
-def sample(table: DataFrame, rows: int, key: str = "vec_id", column: str = "embedding") -> np.ndarray:
-    """At most ``rows`` vectors with the smallest hashes of their keys, for fitting an index."""
-    chosen = table.select(key, column).orderBy(F.xxhash64(key), key).limit(rows).select(column).toPandas()
-    return matrix(chosen[column]) if len(chosen) else np.zeros((0, 1))
+def samples(table: DataFrame, rows: int, key: str = "vec_id", column: str = "embedding") -> list[np.ndarray]:
+    """At most ``rows`` vectors with the smallest hashes of their keys, for fitting an index; a matrix per length."""
+    chosen = table.select(key, column).orderBy(F.xxhash64(key), key).limit(rows).select(column).toPandas()[column]
+    return [matrix(vectors) for _, vectors in chosen.groupby(chosen.map(len))]
 
 
 def k_means(points: np.ndarray, k: int, rounds: int = 8, seed: int = 5) -> np.ndarray:

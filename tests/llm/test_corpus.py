@@ -190,6 +190,26 @@ def test_nearest_vectors_recall(vectors):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_vectors_meet_those_of_their_length(spark, monkeypatch):
+    short, long = [[1.0, 0.1], [1.0, 0.11], [-1.0, 3.0]], [[1.0, 0.0, k / 50] for k in range(7)]
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(short + long)], "vec_id long, embedding array<double>, label int")
+    for rows in (20_000, 1):  # with one sampled row, one of the lengths has no fitted index
+        monkeypatch.setattr(vector_duplicates, "SAMPLE_ROWS", rows)
+        got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.vector_duplicates(table).collect()}
+        assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), **{k: (6, 3) for k in range(3, 10)}}
+    found = vector_search.nearest_vectors(table, table.filter("vec_id IN (0, 3)"), 5).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), *((3, k, 3 + k) for k in range(1, 6))]
+
+
+def test_exception_phrases_with_long_neighbours():
+    long = "x" * 200
+    lexicon = toxicity.Lexicon({"grobble ": 3.0}, {(long, "grobble "), ("grobble ", long)})
+    found = lexicon.automaton()
+    for text in (f"{long} grobble", f"{long}{' .' * 90}grobble", f"grobble {long}", f"grobble {'.' * 200} {long}"):
+        assert lexicon.density(text, found) == 0
+    assert lexicon.density(f"{long}x grobble", found) > 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == byte_bpe.encode_documents(none, RANKS).count() == 0
