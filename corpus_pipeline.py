@@ -2,6 +2,9 @@
 
 Toxic and low-quality documents are dropped, one document of each group of near-duplicates stays, and what is left
 is tokenised and packed. Every stage reads all that the one before kept.
+
+Null texts count as empty: they get a score like any other, are no near-duplicates, and are packed as an end token.
+The filtering stages keep rows with a null id and all columns as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -13,18 +16,23 @@ from skyledger.llm import labelled, near_duplicates, quality, queries, toxicity
 from skyledger.llm.tables import stored
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """``text`` and the whole ``row`` of each document, so that scores can't clash with its columns."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity lexicon doesn't reject."""
     sample = labelled.labelled_sample(docs, queries.read(spark, sf_dir, "labels"), "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_lexicon(sample))
-    return scored.filter(F.col("toxicity") < queries.TOXIC).select(docs.columns)
+    scored = toxicity.score_toxicity(beside_text(docs), toxicity.fit_lexicon(sample))
+    return scored.filter(F.col("toxicity") < queries.TOXIC).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules don't reject."""
     sample = labelled.labelled_sample(docs, queries.read(spark, sf_dir, "labels"), "quality")
-    scored = quality.score_quality(docs, quality.fit_rules(sample))
-    return scored.filter(F.col("quality") >= queries.GOOD).select(docs.columns)
+    scored = quality.score_quality(beside_text(docs), quality.fit_rules(sample))
+    return scored.filter(F.col("quality") >= queries.GOOD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
