@@ -10,6 +10,8 @@ to a new folder below the cluster's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import time
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from skyledger.operators import history as HI
 from skyledger.operators import inventory as INV
 from skyledger.operators import settlement as ST
 from skyledger.plans import analyses as AN
+from skyledger.plans import demand as DE
 from skyledger.plans import quality as QA
 from skyledger.plans import reports as RP
 from skyledger.plans import warehouse as WH
@@ -386,6 +389,38 @@ def book_to_report(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_
     return RP.revenue_after_settlement(WH.warehouse_fact_view(warehouse), new)
 
 
+def unmet_demand(spark: SparkSession, location: str) -> DataFrame:
+    """Booking requests refused for their seats per route, and how many of them the same flight still had room for."""
+    src, requests = open_sources(spark, location), TB.read_requests(spark, location)
+    return DE.unmet_demand(src, requests, ST.settle(src, requests))
+
+
+def daily_loads(spark: SparkSession, location: str, first: str = SNAPSHOT_AS_OF, days: int = 8,
+                folder: str | None = None) -> DataFrame:
+    """Scheduled loads on ``days`` successive days, each from the sources as they stood at that moment.
+
+    The first run builds the warehouse in ``folder``, later ones refresh it. Returns per run what it loaded and how
+    facts, revenue and seats then stood.
+    """
+    src = open_sources(spark, location)
+    feeds = {name: TB.read_feed(spark, location, feed) for name, feed in (
+        ("customers", "customer_changes"), ("bookings", "booking_changes"), ("booking_items", "item_changes"))}
+    store = _store(spark, "daily_loads", folder)
+    start = datetime.fromisoformat(first)
+    reports = []
+    for moment in (start + timedelta(days=n) for n in range(days)):
+        as_of = str(moment)
+        # A load reads its sources several times, so the feeds are applied once and the outcome is kept.
+        today = TB.stored_sources(INV.with_sold_seats(CH.sources_at(src, feeds, as_of)), session.run_folder(spark, "daily_sources"))
+        if moment == start:
+            run = WH.build_warehouse(today, store, as_of)
+        else:
+            # From the epoch on, since an item may arrive long after its booking was made.
+            run = WH.refresh_warehouse(today, store, as_of, since=WH.EPOCH)
+        reports.append(WH.load_report(store, as_of, run.records["fact_bookings"]))
+    return reduce(DataFrame.unionAll, reports)
+
+
 def load_status(spark: SparkSession, location: str, as_of: str = SNAPSHOT_AS_OF,
                 failed_only: bool = False) -> DataFrame:
     """Load records of a warehouse built and then refreshed from the tables, newest first.

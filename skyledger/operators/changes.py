@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.first_come import first_come
+from skyledger.sources.tables import Sources
 
 
 def latest_changes(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -34,6 +35,15 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFram
     return untouched.unionByName(upserts)
 
 
+def sources_at(src: Sources, feeds: dict[str, DataFrame], as_of: str) -> Sources:
+    """The operational tables as they stood at ``as_of``: ``feeds`` by table name, applied as far as committed by then."""
+    moment = F.lit(as_of).cast("timestamp")
+    return src.with_tables(**{
+        name: apply_changes(getattr(src, name), feed.filter(F.col("committed_at") <= moment), getattr(src, name).columns[0])
+        for name, feed in feeds.items()
+    })
+
+
 def insert_ignore(table: DataFrame, candidates: DataFrame, order_col: str, key: str,
                   unique_cols: list[str]) -> DataFrame:
     """Bulk insert that skips every candidate colliding on ``key`` or a non-NULL unique column.

@@ -42,6 +42,14 @@ def inventory_snapshot(src: Sources, as_of: str) -> DataFrame:
     )
 
 
+def with_sold_seats(src: Sources) -> Sources:
+    """The sources with each seat's availability taken from the bookings: free unless a CONFIRMED one names it."""
+    confirmed = src.bookings.filter(F.col("status") == "CONFIRMED").select("booking_id")
+    sold = src.booking_items.join(confirmed, "booking_id", "left_semi").select("seat_id").distinct()
+    seats = src.seats.drop("is_available").join(sold.withColumn("_sold", F.lit(True)), "seat_id", "left")
+    return src.with_tables(seats=seats.withColumn("is_available", F.col("_sold").isNull()).select(*src.seats.columns))
+
+
 SNAPSHOT_COLUMNS = ["seat_id", "flight_id", "snapshot_date", "is_available", "is_booked", "days_until_departure"]
 
 

@@ -47,12 +47,16 @@ NO_OP = "NO_OP"
 
 @dataclass(frozen=True)
 class Settlement:
-    """Outcome per request, what the requests changed, and the tables after applying them."""
+    """Outcome per request, what the requests changed, and the tables after applying them.
+
+    ``seat_events`` lists each time that a seat was taken or freed, ``seat_changes`` only where that left each seat.
+    """
 
     outcomes: DataFrame
     new_bookings: DataFrame
     new_items: DataFrame
     cancelled: DataFrame
+    seat_events: DataFrame
     seat_changes: DataFrame
     bookings: DataFrame
     seats: DataFrame
@@ -280,8 +284,9 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     cancelled = src.bookings.select("booking_id").limit(0)
     if cancel_out is not None:
         cancelled = cancel_out.filter(F.col("outcome") == CANCELLED).select("booking_id")
-    changes = _seat_changes(src, book_out, cancel_out)
-    return Settlement(outcomes, new_bookings, new_items, cancelled, changes,
+    events = _seat_events(src, book_out, cancel_out)
+    changes = events.groupBy("seat_id").agg(F.max_by("is_available", _ordered()).alias("is_available"))
+    return Settlement(outcomes, new_bookings, new_items, cancelled, events, changes,
                       with_cancelled(src.bookings, cancelled).unionByName(new_bookings), with_changes(src.seats, changes))
 
 
@@ -337,15 +342,15 @@ def _new_rows(spark, src: Sources, book_out: DataFrame | None) -> tuple[DataFram
     return bookings.select(*src.bookings.columns), items.select(*src.booking_items.columns)
 
 
-def _seat_changes(src: Sources, book_out: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
-    """Seats that the requests took or freed, with their availability afterwards: the last such event per seat wins."""
-    changes = src.seats.select("seat_id", F.lit(None).cast("timestamp").alias("requested_at"),
-                               F.lit(None).cast("long").alias("request_id"), "is_available").limit(0)
+def _seat_events(src: Sources, book_out: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
+    """Each time that a request took or freed a seat, with the seat's availability afterwards."""
+    events = src.seats.select("seat_id", F.lit(None).cast("timestamp").alias("requested_at"),
+                              F.lit(None).cast("long").alias("request_id"), "is_available").limit(0)
     if book_out is not None:
-        changes = changes.unionAll(book_out.filter(F.col("outcome") == CONFIRMED).select(
+        events = events.unionAll(book_out.filter(F.col("outcome") == CONFIRMED).select(
             F.explode("taken"), "requested_at", "request_id", F.lit(False)))
     if cancel_out is not None:
-        changes = changes.unionAll(cancel_out.filter(F.col("outcome") == CANCELLED).join(
+        events = events.unionAll(cancel_out.filter(F.col("outcome") == CANCELLED).join(
             src.booking_items.select("booking_id", "seat_id"), "booking_id").select(
             "seat_id", "requested_at", "request_id", F.lit(True)))
-    return changes.groupBy("seat_id").agg(F.max_by("is_available", _ordered()).alias("is_available"))
+    return events

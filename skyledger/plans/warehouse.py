@@ -54,6 +54,10 @@ METADATA_SCHEMA = T.StructType([
 EPOCH = "1970-01-01 00:00:00"
 
 
+#: The partition of facts whose booking has no time; it sorts after all months, so every load looks into it.
+NO_MONTH = "none"
+
+
 def stored_facts(facts: DataFrame, as_of: str) -> DataFrame:
     """Fact rows as stored: the fact columns, the booking status as a degenerate dimension,
     load time and the booking-month partition column."""
@@ -62,7 +66,7 @@ def stored_facts(facts: DataFrame, as_of: str) -> DataFrame:
         *FX.FACT_COLUMNS,
         F.col("status").alias("booking_status"),
         F.lit(as_of).cast("timestamp").alias("etl_loaded_at"),
-        F.date_format("booked_at", "yyyy-MM").alias("booking_month"),
+        F.coalesce(F.date_format("booked_at", "yyyy-MM"), F.lit(NO_MONTH)).alias("booking_month"),
     )
 
 
@@ -173,6 +177,24 @@ def fact_load(store: TableStore) -> DataFrame:
     return facts.crossJoin(record.select("status", F.col("last_etl_timestamp").alias("watermark"), "error_message"))
 
 
+def unflagged() -> F.Column:
+    """Whether a stored fact counts as active; the flag is null where the booking had no status when it was loaded."""
+    return ~F.coalesce("is_cancelled", F.lit(False))
+
+
+def load_report(store: TableStore, as_of: str, new_facts: int) -> DataFrame:
+    """One row on the warehouse after the run at ``as_of``, which loaded ``new_facts`` facts."""
+    active = F.when(unflagged(), F.col("price"))
+    facts = store.read("fact_bookings").agg(
+        F.count("*").alias("total_facts"), F.count_if("is_cancelled").alias("cancelled_facts"),
+        F.coalesce(F.sum(active), F.lit(0)).cast("decimal(20,2)").alias("active_revenue"),
+    )
+    today = store.read("fact_seat_inventory").filter(F.col("snapshot_date") == F.lit(as_of[:10]).cast("date"))
+    moment = F.lit(as_of).cast("timestamp").alias("as_of")
+    return facts.crossJoin(today.agg(F.count_if("is_available").alias("open_seats"))).select(
+        moment, F.lit(new_facts).cast("long").alias("new_facts"), "total_facts", "cancelled_facts", "active_revenue", "open_seats")
+
+
 def build_warehouse(src: Sources, store: TableStore, as_of: str) -> LoadResult:
     """First load of the warehouse from the operational snapshot at ``as_of``."""
     spark = src.flights.sparkSession
@@ -260,12 +282,14 @@ def new_facts(src: Sources, existing: DataFrame, since: str, lookback_days: int)
 
     Both sides are restricted to the window before the anti join: the new
     side by a pushed-down filter on ``booked_at``, the loaded side by its
-    booking-month partitions, so the join never touches older months.
+    booking-month partitions, so the join never touches older months. Facts without
+    a booking time are always looked at.
     """
     low = F.lit(since).cast("timestamp") - F.expr(f"INTERVAL {int(lookback_days)} DAYS")
-    facts = FX.booking_facts(src).filter(F.col("booked_at") > low)
+    recent = F.col("booked_at").isNull() | (F.col("booked_at") > low)
+    facts = FX.booking_facts(src).filter(recent)
     loaded = existing.filter(
-        (F.col("booking_month") >= F.date_format(low, "yyyy-MM")) & (F.col("booked_at") > low)
+        (F.col("booking_month") >= F.date_format(low, "yyyy-MM")) & recent
     ).select("booking_item_id")
     return facts.join(loaded, "booking_item_id", "left_anti")
 
@@ -274,7 +298,7 @@ def sync_cancellations(facts: DataFrame, bookings: DataFrame, as_of: str) -> Dat
     """Flags active facts whose booking is now CANCELLED and stamps ``as_of``; never reverses a flag."""
     cancelled = bookings.filter(F.col("status") == "CANCELLED").select("booking_id").distinct()
     marked = facts.join(cancelled.withColumn("_now_cancelled", F.lit(True)), "booking_id", "left")
-    flip = (~F.col("is_cancelled")) & F.coalesce(F.col("_now_cancelled"), F.lit(False))
+    flip = unflagged() & F.coalesce(F.col("_now_cancelled"), F.lit(False))
     flipped = {
         "is_cancelled": F.lit(True),
         "cancelled_at": F.lit(as_of).cast("timestamp"),
@@ -350,7 +374,7 @@ def _refresh(src: Sources, store: TableStore, segs: list[Segment], as_of: str, l
         current = store.read("fact_bookings", out)
         cancelled = src.bookings.filter(F.col("status") == "CANCELLED").select("booking_id")
         months = [
-            r[0] for r in current.filter(~F.col("is_cancelled")).select("booking_id", "booking_month")
+            r[0] for r in current.filter(unflagged()).select("booking_id", "booking_month")
             .join(cancelled, "booking_id", "left_semi").select("booking_month").distinct().collect()
         ]
         if months:

@@ -53,6 +53,13 @@ def read_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> So
     return Sources(**{name: read_table(spark, location, name, fmt) for name in schemas.SOURCE_SCHEMAS})
 
 
+def stored_sources(src: Sources, folder: str) -> Sources:
+    """Writes the operational tables to the new ``folder`` and returns them as read from there."""
+    for name in schemas.SOURCE_SCHEMAS:
+        getattr(src, name).write.parquet(table_path(folder, name))
+    return read_sources(src.flights.sparkSession, folder)
+
+
 def read_requests(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "booking_requests")
 

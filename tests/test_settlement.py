@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger import loads
 from skyledger.operators import settlement as ST
 from skyledger.operators.first_come import first_come
 from skyledger.sources import tables as TB
@@ -16,8 +17,12 @@ FARES = {"BUSINESS": 10000, "ECONOMY": 5000}
 
 
 def sequential(seats: pd.DataFrame, customers: pd.DataFrame, bookings: pd.DataFrame,
-               items: pd.DataFrame, requests: pd.DataFrame, books=True, cancels=True, single_only=False):
-    """Reference model: applies requests in order against in-memory state."""
+               items: pd.DataFrame, requests: pd.DataFrame, books=True, cancels=True, single_only=False, room=None):
+    """Reference model: applies requests in order against in-memory state.
+
+    ``room`` receives how many seats of the flight were free when a request was refused for its seats.
+    """
+    on_flight = seats.groupby("flight_id").seat_id.apply(list).to_dict()
     free = dict(zip(seats.seat_id, seats.is_available))
     by_number: dict[tuple, list[int]] = {}
     for sid, fid, num in zip(seats.seat_id, seats.flight_id, seats.seat_number):
@@ -56,6 +61,8 @@ def sequential(seats: pd.DataFrame, customers: pd.DataFrame, bookings: pd.DataFr
             open_seats = [found[:1] for found in open_seats]
         if not names or len(set(names)) < len(names) or any(len(found) != 1 for found in open_seats):
             out[r.request_id] = "SEAT_UNAVAILABLE"
+            if room is not None:
+                room[r.request_id] = sum(bool(free[s]) for s in on_flight.get(r.flight_id, []))
         elif pd.isna(r.total_price):
             out[r.request_id] = "INVALID_REQUEST"
         elif r.customer_id not in known:
@@ -91,6 +98,30 @@ def test_settlement_matches_sequential_model(spark, data_dir, mode, scale):
         assert held == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_unmet_demand_matches_sequential_model(spark, data_dir, scale):
+    loc = str(data_dir / scale)
+    src, requests = TB.read_sources(spark, loc), TB.read_requests(spark, loc).toPandas()
+    pdf = {n: getattr(src, n).toPandas() for n in ("seats", "customers", "bookings", "booking_items", "flights")}
+    room: dict[int, int] = {}
+    outcomes, _ = sequential(pdf["seats"], pdf["customers"], pdf["bookings"], pdf["booking_items"], requests, room=room)
+    routes = {f.flight_id: (f.origin, f.destination) for f in pdf["flights"].itertuples()}
+    want: dict[tuple, list[int]] = {}
+    for r in requests.drop_duplicates("request_id").itertuples():
+        if r.action != "BOOK" or r.flight_id not in routes:
+            continue
+        row = want.setdefault(routes[r.flight_id], [0] * 5)
+        refused = outcomes[r.request_id] == "SEAT_UNAVAILABLE"
+        seats = len({n for n in (r.seat_numbers if r.seat_numbers is not None else []) if n is not None})
+        row[0] += 1
+        row[1] += outcomes[r.request_id] == "CONFIRMED"
+        row[2] += refused
+        row[3] += seats * refused
+        row[4] += refused and 0 < seats <= room[r.request_id]
+    got = {(r.origin, r.destination): list(r)[2:] for r in loads.unmet_demand(spark, loc).collect()}
+    assert got == want and sum(row[4] for row in want.values()) > 0
+
+
 def test_first_request_takes_a_seat_without_python_or_a_task_per_flight(spark):
     # All requests are for one flight: seat 1 is wanted by most, seat 2 is taken, 3 and 4 share a number.
     seats = spark.createDataFrame([(1, True), (2, False), (3, True), (4, True)], "seat_id long, is_available boolean")
