@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by product quantisation.
 
 Unit vectors are put into inverted lists by their nearest coarse centre, and what is left after subtracting it is
-coded per subspace by the nearest entry of a small codebook. A vector is looked up in every list that can hold a
-vector within the wanted distance, which follows from the planes between centres, so no link is lost. In a list,
-distances to all codes come from a table of subspace distances; codes that can't be near, given how far each lies
-from its vector, are dropped and the rest is compared exactly. Long lists are compared in blocks of bounded size,
-which report counts per vector and links that join components.
+coded per subspace by the nearest entry of a small codebook. Vectors of one label meet in pairs of blocks of bounded
+size. There each list is compared with all lists that can hold a vector within the wanted distance, which follows from
+the planes between centres, so no link is lost. Distances to all codes come from a matrix product; codes that can't be
+near, given how far each lies from its vector, are dropped and the rest is compared exactly. Blocks report counts per
+vector and links that join components.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ from skyledger.llm.vectors import k_means, matrix, samples, usable
 SAMPLE_ROWS = 20_000
 #: Subspaces and codebook entries of each.
 PARTS, CODES = 8, 32
-#: Vectors on either side of a comparison.
-BLOCK = 1_024
+#: Coarse lists, at most.
+LISTS = 64
+#: Numbers in a block of vectors, vectors that are compared with a block at once, and pairs compared exactly at once.
+BLOCK_VALUES, TILE, PAIRS = 2**21, 256, 50_000
+#: Tasks that the pairs of blocks are dealt to, at most.
+MOST_TASKS = 20_000
 
 
 @dataclass
@@ -63,25 +67,19 @@ class ProductQuantiser:
         coded = np.concatenate([book[codes[:, k]] for k, book in enumerate(self.codebooks)], axis=1)
         return lists, codes.astype(np.uint8), np.linalg.norm(rest - coded, axis=1)
 
-    def probes(self, units: np.ndarray, lists: np.ndarray, distance: float) -> list[np.ndarray]:
-        """Per vector all lists that can hold a vector within ``distance`` of it.
+    def reached(self, units: np.ndarray, of_list: int, distance: float) -> np.ndarray:
+        """For each list whether it can hold a vector within ``distance`` of one of these vectors of ``of_list``.
 
         A vector in another list lies beyond the plane halfway between the two centres, so that plane must be
         within reach.
         """
         squares = (self.centres**2).sum(1) - 2 * units @ self.centres.T
-        beyond = squares - squares[np.arange(len(units)), lists][:, None]
-        between = np.sqrt(np.maximum(((self.centres[lists][:, None] - self.centres) ** 2).sum(2), 0))
-        return [np.flatnonzero(row) for row in beyond <= 2 * distance * between + 1e-9]
+        between = np.linalg.norm(self.centres - self.centres[of_list], axis=1)
+        return (squares - squares[:, [of_list]] <= 2 * distance * between + 1e-9).any(axis=0)
 
-    def distances(self, units: np.ndarray, of_list: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from vectors to the codes of one list, summed up from subspace tables."""
-        rest = units - self.centres[of_list]
-        total = np.zeros((len(units), len(codes)))
-        for k, (c, book) in enumerate(zip(self.columns, self.codebooks, strict=True)):
-            table = ((rest[:, c][:, None] - book) ** 2).sum(2)
-            total += table[:, codes[:, k]]
-        return np.sqrt(total)
+    def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The vectors that lists and codes stand for."""
+        return self.centres[lists] + np.concatenate([book[codes[:, k]] for k, book in enumerate(self.codebooks)], axis=1)
 
 
 def units_of(vectors: np.ndarray) -> np.ndarray:
@@ -90,20 +88,30 @@ def units_of(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def compare(index: ProductQuantiser, of_list: int, queries: pd.DataFrame, targets: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Per vector of a block the copies it is linked with, and the smallest id it reaches within the block."""
+def near_pairs(index: ProductQuantiser, queries: pd.DataFrame, targets: pd.DataFrame, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs with at least this cosine, a tile of queries at a time."""
     distance = math.sqrt(2 - 2 * cosine)
-    a, b = (np.stack([np.frombuffer(u) for u in side["unit"]]) for side in (queries, targets))
-    codes = np.stack([np.frombuffer(c, np.uint8) for c in targets["codes"]])
-    near = index.distances(a, of_list, codes) <= distance + targets["error"].to_numpy() + 1e-6
-    q, t = np.nonzero(near & (queries["id"].to_numpy()[:, None] != targets["id"].to_numpy()))
-    linked = np.concatenate([np.zeros(0, bool), *(
-        np.einsum("ij,ij->i", a[q[at:at + 50_000]], b[t[at:at + 50_000]]) >= cosine for at in range(0, len(q), 50_000)
-    )])
-    q, t = q[linked], t[linked]
-    links = np.bincount(q, weights=targets["copies"].to_numpy()[t], minlength=len(a)).astype(np.int64)
-    ids, place = np.unique(np.concatenate([queries["id"].to_numpy()[q], targets["id"].to_numpy()[t]]), return_inverse=True)
-    left, right = place[:len(q)], place[len(q):]
+    a, b = (np.frombuffer(b"".join(side["unit"])).reshape(len(side), -1) for side in (queries, targets))
+    lists, of = targets["list"].to_numpy(), queries["list"].to_numpy()
+    coded = index.decode(lists, np.frombuffer(b"".join(targets["codes"]), np.uint8).reshape(len(targets), -1))
+    # A code within reach has at least this inner product with the vector; the last term is more than rounding takes.
+    least = (1 + (coded**2).sum(1) - (distance + targets["error"].to_numpy()) ** 2) / 2 - 1e-5
+    coded, least = coded.astype(np.float32), least.astype(np.float32)
+    for of_list in np.unique(of):
+        members = np.flatnonzero(of == of_list)
+        for rows in (members[at:at + TILE] for at in range(0, len(members), TILE)):
+            places = np.flatnonzero(index.reached(a[rows], of_list, distance)[lists])
+            q, t = np.nonzero(a[rows].astype(np.float32) @ coded[places].T >= least[places])
+            q, t = rows[q], places[t]
+            exact = [np.einsum("ij,ij->i", a[q[at:at + PAIRS]], b[t[at:at + PAIRS]]) >= cosine for at in range(0, len(q), PAIRS)]
+            linked = np.concatenate([np.zeros(0, bool), *exact])
+            yield q[linked], t[linked]
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ids as one link per id, to the smallest id that it reaches over them."""
+    ids, place = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = place[:len(left)], place[len(left):]
     root = np.arange(len(ids))
     while True:
         before = root.copy()
@@ -111,9 +119,25 @@ def compare(index: ProductQuantiser, of_list: int, queries: pd.DataFrame, target
         np.minimum.at(root, right, root[left])
         root = root[root]
         if (root == before).all():
-            break
-    counts = dict(zip(queries["id"].tolist(), links.tolist(), strict=True))
-    return pd.DataFrame({"id": ids, "links": [counts.get(i, 0) for i in ids.tolist()], "root": ids[root]}).astype("int64")
+            return ids, ids[root]
+
+
+def compare(index: ProductQuantiser, queries: pd.DataFrame, targets: pd.DataFrame | None, cosine: float) -> pd.DataFrame:
+    """Per vector of two blocks, or of one, the copies it is linked with, and the smallest id it reaches within them."""
+    other = queries if targets is None else targets
+    ids, names = queries["id"].to_numpy(), other["id"].to_numpy()
+    copies, held = queries["copies"].to_numpy(), other["copies"].to_numpy()
+    links, back = np.zeros(len(ids), np.int64), np.zeros(len(names), np.int64)
+    joined = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for q, t in near_pairs(index, queries, other, cosine):
+        wanted = (ids[q] != names[t]) & ((q < t) | (targets is not None))
+        q, t = q[wanted], t[wanted]
+        if len(q):
+            np.add.at(links, q, held[t])
+            np.add.at(back, t, copies[q])
+            joined = stars(np.concatenate([joined[0], ids[q]]), np.concatenate([joined[1], names[t]]))
+    counted = pd.DataFrame({"id": np.concatenate([ids, names]), "links": np.concatenate([links, back])}).query("links > 0")
+    return pd.concat([counted.assign(root=counted["id"]), pd.DataFrame({"id": joined[0], "links": 0, "root": joined[1]})]).astype("int64")
 
 
 def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -131,10 +155,9 @@ def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
     number = first.count()
     if not number:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = max(1, round(math.sqrt(number) / 4))
+    lists = min(LISTS, max(1, round(math.sqrt(number) / 4)))
     fitted = {points.shape[1]: ProductQuantiser.fit(units_of(points), lists) for points in samples(first, SAMPLE_ROWS, key="id")}
     index = lambda length: fitted.get(length) or ProductQuantiser.unfitted(length)
-    distance = math.sqrt(2 - 2 * cosine)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -145,33 +168,29 @@ def vector_duplicates(table: DataFrame, cosine: float = 0.93) -> DataFrame:
                     lists, codes, error = index(length).encode(units)
                     yield pd.DataFrame({
                         "label": batch["label"].to_numpy(), "length": length, "id": batch["id"].to_numpy(), "copies": batch["copies"].to_numpy(),
-                        "list": lists, "probes": index(length).probes(units, lists, distance), "codes": [c.tobytes() for c in codes],
+                        "list": lists, "codes": [c.tobytes() for c in codes],
                         "error": error, "unit": [u.tobytes() for u in units],
                     })
 
     kind = first.schema["label"].dataType.simpleString()
     coded = stored(first.mapInPandas(encode, (
-        f"label {kind}, length int, id long, copies long, list int, probes array<int>, codes binary, error double, unit binary"
+        f"label {kind}, length int, id long, copies long, list int, codes binary, error double, unit binary"
     )), "codes")
-    asked = coded.withColumn("list", F.explode("probes"))
-    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
-    of = ["label", "length", "list"]
-    held = coded.groupBy(of).agg(blocks.alias("targets"))
-    sizes = held.join(asked.groupBy(of).agg(blocks.alias("queries")), of)
-    fields = ["id", "copies", "codes", "error", "unit"]
-    spread = lambda side, own, other, flag: side.join(sizes, of).select(
-        *of, F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0]), F.lit(flag).alias("asks"), *fields,
-    )
-    met = spread(asked, "queries", "targets", True).unionByName(spread(coded, "targets", "queries", False))
-
-    def block(group: pd.DataFrame) -> pd.DataFrame:
-        queries, targets = group[group["asks"]], group[~group["asks"]]
-        if not len(queries) or not len(targets):
-            return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
-        return compare(index(int(group["length"].iloc[0])), int(group["list"].iloc[0]), queries, targets, cosine)
-
-    found = stored(met.groupBy(*of, "q", "t").applyInPandas(block, "id long, links long, root long"), "links")
+    of = ["label", "length"]
+    sizes = stored(coded.groupBy(of).agg(F.ceil(F.count("*") * F.col("length") / BLOCK_VALUES).cast("int").alias("blocks")), "sizes")
+    pairs = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0]
+    met = coded.join(sizes, of).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).select(
+        *of, "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "id", "copies", "list", "codes", "error", "unit",
+    ).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("other")
+    pair = [*of, "a", "b"]
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = int(group["a"].iloc[0]), int(group["b"].iloc[0])
+        side = lambda block: group[group["block"] == block].reset_index(drop=True)
+        return compare(index(int(group["length"].iloc[0])), side(a), side(b) if a != b else None, cosine)
+
+    dealt = met.repartition(min(int(pairs), MOST_TASKS), *pair)
+    found = stored(dealt.groupBy(pair).applyInPandas(meet, "id long, links long, root long"), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root"), "id", "root")
     classes = first.join(counts, "id", "left").join(components, "id", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -201,6 +202,26 @@ def test_vectors_meet_those_of_their_length(spark, monkeypatch):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), *((3, k, 3 + k) for k in range(1, 6))]
 
 
+def test_vectors_reach_lists_in_bounded_memory():
+    r = np.random.default_rng(5)
+    units = vector_duplicates.units_of(r.standard_normal((1_000, 64)))
+    index = vector_duplicates.ProductQuantiser(vector_duplicates.units_of(r.standard_normal((1_000, 64))), [], [])
+    tracemalloc.start()
+    reached = index.reached(units, 0, 0.3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert reached[0] and most < 100e6
+
+
+def test_vector_blocks_join_what_they_link(vectors, monkeypatch):
+    table = vectors[1]
+    rows = lambda: sorted(map(tuple, vector_duplicates.vector_duplicates(table).collect()))
+    whole = rows()
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VALUES", 24 * 150)
+    monkeypatch.setattr(vector_duplicates, "TILE", 16)
+    assert rows() == whole
+
+
 def test_exception_phrases_with_long_neighbours():
     long = "x" * 200
     lexicon = toxicity.Lexicon({"grobble ": 3.0}, {(long, "grobble "), ("grobble ", long)})
