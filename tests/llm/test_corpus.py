@@ -222,6 +222,18 @@ def test_vector_blocks_join_what_they_link(vectors, monkeypatch):
     assert rows() == whole
 
 
+def test_nearest_vectors_compare_few_pairs_exactly(monkeypatch):
+    x = np.random.default_rng(7).standard_normal((30_000, 48))
+    ids, compared, scores_of = np.arange(len(x)), [], vector_search.scores_of
+    monkeypatch.setattr(vector_search, "scores_of", lambda a, b, q, v: compared.append(len(q)) or scores_of(a, b, q, v))
+    own, found, _ = vector_search.search(ids, x, ids[:100], x[:100], 20)
+    scores = x[:100] @ x.T
+    scores[ids[:100], ids[:100]] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(found[own == q]) & set(true[q])) / 20 for q in range(100)]) >= 0.95
+    assert sum(compared) < 0.1 * 100 * len(x)
+
+
 def test_exception_phrases_with_long_neighbours():
     long = "x" * 200
     lexicon = toxicity.Lexicon({"grobble ": 3.0}, {(long, "grobble "), ("grobble ", long)})
