@@ -35,7 +35,7 @@ from pyspark.sql.window import Window
 from skyledger.functions import columns as C
 from skyledger.operators.first_come import first_come
 from skyledger.operators.seat_walk import EVENT_SCHEMA, walk_flights
-from skyledger.sources.tables import Sources
+from skyledger.sources.tables import Sources, stored_rows
 
 CONFIRMED = "CONFIRMED"
 SEAT_UNAVAILABLE = "SEAT_UNAVAILABLE"
@@ -100,35 +100,51 @@ def _book_requests(requests: DataFrame, single_only: bool) -> DataFrame:
     return book
 
 
-def _static_checks(book: DataFrame, seats: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per BOOK request: the seat ids it names and the rules that do not depend on order.
+def _named_seats(book: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Per BOOK request the seats of its flight with the numbers it names: request_id, named.
 
-    ``seats_exist`` is true when the list is non-empty, has no NULL or
-    repeated entry, and every entry is a seat number of the flight.
-    ``seat_ids`` and ``seat_names`` are the seats with these numbers, more
-    than there are entries where seats share a number. The request's entries are exploded and equi-joined to the flight's seats, so
-    no request ever scans a seat table.
+    Each has its ``seat_id``, the place ``pos`` of its number in the list, and the ``stretch`` of the seat's time that the
+    request's moment lies in. A cancel opens a new stretch of each seat it frees; the first stretch of a seat that
+    starts out taken can't be had and is NULL. The entries are exploded and equi-joined to the seats, so no request
+    ever scans a seat table. Copies of a request don't matter.
     """
-    entries = book.select(
-        "request_id", "flight_id", F.posexplode("seat_numbers").alias("pos", "seat_number")
-    ).filter(F.col("flight_id").isNotNull())
-    seat_ids = seats.select("seat_id", "flight_id", "seat_number")
-    matched = entries.join(seat_ids, ["flight_id", "seat_number"]).groupBy("request_id").agg(
-        F.array_sort(F.collect_set(F.struct("seat_id", "seat_number"))).alias("named")
-    ).select("request_id", F.col("named.seat_id").alias("seat_ids"), F.col("named.seat_number").alias("seat_names"))
-    known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    j = book.join(matched, "request_id", "left").join(known, "customer_id", "left")
+    entries = book.filter(F.col("flight_id").isNotNull()).select(
+        "request_id", "requested_at", "flight_id", F.posexplode("seat_numbers").alias("pos", "seat_number"))
+    state = seats.select("seat_id", "flight_id", "seat_number", "is_available")
+    stretch = F.when(F.col("is_available"), 0)
+    if freed is not None:
+        moments = freed.select(F.explode("seat_ids").alias("seat_id"), _ordered().alias("at"))
+        state = state.join(moments.groupBy("seat_id").agg(F.collect_list("at").alias("moments")), "seat_id", "left")
+        before = F.size(F.filter("moments", lambda at: at < _ordered()))
+        stretch = F.when(F.col("moments").isNotNull() & (before > 0), before).otherwise(stretch)
+    return entries.join(state, ["flight_id", "seat_number"]).groupBy("request_id").agg(
+        F.array_sort(F.collect_set(F.struct("seat_id", "pos", stretch.alias("stretch")))).alias("named"))
+
+
+def _static_checks(requests: DataFrame, seats: DataFrame, customers: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Per BOOK request the seats it names and the rules that do not depend on order.
+
+    ``hopeful`` is true when the list is non-empty, has no NULL or repeated entry, and every entry is the number of a
+    seat of the flight that can be had at the request's moment, if no earlier request took it. ``seat_ids`` are the
+    seats with these numbers, more than there are entries where seats share a number.
+    """
+    # Copies of a request meet under its id, where its seats join it without another shuffle.
+    book = requests.repartition("request_id").dropDuplicates()
+    # Few customers are unknown. They are found from the ids alone, so requests needn't be shuffled by customer.
+    asking = requests.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    unknown = stored_rows(asking.join(customers.select("customer_id"), "customer_id", "left_anti"), "unknown_customers")
+    j = book.join(_named_seats(requests, seats, freed), "request_id", "left").join(
+        unknown.withColumn("_unknown", F.lit(True)), "customer_id", "left")
     n = F.size(F.coalesce(F.col("seat_numbers"), F.array()))
-    ids = F.coalesce(F.col("seat_ids"), F.array().cast("array<bigint>"))
-    exists = (n > 0) & F.coalesce(F.size(F.array_distinct("seat_names")) == n, F.lit(False))
+    open_entries = F.array_distinct(F.transform(F.filter("named", lambda s: s["stretch"].isNotNull()), lambda s: s["pos"]))
+    hopeful = (n > 0) & (F.size(F.array_distinct("seat_numbers")) == n) & F.coalesce(F.size(open_entries) == n, F.lit(False))
+    bad = F.col("customer_id").isNull() | F.col("flight_id").isNull()
     return j.select(
-        "request_id", "requested_at", "customer_id", "flight_id", "seat_numbers", "total_price",
-        ids.alias("seat_ids"),
-        "seat_names",
-        (F.col("customer_id").isNull() | F.col("flight_id").isNull()).alias("bad_request"),
-        exists.alias("seats_exist"),
+        "request_id", "requested_at", "customer_id", "flight_id", "seat_numbers", "total_price", "named",
+        F.coalesce("named.seat_id", F.array().cast("array<bigint>")).alias("seat_ids"),
+        bad.alias("bad_request"), (hopeful & ~bad).alias("hopeful"),
         F.col("total_price").isNull().alias("no_price"),
-        F.col("_known").isNull().alias("unknown_customer"),
+        (F.col("customer_id").isNull() | F.col("_unknown").isNotNull()).alias("unknown_customer"),
     )
 
 
@@ -163,37 +179,22 @@ def first_takers(contested: DataFrame, seats: DataFrame) -> DataFrame:
     return j.select("request_id", seats_free.alias("seats_free"), F.array_compact(F.array("seat_id")).alias("taken"))
 
 
-def served_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+def served_requests(contested: DataFrame) -> DataFrame:
     """Which requests find their seats free, on flights whose seat numbers are distinct: request_id, seats_free, taken.
 
-    A cancel opens a new stretch of each seat it frees. A request claims the stretch that its moment lies in, as
-    ``seat:stretch``; the first stretch of a seat that starts out taken can't be had. Requests that fail no such claim
-    compete for their stretches. Those that may not take seats (no price, unknown customer) only find out whether
-    theirs were still free. Requests that fail may be missing from the result.
+    A request claims the stretch of each seat that its moment lies in, as ``seat:stretch``, and competes for it. Requests
+    that may not take seats (no price, unknown customer) only find out whether theirs were still free. Requests that
+    fail may be missing from the result.
     """
-    state = seats.select("seat_id", "is_available")
-    stretch = F.lit(0)
-    if freed is not None:
-        moments = freed.select(F.explode("seat_ids").alias("seat_id"), _ordered().alias("at"))
-        state = state.join(moments.groupBy("seat_id").agg(F.collect_list("at").alias("moments")), "seat_id", "left")
-        before = F.size(F.filter("moments", lambda at: at < F.col("place")))
-        stretch = F.when(F.col("moments").isNull(), 0).otherwise(before)
-    claims = (
-        contested.select("request_id", "can_take", _ordered().alias("place"), F.explode("seat_ids").alias("seat_id"))
-        .join(state, "seat_id").withColumn("stretch", stretch)
-    )
-    slot = F.concat_ws(":", "seat_id", "stretch")
-    hopeful = claims.groupBy("request_id", "can_take", "place").agg(
-        F.every(F.col("is_available") | (F.col("stretch") > 0)).alias("hopeful"), F.collect_list("seat_id").alias("taken"),
-        F.collect_list(slot).alias("slots"),
-    ).filter("hopeful").checkpoint()
+    slots = F.transform("named", lambda s: F.concat_ws(":", s["seat_id"], s["stretch"]))
+    hopeful = contested.select("request_id", "can_take", _ordered().alias("place"), slots.alias("slots"), "seat_ids")
     claims = hopeful.select(F.col("request_id").alias("claimant"), "place", "can_take", F.explode("slots").alias("slot"))
     served = first_come(claims.filter("can_take")).withColumnRenamed("claimant", "request_id").checkpoint()
-    takers = hopeful.join(served, "request_id", "left_semi")
+    takers = hopeful.filter("can_take").join(served, "request_id", "left_semi").checkpoint()
     given = takers.select(F.explode("slots").alias("slot"), F.col("place").alias("since"))
     onlookers = claims.filter("NOT can_take").join(given, "slot", "left").groupBy("claimant").agg(
         F.every(F.col("since").isNull() | (F.col("place") < F.col("since"))).alias("seats_free"))
-    return takers.select("request_id", F.lit(True).alias("seats_free"), "taken").unionAll(
+    return takers.select("request_id", F.lit(True).alias("seats_free"), F.col("seat_ids").alias("taken")).unionAll(
         onlookers.select("claimant", "seats_free", F.array().cast("array<bigint>")))
 
 
@@ -201,8 +202,9 @@ def walked_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | N
     """Which requests find their seats free, by walking each flight's events in order: request_id, seats_free, taken."""
     wanted = contested.select("flight_id", F.explode("seat_ids").alias("seat_id")).distinct()
     nobody = F.array().cast("array<string>").alias("seat_names")
+    names = F.transform("named", lambda s: F.get("seat_numbers", s["pos"])).alias("seat_names")
     stream = contested.select(
-        "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"), "seat_ids", "seat_names", "can_take",
+        "flight_id", "requested_at", "request_id", F.lit(2).alias("kind"), "seat_ids", names, "can_take",
     ).unionByName(wanted.join(seats.filter("is_available").select("seat_id"), "seat_id").select(
         "flight_id", F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
         F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"), nobody, F.lit(False).alias("can_take"),
@@ -222,8 +224,8 @@ def seats_found(contested: DataFrame, seats: DataFrame, freed: DataFrame | None)
     """Which requests for several seats find these free: request_id, seats_free, taken."""
     unclear = contested.filter(F.size("seat_ids") > F.size("seat_numbers")).select("flight_id").distinct()
     if unclear.isEmpty():
-        return served_requests(contested, seats, freed)
-    return served_requests(contested.join(unclear, "flight_id", "left_anti"), seats, freed).unionByName(
+        return served_requests(contested)
+    return served_requests(contested.join(unclear, "flight_id", "left_anti")).unionByName(
         walked_requests(contested.join(unclear, "flight_id", "left_semi"), seats, freed))
 
 
@@ -236,14 +238,11 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     Exact duplicate requests (same ``request_id``) count once.
     """
     spark = src.seats.sparkSession
-    # Rows that share a request_id are exact copies, so a whole-row distinct
-    # (a hash aggregate with no buffers) removes them.
-    reqs = requests.dropDuplicates()
     seats = src.seats
 
     # Cancel outcomes and the static checks each feed several outputs; they are
     # materialised once with reliable checkpoints rather than recomputed per use.
-    cancel_out = settle_cancels(reqs, src.bookings).checkpoint() if cancels else None
+    cancel_out = settle_cancels(requests.filter(F.col("action") == "CANCEL").dropDuplicates(), src.bookings).checkpoint() if cancels else None
     freed = None
     if cancel_out is not None:
         effective = cancel_out.filter(F.col("outcome") == CANCELLED)
@@ -254,24 +253,24 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
             .agg(F.collect_list("seat_id").alias("seat_ids"))
         )
 
-    book_out = None
+    checked = book_out = confirmed = None
     if books:
-        checked = _static_checks(_book_requests(reqs, single_only), seats, src.customers).checkpoint()
-        contested = checked.filter(~F.col("bad_request") & F.col("seats_exist")).withColumn(
-            "can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
+        checked = _static_checks(_book_requests(requests, single_only), seats, src.customers, freed).checkpoint()
+        contested = checked.filter("hopeful").withColumn("can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
         one_by_one = single_only and freed is None
-        found = first_takers(contested, seats) if one_by_one else seats_found(contested, seats, freed)
-        decided = checked.join(found, "request_id", "left")
+        found = (first_takers(contested, seats) if one_by_one else seats_found(contested, seats, freed)).checkpoint()
         outcome = (
             F.when(F.col("bad_request"), F.lit(INVALID_REQUEST))
-            .when(~F.col("seats_exist") | ~F.coalesce(F.col("seats_free"), F.lit(False)), F.lit(SEAT_UNAVAILABLE))
+            .when(~F.coalesce(F.col("seats_free"), F.lit(False)), F.lit(SEAT_UNAVAILABLE))
             .when(F.col("no_price"), F.lit(INVALID_REQUEST))
             .when(F.col("unknown_customer"), F.lit(INVALID_CUSTOMER))
             .otherwise(F.lit(CONFIRMED))
         )
-        # Outcomes, new rows and final seats all derive from this one result:
-        # materialise it once (reliable checkpoint) instead of settling again per output.
-        book_out = decided.withColumn("outcome", outcome).checkpoint()
+        # Only what outcomes need is joined for all requests, and the rest for those that may be confirmed.
+        flags = checked.select("request_id", "bad_request", "no_price", "unknown_customer")
+        book_out = flags.join(found.select("request_id", "seats_free"), "request_id", "left").select("request_id", outcome.alias("outcome"))
+        confirmed = contested.filter("can_take").select("request_id", "requested_at", "customer_id", "flight_id", "total_price").join(
+            found.filter("seats_free").select("request_id", "taken"), "request_id").checkpoint()
 
     parts = []
     if book_out is not None:
@@ -280,11 +279,11 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
         parts.append(cancel_out.select("request_id", F.lit("CANCEL").alias("action"), "outcome"))
     outcomes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    new_bookings, new_items = _new_rows(spark, src, book_out)
+    new_bookings, new_items = _new_rows(spark, src, checked, confirmed)
     cancelled = src.bookings.select("booking_id").limit(0)
     if cancel_out is not None:
         cancelled = cancel_out.filter(F.col("outcome") == CANCELLED).select("booking_id")
-    events = _seat_events(src, book_out, cancel_out)
+    events = _seat_events(src, confirmed, cancel_out)
     changes = events.groupBy("seat_id").agg(F.max_by("is_available", _ordered()).alias("is_available"))
     return Settlement(outcomes, new_bookings, new_items, cancelled, events, changes,
                       with_cancelled(src.bookings, cancelled).unionByName(new_bookings), with_changes(src.seats, changes))
@@ -306,20 +305,19 @@ def with_changes(seats: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _new_rows(spark, src: Sources, book_out: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _new_rows(spark, src: Sources, checked: DataFrame | None, confirmed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """New bookings and items of the confirmed requests, with ids above every existing id."""
     empty_b = spark.createDataFrame([], src.bookings.schema)
     empty_i = spark.createDataFrame([], src.booking_items.schema)
-    if book_out is None:
+    if confirmed is None:
         return empty_b, empty_i
-    ok = book_out.filter(F.col("outcome") == CONFIRMED)
     bounds = (
         src.bookings.agg(F.max("booking_id").alias("max_booking"))
         .crossJoin(src.booking_items.agg(F.max("booking_item_id").alias("max_item")))
-        .crossJoin(book_out.agg(F.min("request_id").alias("min_request"),
+        .crossJoin(checked.agg(F.min("request_id").alias("min_request"),
                                 (F.max(F.size("seat_ids")) + 1).alias("stride")))
     )
-    j = ok.crossJoin(bounds)
+    j = confirmed.crossJoin(bounds)
     offset = F.col("request_id") - F.col("min_request")
     with_id = j.withColumn("booking_id", F.coalesce("max_booking", F.lit(0)) + 1 + offset)
     bookings = with_id.select(
@@ -342,12 +340,12 @@ def _new_rows(spark, src: Sources, book_out: DataFrame | None) -> tuple[DataFram
     return bookings.select(*src.bookings.columns), items.select(*src.booking_items.columns)
 
 
-def _seat_events(src: Sources, book_out: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
+def _seat_events(src: Sources, confirmed: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
     """Each time that a request took or freed a seat, with the seat's availability afterwards."""
     events = src.seats.select("seat_id", F.lit(None).cast("timestamp").alias("requested_at"),
                               F.lit(None).cast("long").alias("request_id"), "is_available").limit(0)
-    if book_out is not None:
-        events = events.unionAll(book_out.filter(F.col("outcome") == CONFIRMED).select(
+    if confirmed is not None:
+        events = events.unionAll(confirmed.select(
             F.explode("taken"), "requested_at", "request_id", F.lit(False)))
     if cancel_out is not None:
         events = events.unionAll(cancel_out.filter(F.col("outcome") == CANCELLED).join(

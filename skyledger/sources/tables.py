@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import session
 from skyledger.sources import schemas
 
 
@@ -60,6 +61,13 @@ def stored_sources(src: Sources, folder: str) -> Sources:
     return read_sources(src.flights.sparkSession, folder)
 
 
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new shared folder and reads it from there, so that joins are planned by its real size."""
+    folder = session.run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_requests(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "booking_requests")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from skyledger import jobs
+from skyledger.operators import settlement
+from skyledger.sources import tables
 
 REPORTS = ["revenue_by_route", "revenue_by_class", "monthly_revenue", "customer_segments", "top_customers",
            "top_routes", "cancellation_rate", "cohort_retention", "rasm_by_route", "peak_travel_days"]
@@ -36,3 +38,11 @@ def test_report_joins_the_facts_once(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [booking_item_id") == 1
+
+
+def test_settlement_shuffles_whole_requests_once(spark, data_dir):
+    src, requests = (read(spark, str(data_dir / "sf0.001")) for read in (tables.read_sources, tables.read_requests))
+    plan = _plan(settlement._static_checks(requests, src.seats, src.customers, None)).split("== Initial Plan ==")[-1]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
+    assert not any("total_price" in line or "hashpartitioning(customer_id" in line for line in shuffles)
