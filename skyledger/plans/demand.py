@@ -28,23 +28,26 @@ def seat_moves(seats: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def free_seats_at(moves: DataFrame, moments: DataFrame) -> DataFrame:
-    """Free seats of a flight just before each of ``moments``: ``request_id, free_seats long``.
+    """Free seats of a flight just before each of ``moments``: ``flight_id, seats, free_seats long``.
 
-    ``moments`` has ``flight_id, requested_at, request_id``. Running sums are taken within an hour of a flight and
-    then over its hours, so a flight that draws most requests is spread over as many tasks as it has hours.
+    ``moments`` has ``flight_id, requested_at, request_id`` and the ``seats`` asked for. Running sums are taken within an
+    hour of a flight and then over its hours, so a flight that draws most requests is spread over as many tasks as it
+    has hours.
     """
-    line = moves.withColumn("asks", F.lit(False)).unionByName(
-        moments.select("flight_id", "requested_at", "request_id", F.lit(0).alias("move"), F.lit(True).alias("asks"))
+    line = moves.withColumn("seats", F.lit(None).cast("long")).unionByName(
+        moments.select("flight_id", "requested_at", "request_id", F.lit(0).alias("move"), "seats")
     ).withColumn("hour", F.date_trunc("hour", "requested_at"))
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
-    hours = line.groupBy("flight_id", "hour").agg(F.sum("move").alias("moved")).select(
+    hours = moves.groupBy("flight_id", F.date_trunc("hour", "requested_at").alias("hour")).agg(F.sum("move").alias("moved")).unionByName(
+        moments.select("flight_id", F.date_trunc("hour", "requested_at").alias("hour")).distinct().withColumn("moved", F.lit(0).cast("long"))
+    ).groupBy("flight_id", "hour").agg(F.sum("moved").alias("moved")).select(
         "flight_id", "hour",
         F.sum("moved").over(so_far.partitionBy("flight_id").orderBy(F.asc_nulls_first("hour"))).alias("before_hour"),
     )
     within = F.sum("move").over(so_far.partitionBy("flight_id", "hour").orderBy("requested_at", "request_id"))
-    asked = line.filter("hour IS NOT NULL").withColumn("within_hour", within).filter("asks")
+    asked = line.filter("hour IS NOT NULL").withColumn("within_hour", within).filter("seats IS NOT NULL")
     return asked.join(hours, ["flight_id", "hour"]).select(
-        "request_id", (F.coalesce("before_hour", F.lit(0)) + F.coalesce("within_hour", F.lit(0))).alias("free_seats"))
+        "flight_id", "seats", (F.coalesce("before_hour", F.lit(0)) + F.coalesce("within_hour", F.lit(0))).alias("free_seats"))
 
 
 def unmet_demand(src: Sources, requests: DataFrame, settled: Settlement) -> DataFrame:
@@ -55,18 +58,23 @@ def unmet_demand(src: Sources, requests: DataFrame, settled: Settlement) -> Data
     flights are left out.
     """
     seats = F.size(F.array_distinct(F.array_compact(F.coalesce("seat_numbers", F.array().cast("array<string>")))))
+    # Copies of a request meet under its id, with no more columns than the report needs, and its outcome joins it there.
     asked = (
-        requests.filter(F.col("action") == "BOOK").dropDuplicates()
-        .join(settled.outcomes.select("request_id", "outcome"), "request_id")
-        .join(src.flights.select("flight_id", "origin", "destination"), "flight_id")
-        .select("request_id", "requested_at", "flight_id", "origin", "destination", "outcome", seats.cast("long").alias("seats"))
+        requests.filter((F.col("action") == "BOOK") & F.col("flight_id").isNotNull())
+        .select("request_id", "requested_at", "flight_id", seats.cast("long").alias("seats"))
+        .repartition("request_id").dropDuplicates()
+        .join(settled.outcomes.select("request_id", "outcome"), "request_id").checkpoint()
     )
     refused = F.col("outcome") == SEAT_UNAVAILABLE
     room = free_seats_at(seat_moves(src.seats, settled.seat_events), asked.filter(refused & (F.col("seats") > 0)))
-    return asked.join(room, "request_id", "left").groupBy("origin", "destination").agg(
+    by_flight = asked.groupBy("flight_id").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("outcome") == CONFIRMED).alias("confirmed"),
         F.count_if(refused).alias("refused"),
         F.coalesce(F.sum(F.when(refused, F.col("seats"))), F.lit(0)).alias("refused_seats"),
-        F.count_if(F.col("free_seats") >= F.col("seats")).alias("refused_with_room"),
     )
+    with_room = room.groupBy("flight_id").agg(F.count_if(F.col("free_seats") >= F.col("seats")).alias("refused_with_room"))
+    counts = ["requests", "confirmed", "refused", "refused_seats", "refused_with_room"]
+    return by_flight.join(with_room, "flight_id", "left").join(
+        src.flights.select("flight_id", "origin", "destination"), "flight_id",
+    ).groupBy("origin", "destination").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

@@ -6,6 +6,7 @@ import pytest
 
 from skyledger import jobs
 from skyledger.operators import settlement
+from skyledger.plans import demand
 from skyledger.sources import tables
 
 REPORTS = ["revenue_by_route", "revenue_by_class", "monthly_revenue", "customer_segments", "top_customers",
@@ -46,3 +47,9 @@ def test_settlement_shuffles_whole_requests_once(spark, data_dir):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
     assert not any("total_price" in line or "hashpartitioning(customer_id" in line for line in shuffles)
+
+
+def test_unmet_demand_reads_the_requests_once(spark, data_dir):
+    src, requests = (read(spark, str(data_dir / "sf0.001")) for read in (tables.read_sources, tables.read_requests))
+    report = demand.unmet_demand(src, requests, settlement.settle(src, requests))
+    assert "seat_numbers" not in _plan(report)
