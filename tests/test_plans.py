@@ -6,7 +6,7 @@ import pytest
 
 from skyledger import jobs
 from skyledger.operators import settlement
-from skyledger.plans import demand
+from skyledger.plans import demand, quality
 from skyledger.sources import tables
 
 REPORTS = ["revenue_by_route", "revenue_by_class", "monthly_revenue", "customer_segments", "top_customers",
@@ -53,3 +53,8 @@ def test_unmet_demand_reads_the_requests_once(spark, data_dir):
     src, requests = (read(spark, str(data_dir / "sf0.001")) for read in (tables.read_sources, tables.read_requests))
     report = demand.unmet_demand(src, requests, settlement.settle(src, requests))
     assert "seat_numbers" not in _plan(report)
+
+
+def test_source_rules_do_not_shuffle_whole_rows(spark, data_dir):
+    for flagged in quality.rule_flags(tables.read_sources(spark, str(data_dir / "sf0.001"))).values():
+        assert "hashpartitioning" not in _plan(flagged)
