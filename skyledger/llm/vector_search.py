@@ -22,7 +22,7 @@ from skyledger.llm.vectors import usable
 #: Random lines, a multiple of 64.
 LINES = 384
 #: Deviations below the mean number of collisions, at the angle of the k-th best, from which a vector is still compared.
-DEVIATIONS = 1.65
+DEVIATIONS = 3.0
 #: Numbers in a block of vectors and in a block of queries; vectors and queries whose collisions are counted at once.
 BLOCK_VALUES, ASKED_VALUES = 2**22, 2**20
 TILE_VECTORS, TILE_QUERIES = 8_192, 64
