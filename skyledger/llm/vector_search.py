@@ -20,7 +20,7 @@ from skyledger.llm.tables import stored
 from skyledger.llm.vectors import usable
 
 #: Random lines, a multiple of 64.
-LINES = 384
+LINES = 512
 #: Deviations below the mean number of collisions, at the angle of the k-th best, from which a vector is still compared.
 DEVIATIONS = 3.0
 #: Numbers in a block of vectors and in a block of queries; vectors and queries whose collisions are counted at once.
@@ -88,7 +88,7 @@ def search(ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, queries: np.nd
             apart = sum(np.bitwise_count(q[:, None] ^ v).astype(np.int16) for q, v in zip(query_sides[:, part], held, strict=True))
             collisions = LINES - apart
             # Until a query has k scores, the vectors that collide most give it some to go by.
-            most = min(len(names), 4 * k + 1)
+            most = min(len(names), 16 * k + 1)
             least = enough(top.scores[:, -1] / (asked[part] * longest))
             if not first:
                 least = np.partition(collisions, -most, axis=1)[:, -most]
