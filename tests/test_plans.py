@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from skyledger import jobs
-from skyledger.operators import settlement
-from skyledger.plans import demand, quality
+from skyledger.operators import facts, settlement
+from skyledger.plans import demand, quality, warehouse
 from skyledger.sources import tables
 
 REPORTS = ["revenue_by_route", "revenue_by_class", "monthly_revenue", "customer_segments", "top_customers",
@@ -24,6 +24,12 @@ def test_report_plan_has_no_python_and_no_cartesian_product(spark, data_dir, nam
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_facts_meet_their_seats_without_the_booking_references(spark, data_dir):
+    plan = _plan(warehouse.stored_facts(facts.booking_facts(tables.read_sources(spark, str(data_dir / "sf0.001"))), "2025-12-01"))
+    # The plan lists the last join first.
+    assert plan.index("[seat_id#") > plan.index("[booking_id#")
+
+
 def test_inventory_filter_reaches_the_flight_scan(spark, data_dir):
     plan = _plan(jobs.seat_utilization(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(departure_time), GreaterThan(departure_time" in plan
