@@ -44,6 +44,11 @@ INVALID_CUSTOMER = "INVALID_CUSTOMER"
 CANCELLED = "CANCELLED"
 NO_OP = "NO_OP"
 
+#: Outcomes of booking requests; of two that hold for a request the later one counts.
+BOOK_OUTCOMES = [SEAT_UNAVAILABLE, INVALID_REQUEST, INVALID_CUSTOMER, CONFIRMED]
+#: What is kept of a confirmed request, besides the seats it takes.
+CONFIRMED_COLUMNS = ["request_id", "requested_at", "customer_id", "flight_id", "total_price"]
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -100,52 +105,70 @@ def _book_requests(requests: DataFrame, single_only: bool) -> DataFrame:
     return book
 
 
-def _named_seats(book: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
-    """Per BOOK request the seats of its flight with the numbers it names: request_id, named.
+def _flight_seats(seats: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """One row per flight with the seats that can be had at some moment, by number: flight_id, by_number.
 
-    Each has its ``seat_id``, the place ``pos`` of its number in the list, and the ``stretch`` of the seat's time that the
-    request's moment lies in. A cancel opens a new stretch of each seat it frees; the first stretch of a seat that
-    starts out taken can't be had and is NULL. The entries are exploded and equi-joined to the seats, so no request
-    ever scans a seat table. Copies of a request don't matter.
+    A number has the seats that bear it, each with the ``moments`` at which cancels freed it. Seats that start out taken
+    and are never freed are left out. A plane has some hundred seats, so such a row stays small however many requests
+    name them.
     """
-    entries = book.filter(F.col("flight_id").isNotNull()).select(
-        "request_id", "requested_at", "flight_id", F.posexplode("seat_numbers").alias("pos", "seat_number"))
-    state = seats.select("seat_id", "flight_id", "seat_number", "is_available")
-    stretch = F.when(F.col("is_available"), 0)
-    if freed is not None:
-        moments = freed.select(F.explode("seat_ids").alias("seat_id"), _ordered().alias("at"))
-        state = state.join(moments.groupBy("seat_id").agg(F.collect_list("at").alias("moments")), "seat_id", "left")
-        before = F.size(F.filter("moments", lambda at: at < _ordered()))
-        stretch = F.when(F.col("moments").isNotNull() & (before > 0), before).otherwise(stretch)
-    return entries.join(state, ["flight_id", "seat_number"]).groupBy("request_id").agg(
-        F.array_sort(F.collect_set(F.struct("seat_id", "pos", stretch.alias("stretch")))).alias("named"))
+    state = seats.filter(F.col("flight_id").isNotNull() & F.col("seat_number").isNotNull()).select(
+        "seat_id", "flight_id", "seat_number", "is_available")
+    if freed is None:
+        state = state.withColumn("moments", F.lit(None).cast("array<struct<requested_at:timestamp,request_id:bigint>>"))
+    else:
+        state = state.join(freed.groupBy("seat_id").agg(F.collect_list(_ordered()).alias("moments")), "seat_id", "left")
+    on_flight = state.filter("is_available OR moments IS NOT NULL").groupBy("flight_id").agg(
+        F.collect_set(F.struct("seat_number", "seat_id", "is_available", "moments")).alias("seats"))
+    bearing = F.transform(F.array_distinct("seats.seat_number"), lambda number: F.struct(
+        number, F.filter("seats", lambda s: s["seat_number"] == number)))
+    return on_flight.select("flight_id", F.map_from_entries(bearing).alias("by_number"))
+
+
+def _named_seats() -> F.Column:
+    """The seats with the numbers that a request names, by ``seat_id``, from the seats ``by_number`` of its flight.
+
+    Each has the place ``pos`` of its number in the list, and the ``stretch`` of the seat's time that the request's
+    moment lies in. A cancel opens a new stretch of each seat it frees; the first stretch of a seat that starts out
+    taken can't be had and is NULL.
+    """
+    def seat(s: F.Column, pos: F.Column) -> F.Column:
+        before = F.size(F.filter(s["moments"], lambda at: at < _ordered()))
+        stretch = F.when(s["moments"].isNotNull() & (before > 0), before).when(s["is_available"], 0)
+        return F.struct(s["seat_id"].alias("seat_id"), pos.alias("pos"), stretch.alias("stretch"))
+
+    found = F.transform("seat_numbers", lambda number, pos: F.transform(
+        F.coalesce(F.try_element_at("by_number", number), F.array()), lambda s: seat(s, pos)))
+    return F.array_sort(F.flatten(found))
 
 
 def _static_checks(requests: DataFrame, seats: DataFrame, customers: DataFrame, freed: DataFrame | None) -> DataFrame:
-    """Per BOOK request the seats it names and the rules that do not depend on order.
+    """Per BOOK request the seats it names and the rules that do not depend on order; copies of a request stay.
 
     ``hopeful`` is true when the list is non-empty, has no NULL or repeated entry, and every entry is the number of a
     seat of the flight that can be had at the request's moment, if no earlier request took it. ``seat_ids`` are the
-    seats with these numbers, more than there are entries where seats share a number.
+    seats with these numbers that can be had at some moment, more than there are entries where such seats share a
+    number. Only hopeful requests keep their
+    columns; of the others no more is needed than ``bad_request`` and how many numbers they name.
     """
-    # Copies of a request meet under its id, where its seats join it without another shuffle.
-    book = requests.repartition("request_id").dropDuplicates()
     # Few customers are unknown. They are found from the ids alone, so requests needn't be shuffled by customer.
     asking = requests.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     unknown = stored_rows(asking.join(customers.select("customer_id"), "customer_id", "left_anti"), "unknown_customers")
-    j = book.join(_named_seats(requests, seats, freed), "request_id", "left").join(
+    # Stored first, the seats of flights are joined as they are, so the requests of a popular flight can be split.
+    on_flight = stored_rows(_flight_seats(seats, freed), "flight_seats")
+    book = requests.select("request_id", "requested_at", "customer_id", "flight_id", "seat_numbers", "total_price")
+    j = book.join(on_flight, "flight_id", "left").withColumn("named", _named_seats()).drop("by_number").join(
         unknown.withColumn("_unknown", F.lit(True)), "customer_id", "left")
     n = F.size(F.coalesce(F.col("seat_numbers"), F.array()))
     open_entries = F.array_distinct(F.transform(F.filter("named", lambda s: s["stretch"].isNotNull()), lambda s: s["pos"]))
-    hopeful = (n > 0) & (F.size(F.array_distinct("seat_numbers")) == n) & F.coalesce(F.size(open_entries) == n, F.lit(False))
+    whole = (n > 0) & (F.size(F.array_distinct("seat_numbers")) == n) & F.coalesce(F.size(open_entries) == n, F.lit(False))
     bad = F.col("customer_id").isNull() | F.col("flight_id").isNull()
-    return j.select(
-        "request_id", "requested_at", "customer_id", "flight_id", "seat_numbers", "total_price", "named",
-        F.coalesce("named.seat_id", F.array().cast("array<bigint>")).alias("seat_ids"),
-        bad.alias("bad_request"), (hopeful & ~bad).alias("hopeful"),
-        F.col("total_price").isNull().alias("no_price"),
-        (F.col("customer_id").isNull() | F.col("_unknown").isNotNull()).alias("unknown_customer"),
-    )
+    checked = j.withColumn("bad_request", bad).withColumn("hopeful", whole & ~bad).select(
+        "request_id", "bad_request", "hopeful", n.alias("numbers"),
+        F.col("total_price").isNotNull().alias("priced"), F.col("_unknown").isNull().alias("known_customer"),
+        *[F.when(F.col("hopeful"), F.col(c)).alias(c)
+          for c in ("requested_at", "customer_id", "flight_id", "seat_numbers", "total_price", "named")])
+    return stored_rows(checked, "checked_requests").withColumn("seat_ids", F.col("named.seat_id"))
 
 
 def first_takers(contested: DataFrame, seats: DataFrame) -> DataFrame:
@@ -179,23 +202,25 @@ def first_takers(contested: DataFrame, seats: DataFrame) -> DataFrame:
     return j.select("request_id", seats_free.alias("seats_free"), F.array_compact(F.array("seat_id")).alias("taken"))
 
 
-def served_requests(contested: DataFrame) -> DataFrame:
-    """Which requests find their seats free, on flights whose seat numbers are distinct: request_id, seats_free, taken.
+def served_requests(contested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that take their seats and those that only find them free, on flights whose seat numbers are distinct.
 
     A request claims the stretch of each seat that its moment lies in, as ``seat:stretch``, and competes for it. Requests
-    that may not take seats (no price, unknown customer) only find out whether theirs were still free. Requests that
-    fail may be missing from the result.
+    that may not take seats (no price, unknown customer) only find out whether theirs were still free.
     """
     slots = F.transform("named", lambda s: F.concat_ws(":", s["seat_id"], s["stretch"]))
-    hopeful = contested.select("request_id", "can_take", _ordered().alias("place"), slots.alias("slots"), "seat_ids")
-    claims = hopeful.select(F.col("request_id").alias("claimant"), "place", "can_take", F.explode("slots").alias("slot"))
-    served = first_come(claims.filter("can_take")).withColumnRenamed("claimant", "request_id").checkpoint()
-    takers = hopeful.filter("can_take").join(served, "request_id", "left_semi").checkpoint()
-    given = takers.select(F.explode("slots").alias("slot"), F.col("place").alias("since"))
-    onlookers = claims.filter("NOT can_take").join(given, "slot", "left").groupBy("claimant").agg(
+    claims = contested.select(F.col("request_id").alias("claimant"), _ordered().alias("place"), "can_take", "priced",
+                              F.size("named").alias("wants"), F.explode(slots).alias("slot"))
+    served = first_come(claims.filter("can_take").select("claimant", "place", "slot", "wants")).withColumnRenamed("claimant", "request_id")
+    takers = (
+        contested.filter("can_take").select(*CONFIRMED_COLUMNS, "seat_ids", F.col("named.stretch").alias("stretches"))
+        .join(served, "request_id", "left_semi").dropDuplicates(["request_id"]).checkpoint()
+    )
+    given = takers.select(_ordered().alias("since"), F.explode(F.arrays_zip("seat_ids", "stretches")).alias("s")).select(
+        "since", F.concat_ws(":", "s.seat_ids", "s.stretches").alias("slot"))
+    onlookers = claims.filter("NOT can_take").join(given, "slot", "left").groupBy("claimant", "priced").agg(
         F.every(F.col("since").isNull() | (F.col("place") < F.col("since"))).alias("seats_free"))
-    return takers.select("request_id", F.lit(True).alias("seats_free"), F.col("seat_ids").alias("taken")).unionAll(
-        onlookers.select("claimant", "seats_free", F.array().cast("array<bigint>")))
+    return takers.select(*CONFIRMED_COLUMNS, F.col("seat_ids").alias("taken")), onlookers.filter("seats_free").select(F.col("claimant").alias("request_id"), "priced")
 
 
 def walked_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
@@ -210,8 +235,9 @@ def walked_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | N
         F.lit(0).alias("kind"), F.array("seat_id").alias("seat_ids"), nobody, F.lit(False).alias("can_take"),
     ))
     if freed is not None:
-        stream = stream.unionByName(freed.join(wanted.select("flight_id").distinct(), "flight_id", "left_semi").select(
-            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), "seat_ids", nobody, F.lit(False).alias("can_take"),
+        stream = stream.unionByName(freed.join(wanted, "seat_id").select(
+            "flight_id", "requested_at", "request_id", F.lit(1).alias("kind"), F.array("seat_id").alias("seat_ids"), nobody,
+            F.lit(False).alias("can_take"),
         ))
     return (
         stream.repartition("flight_id")
@@ -220,13 +246,22 @@ def walked_requests(contested: DataFrame, seats: DataFrame, freed: DataFrame | N
     )
 
 
-def seats_found(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> DataFrame:
-    """Which requests for several seats find these free: request_id, seats_free, taken."""
+def with_found(contested: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that take the seats ``found`` for them, and those that find theirs free but may not take them."""
+    free = contested.select(*CONFIRMED_COLUMNS, "priced", "can_take").join(
+        found.filter("seats_free").select("request_id", "taken"), "request_id").checkpoint()
+    return free.filter("can_take").select(*CONFIRMED_COLUMNS, "taken"), free.filter("NOT can_take").select("request_id", "priced")
+
+
+def seats_found(contested: DataFrame, seats: DataFrame, freed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The requests for several seats that take them, and those that find them free but may not take them."""
     unclear = contested.filter(F.size("seat_ids") > F.size("seat_numbers")).select("flight_id").distinct()
     if unclear.isEmpty():
         return served_requests(contested)
-    return served_requests(contested.join(unclear, "flight_id", "left_anti")).unionByName(
-        walked_requests(contested.join(unclear, "flight_id", "left_semi"), seats, freed))
+    takers, onlookers = served_requests(contested.join(unclear, "flight_id", "left_anti"))
+    walked = contested.join(unclear, "flight_id", "left_semi").dropDuplicates(["request_id"])
+    more_takers, more_onlookers = with_found(walked, walked_requests(walked, seats, freed))
+    return takers.unionByName(more_takers), onlookers.unionByName(more_onlookers)
 
 
 def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only: bool = False,
@@ -241,36 +276,32 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     seats = src.seats
 
     # Cancel outcomes and the static checks each feed several outputs; they are
-    # materialised once with reliable checkpoints rather than recomputed per use.
-    cancel_out = settle_cancels(requests.filter(F.col("action") == "CANCEL").dropDuplicates(), src.bookings).checkpoint() if cancels else None
-    freed = None
-    if cancel_out is not None:
-        effective = cancel_out.filter(F.col("outcome") == CANCELLED)
-        freed = (
-            effective.join(src.booking_items.select("booking_id", "seat_id"), "booking_id")
-            .join(seats.select("seat_id", "flight_id"), "seat_id")
-            .groupBy("request_id", "requested_at", "flight_id")
-            .agg(F.collect_list("seat_id").alias("seat_ids"))
-        )
+    # materialised once rather than recomputed per use.
+    cancel_out = freed = None
+    if cancels:
+        asked = requests.filter(F.col("action") == "CANCEL").select("request_id", "requested_at", "action", "booking_id")
+        cancel_out = settle_cancels(asked.dropDuplicates(), src.bookings).checkpoint()
+        freed = cancel_out.filter(F.col("outcome") == CANCELLED).join(
+            src.booking_items.select("booking_id", "seat_id"), "booking_id").select("seat_id", "requested_at", "request_id").checkpoint()
 
     checked = book_out = confirmed = None
     if books:
-        checked = _static_checks(_book_requests(requests, single_only), seats, src.customers, freed).checkpoint()
-        contested = checked.filter("hopeful").withColumn("can_take", ~F.col("no_price") & ~F.col("unknown_customer"))
-        one_by_one = single_only and freed is None
-        found = (first_takers(contested, seats) if one_by_one else seats_found(contested, seats, freed)).checkpoint()
-        outcome = (
-            F.when(F.col("bad_request"), F.lit(INVALID_REQUEST))
-            .when(~F.coalesce(F.col("seats_free"), F.lit(False)), F.lit(SEAT_UNAVAILABLE))
-            .when(F.col("no_price"), F.lit(INVALID_REQUEST))
-            .when(F.col("unknown_customer"), F.lit(INVALID_CUSTOMER))
-            .otherwise(F.lit(CONFIRMED))
+        checked = _static_checks(_book_requests(requests, single_only), seats, src.customers, freed)
+        contested = checked.filter("hopeful").withColumn("can_take", F.col("priced") & F.col("known_customer"))
+        if single_only and freed is None:
+            once = contested.dropDuplicates(["request_id"]).checkpoint()
+            confirmed, onlookers = with_found(once, first_takers(once, seats))
+        else:
+            confirmed, onlookers = seats_found(contested, seats, freed)
+        # A request fails for its seats unless something else is known of it. Copies of a request meet here.
+        rank = {outcome: F.lit(k) for k, outcome in enumerate(BOOK_OUTCOMES, 1)}
+        known = (
+            checked.select("request_id", F.when(F.col("bad_request"), rank[INVALID_REQUEST]).otherwise(rank[SEAT_UNAVAILABLE]).alias("rank"))
+            .unionAll(onlookers.select("request_id", F.when(F.col("priced"), rank[INVALID_CUSTOMER]).otherwise(rank[INVALID_REQUEST])))
+            .unionAll(confirmed.select("request_id", rank[CONFIRMED]))
         )
-        # Only what outcomes need is joined for all requests, and the rest for those that may be confirmed.
-        flags = checked.select("request_id", "bad_request", "no_price", "unknown_customer")
-        book_out = flags.join(found.select("request_id", "seats_free"), "request_id", "left").select("request_id", outcome.alias("outcome"))
-        confirmed = contested.filter("can_take").select("request_id", "requested_at", "customer_id", "flight_id", "total_price").join(
-            found.filter("seats_free").select("request_id", "taken"), "request_id").checkpoint()
+        book_out = known.groupBy("request_id").agg(F.max("rank").alias("rank")).select(
+            "request_id", F.element_at(F.array(*map(F.lit, BOOK_OUTCOMES)), F.col("rank")).alias("outcome"))
 
     parts = []
     if book_out is not None:
@@ -283,7 +314,7 @@ def settle(src: Sources, requests: DataFrame, *, books: bool = True, single_only
     cancelled = src.bookings.select("booking_id").limit(0)
     if cancel_out is not None:
         cancelled = cancel_out.filter(F.col("outcome") == CANCELLED).select("booking_id")
-    events = _seat_events(src, confirmed, cancel_out)
+    events = _seat_events(src, confirmed, freed)
     changes = events.groupBy("seat_id").agg(F.max_by("is_available", _ordered()).alias("is_available"))
     return Settlement(outcomes, new_bookings, new_items, cancelled, events, changes,
                       with_cancelled(src.bookings, cancelled).unionByName(new_bookings), with_changes(src.seats, changes))
@@ -315,7 +346,7 @@ def _new_rows(spark, src: Sources, checked: DataFrame | None, confirmed: DataFra
         src.bookings.agg(F.max("booking_id").alias("max_booking"))
         .crossJoin(src.booking_items.agg(F.max("booking_item_id").alias("max_item")))
         .crossJoin(checked.agg(F.min("request_id").alias("min_request"),
-                                (F.max(F.size("seat_ids")) + 1).alias("stride")))
+                                (F.max("numbers") + 1).alias("stride")))
     )
     j = confirmed.crossJoin(bounds)
     offset = F.col("request_id") - F.col("min_request")
@@ -340,15 +371,13 @@ def _new_rows(spark, src: Sources, checked: DataFrame | None, confirmed: DataFra
     return bookings.select(*src.bookings.columns), items.select(*src.booking_items.columns)
 
 
-def _seat_events(src: Sources, confirmed: DataFrame | None, cancel_out: DataFrame | None) -> DataFrame:
+def _seat_events(src: Sources, confirmed: DataFrame | None, freed: DataFrame | None) -> DataFrame:
     """Each time that a request took or freed a seat, with the seat's availability afterwards."""
     events = src.seats.select("seat_id", F.lit(None).cast("timestamp").alias("requested_at"),
                               F.lit(None).cast("long").alias("request_id"), "is_available").limit(0)
     if confirmed is not None:
         events = events.unionAll(confirmed.select(
             F.explode("taken"), "requested_at", "request_id", F.lit(False)))
-    if cancel_out is not None:
-        events = events.unionAll(cancel_out.filter(F.col("outcome") == CANCELLED).join(
-            src.booking_items.select("booking_id", "seat_id"), "booking_id").select(
-            "seat_id", "requested_at", "request_id", F.lit(True)))
+    if freed is not None:
+        events = events.unionAll(freed.select("seat_id", "requested_at", "request_id", F.lit(True)))
     return events

@@ -221,6 +221,19 @@ def test_first_come_equals_serving_one_by_one(spark):
     assert first_come(claims.limit(0)).count() == 0
 
 
+def test_seats_are_looked_up_without_taking_requests_apart(spark, data_dir, monkeypatch):
+    location, plans = str(data_dir / "sf0.001"), {}
+    stored = ST.stored_rows
+
+    def noted(df, name, *partition_by):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name, *partition_by)
+
+    monkeypatch.setattr(ST, "stored_rows", noted)
+    ST.settle(TB.read_sources(spark, location), TB.read_requests(spark, location))
+    assert "Generate" not in plans["checked_requests"] and "Aggregate" not in plans["checked_requests"]
+
+
 def test_streamed_settlement_equals_batch_over_several_micro_batches(spark, data_dir, tmp_path):
     from pyspark.sql import functions as F
 
