@@ -121,7 +121,7 @@ def _flight_seats(seats: DataFrame, freed: DataFrame | None) -> DataFrame:
     on_flight = state.filter("is_available OR moments IS NOT NULL").groupBy("flight_id").agg(
         F.collect_set(F.struct("seat_number", "seat_id", "is_available", "moments")).alias("seats"))
     bearing = F.transform(F.array_distinct("seats.seat_number"), lambda number: F.struct(
-        number, F.filter("seats", lambda s: s["seat_number"] == number)))
+        number, F.transform(F.filter("seats", lambda s: s["seat_number"] == number), lambda s: s.dropFields("seat_number"))))
     return on_flight.select("flight_id", F.map_from_entries(bearing).alias("by_number"))
 
 

@@ -221,6 +221,22 @@ def test_first_come_equals_serving_one_by_one(spark):
     assert first_come(claims.limit(0)).count() == 0
 
 
+def test_a_round_shuffles_claims_once_by_slot_and_once_by_claimant(spark, monkeypatch):
+    rows = [(k, k, str((k * 7 + i) % 50), 2) for k in range(300) for i in range(2)]
+    claims = spark.createDataFrame(rows, "claimant long, place long, slot string, wants int")
+    shuffles = []
+    checkpoint = type(claims).checkpoint
+
+    def noted(df, *args):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(claims), "checkpoint", noted)
+    served = {r.claimant for r in first_come(claims, last_claims=10).collect()}
+    assert shuffles and set(shuffles) == {2}
+    assert served == {r.claimant for r in first_come(claims.unionAll(claims)).collect()}
+
+
 def test_seats_are_looked_up_without_taking_requests_apart(spark, data_dir, monkeypatch):
     location, plans = str(data_dir / "sf0.001"), {}
     stored = ST.stored_rows
